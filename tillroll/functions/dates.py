@@ -13,7 +13,7 @@ def cut_date(text: Column) -> Column:
     (validation rejects such records before a load).
     """
     head = F.nullif(F.substring(text, 1, 10), F.lit(""))
-    return F.when(F.length(head) == 10, F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(F.length(head) == 10, F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def month_start(d: Column) -> Column:

@@ -54,13 +54,7 @@ def price_field(v: Column, path: str) -> Column:
     Values whose rounded magnitude does not fit DECIMAL(10,2) give NULL;
     validation reports them before any load.
     """
-    exact = F.try_variant_get(v, path, _EXACT)
+    exact = F.coalesce(F.try_variant_get(v, path, _EXACT),
+                       F.try_variant_get(v, path, "double").cast(_EXACT))
     rounded = F.round(exact, 2)
     return F.when(F.abs(rounded) < F.lit(100000000), rounded.cast("decimal(10,2)"))
-
-
-def is_numeric(v: Column, path: str) -> Column:
-    """True when the value is a JSON number or text that reads as a number."""
-    return F.try_variant_get(v, path, _EXACT).isNotNull() | (
-        F.try_variant_get(v, path, "double").isNotNull()
-        & ~F.coalesce(F.schema_of_variant(F.variant_get(v, path, "variant")) == "STRING", F.lit(False)))
