@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.flatten import flatten_products, flatten_users
 from tillroll.operators.upsert import upsert
-from tillroll.plans.load import (TABLES, Replay, daily_load, read_initial_state, replay,
-                                 run_time_of)
+from tillroll.plans.load import (TABLES, Replay, daily_load, loadable_days, read_initial_state,
+                                 replay, run_time_of)
 from tillroll.plans.models import build_models, stg_products, stg_users
 from tillroll.sources.feeds import day_batch, landing_days
 from tillroll.sources.statestore import StateStore, work_root
@@ -177,8 +177,7 @@ def _observations(spark: SparkSession, root: str, entity: str, clean, flatten, k
                   tracked: Sequence[str]) -> DataFrame:
     """Initial cleaned rows at the first run, then each loaded day's cleaned batch at its run time."""
     feeds = read_feeds(spark, root)
-    loads = replay(spark, root)
-    loaded = [d for d, status, _ in loads.states() if status == "loaded"]
+    loaded = [d for d, ok in loadable_days(feeds) if ok]
     initial = read_initial_state(spark, root).tables()[f"raw_{entity}"]
     start = initial_run_time(landing_days(feeds))
     obs = clean(initial).select(key, *tracked, F.lit(start).cast("timestamp").alias("run_ts"))

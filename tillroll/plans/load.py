@@ -84,6 +84,19 @@ def day_is_loadable(feeds: dict[str, DataFrame], day) -> bool:
     return day_problems(feeds, day).limit(1).count() == 0
 
 
+def loadable_days(feeds: dict[str, DataFrame]) -> list[tuple[dt.date, bool]]:
+    """Every landing day in order, with whether it loads.
+
+    A day loads when every feed has rows for it and no record of its batches
+    is invalid.  One validation pass and one distinct per feed; the results
+    have one row per landing day.
+    """
+    bad = {r[0] for r in validate_feeds(feeds).select("land_date").distinct().collect()}
+    present = [{r[0] for r in f.select("land_date").distinct().collect()} for f in feeds.values()]
+    days = sorted(set().union(*present))
+    return [(d, d not in bad and all(d in p for p in present)) for d in days]
+
+
 def apply_day(state: RawState, batch: DayBatch, run_ts) -> RawState:
     """The four upserts of one valid day (lazy)."""
     items_old = state.cart_items.distinct()
@@ -229,9 +242,10 @@ class Replay:
 
     def run(self, stop_after: int | None = None) -> list[dict]:
         done = self.store.records()
-        days = landing_days(self.feeds)
         # Validation of all days at once: one pass over the feeds.
-        bad_days = {r[0] for r in validate_feeds(self.feeds).select("land_date").distinct().collect()}
+        plan = loadable_days(self.feeds)
+        days = [d for d, _ in plan]
+        loads = dict(plan)
         state = read_initial_state(self.spark, self.raw_root)
         counts = None
         processed = 0
@@ -245,9 +259,7 @@ class Replay:
                 continue
             if stop_after is not None and processed >= stop_after:
                 break
-            complete = all(f.where(F.col("land_date") == F.lit(day).cast("date")).limit(1).count() > 0
-                           for f in self.feeds.values())
-            if day in bad_days or not complete:
+            if not loads[day]:
                 prev = counts or self._counts(state)
                 rec = dict(prev, land_date=str(day), status="rejected")
             else:
