@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,20 @@ def product_columns(v: Column) -> list[Column]:
             description.alias("description")]
 
 
-def flatten_products(batch: DataFrame) -> DataFrame:
-    """product_id, title, price (cents, half away from zero), category, description ('' if absent), _src."""
+def flatten_products(batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """product_id, title, price (cents, half away from zero), category, description ('' if absent), _src.
+
+    Columns named in ``keep`` are passed through from the batch.
+    """
     b = _parsed(batch)
-    return b.select(*product_columns(F.col("v")), F.col("body").alias("_src"))
+    return b.select(*product_columns(F.col("v")), F.col("body").alias("_src"), *keep)
 
 
-def flatten_users(batch: DataFrame) -> DataFrame:
-    """Users with first and last name joined and stripped, and the city lifted from the address."""
+def flatten_users(batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Users with first and last name joined and stripped, and the city lifted from the address.
+
+    Columns named in ``keep`` are passed through from the batch.
+    """
     v = F.col("v")
     first = F.coalesce(_text(v, "$.name.firstname"), F.lit(""))
     last = F.coalesce(_text(v, "$.name.lastname"), F.lit(""))
@@ -46,7 +54,7 @@ def flatten_users(batch: DataFrame) -> DataFrame:
         strip_unicode_space(F.concat(first, F.lit(" "), last)).alias("full_name"),
         _text(v, "$.address.city").alias("city"),
         _text(v, "$.phone").alias("phone"),
-        F.col("body").alias("_src"))
+        F.col("body").alias("_src"), *keep)
 
 
 def flatten_carts(batch: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from tillroll.operators.upsert import upsert
 from tillroll.plans.load import (TABLES, Replay, daily_load, loadable_days, read_initial_state,
                                  replay, run_time_of)
 from tillroll.plans.models import build_models, stg_products, stg_users
-from tillroll.sources.feeds import day_batch, landing_days
+from tillroll.sources.feeds import all_batches, day_batch, landing_days
 from tillroll.sources.statestore import StateStore, work_root
 from tillroll.sources.tables import RawState, read_feeds
 
@@ -175,17 +175,26 @@ def initial_run_time(days: list[dt.date]) -> dt.datetime:
 
 def _observations(spark: SparkSession, root: str, entity: str, clean, flatten, key: str,
                   tracked: Sequence[str]) -> DataFrame:
-    """Initial cleaned rows at the first run, then each loaded day's cleaned batch at its run time."""
+    """Initial cleaned rows at the first run, then each loaded day's cleaned batch at its run time.
+
+    All loaded days are read in one pass over the feed: the latest landing of
+    every day, kept where the day loads (one row per landing day, broadcast),
+    stamped with the day's run time.
+    """
     feeds = read_feeds(spark, root)
-    loaded = [d for d, ok in loadable_days(feeds) if ok]
+    plan = loadable_days(feeds)
     initial = read_initial_state(spark, root).tables()[f"raw_{entity}"]
-    start = initial_run_time(landing_days(feeds))
+    start = initial_run_time([d for d, _ in plan])
     obs = clean(initial).select(key, *tracked, F.lit(start).cast("timestamp").alias("run_ts"))
-    for day in loaded:
-        batch = flatten(day_batch(feeds[entity], day)).withColumn("_ingested_at", F.lit(None).cast("timestamp"))
-        obs = obs.unionByName(clean(batch).select(key, *tracked,
-                                                  F.lit(run_time_of(day)).cast("timestamp").alias("run_ts")))
-    return obs
+    loaded = [(d,) for d, ok in plan if ok]
+    if not loaded:
+        return obs
+    days = spark.createDataFrame(loaded, "land_date date")
+    d = F.col("land_date")
+    run_ts = F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.lit(6), F.lit(0), F.lit(0))
+    batches = all_batches(feeds[entity]).join(F.broadcast(days), "land_date")
+    flat = flatten(batches, keep=["land_date"]).withColumn("_ingested_at", run_ts.cast("timestamp"))
+    return obs.unionByName(clean(flat).select(key, *tracked, F.col("_ingested_at").alias("run_ts")))
 
 
 PRODUCT_TRACKED = ["title", "category", "price"]
