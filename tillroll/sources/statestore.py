@@ -29,6 +29,10 @@ class StateStore:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def qualified(self, path: str) -> str:
+        """The full URI of ``path`` (scheme included)."""
+        return str(self._fs.makeQualified(self._Path(path)).toUri().toString())
+
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
