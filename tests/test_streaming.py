@@ -48,16 +48,18 @@ def _expected_carts(spark, root, feed_rows):
     items = {(r["cart_id"], r["product_id"]): tuple(r)
              for r in read_table(spark, root, "raw_cart_items").distinct().collect()}
     schema = "land_date date, landed_at timestamp, body string"
+    rejected = set()
     for day, rows in _latest_batches(feed_rows).items():
         batch = spark.createDataFrame([(r["land_date"], r["landed_at"], r["body"]) for r in rows], schema)
         if classify(batch, "carts").where(F.col("reason").isNotNull()).count():
+            rejected.add(day)
             continue
         at = rows[0]["landed_at"]
         for c in flatten_carts(batch).collect():
             carts[c["cart_id"]] = (c["cart_id"], c["user_id"], c["date"], c["_src"], at)
         for i in explode_cart_items(batch).collect():
             items[(i["cart_id"], i["product_id"])] = tuple(i)
-    return carts, items
+    return carts, items, rejected
 
 
 def _write_inbox(df, inbox, part):
@@ -84,9 +86,12 @@ def test_cart_stream_equals_day_by_day_fold_and_survives_restart(spark, odd, car
     _write_inbox(cart_feed.where(F.col("landed_at") < cut), inbox, "part=1")
     ingest_cart_stream(spark, odd, inbox, work, files_per_batch=1)
     _write_inbox(cart_feed.where(F.col("landed_at") >= cut), inbox, "part=2")
-    state = ingest_cart_stream(spark, odd, inbox, work, files_per_batch=1).current()
+    sink = ingest_cart_stream(spark, odd, inbox, work, files_per_batch=1)
+    state = sink.current()
 
-    want_carts, want_items = _expected_carts(spark, odd, cart_feed.collect())
+    want_carts, want_items, want_rejected = _expected_carts(spark, odd, cart_feed.collect())
+    reported = sink.rejections()
+    assert ({r[0] for r in reported.select("land_date").distinct().collect()} if reported else set()) == want_rejected
     got_carts = {r["cart_id"]: (r["cart_id"], r["user_id"], r["date"], r["_src"], _as_utc_naive(r["_ingested_at"]))
                  for r in state["raw_carts"].collect()}
     want_carts = {k: v[:4] + (_as_utc_naive(v[4]),) for k, v in want_carts.items()}

@@ -6,6 +6,7 @@ the latest landing per day, and then the raw cart state is rebuilt from the
 earliest changed day onwards, day by day in landing-day order: a day whose
 cart records are all valid is upserted into headers and lines, stamped with
 its landing time; a day with invalid records is reported and not applied.
+All days to rebuild are validated in one pass before the first upsert.
 
 Each day's state is written to a folder of its own and read back, so lineage
 never grows; the day records and the pending mark make the sink idempotent,
@@ -29,6 +30,7 @@ from tillroll.streaming.landings import LandingLog
 
 FEED_SCHEMA = "land_date date, landed_at timestamp, body string"
 STATE_TABLES = ["raw_carts", "raw_cart_items"]
+REPORT_SCHEMA = "record_id bigint, reason string, land_date date"
 
 
 class CartIngest:
@@ -61,9 +63,15 @@ class CartIngest:
     def rejections(self) -> DataFrame | None:
         """Invalid records of every rejected landing day: land_date, record_id, reason."""
         recs = self.store.records()
-        folders = [r["report"] for k, r in sorted(recs.items())
-                   if k.startswith("state-") and r.get("status") == "rejected"]
-        return self.spark.read.parquet(*folders) if folders else None
+        parts = [self.spark.read.schema(REPORT_SCHEMA).parquet(r["report"])
+                 .where(F.col("land_date") == F.lit(k[len("state-"):]).cast("date"))
+                 for k, r in sorted(recs.items()) if k.startswith("state-") and r.get("status") == "rejected"]
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.select("land_date", "record_id", "reason")
 
     # -- processing -------------------------------------------------------
     def process(self, rows: DataFrame, batch_id: int) -> None:
@@ -80,19 +88,24 @@ class CartIngest:
         recs = self.store.records()
         days = self.log.days()
         before = [d for d in days if d < start]
-        state = self._state_of(recs.get(f"state-{before[-1]}") if before else None)
+        todo = [d for d in days if d >= start]
         head = recs.get(f"state-{before[-1]}") if before else None
-        for day in (d for d in days if d >= start):
-            batch = self.log.batch(day)
-            landed_at = batch.select("landed_at").first()
-            at = landed_at[0] if landed_at else None
-            report = self.store.path("reports", f"day={day}", f"batch={batch_id}")
-            bad = (classify(batch, "carts").where(F.col("reason").isNotNull())
-                   .select("land_date", "record_id", "reason"))
-            bad.write.mode("overwrite").parquet(report)
-            if self.spark.read.parquet(report).limit(1).count() > 0:
+        state = self._state_of(head)
+        # One validation pass over all days to rebuild; the report holds only invalid records.
+        report = self.store.path("reports", f"batch={batch_id}")
+        (classify(self.log.batches(todo), "carts").where(F.col("reason").isNotNull())
+         .select("record_id", "reason", "land_date")
+         .write.mode("overwrite").partitionBy("land_date").parquet(report))
+        # One row per rejected landing day.
+        rejected = {r[0] for r in self.spark.read.schema(REPORT_SCHEMA).parquet(report)
+                    .select("land_date").distinct().collect()}
+        for day in todo:
+            if day in rejected:
                 rec = {"status": "rejected", "report": report, "folder": head["folder"] if head else None}
             else:
+                batch = self.log.batch(day)
+                landed_at = batch.select("landed_at").first()
+                at = landed_at[0] if landed_at else None
                 new = {"raw_carts": upsert_stamped(state["raw_carts"], flatten_carts(batch), ["cart_id"], at),
                        "raw_cart_items": upsert(state["raw_cart_items"], explode_cart_items(batch),
                                                 ["cart_id", "product_id"])}
