@@ -265,9 +265,11 @@ class Replay:
             else:
                 folder = self.state_folder(day)
                 new = apply_day(state, flatten_day(self.feeds, day), run_time_of(day))
-                self.store.write_tables(folder, new.tables())
+                # Rows are counted while writing; a loaded day's lines hold no copies.
+                rows = self.store.write_tables(folder, new.tables())
                 state = RawState.of(self.store.read_tables(folder, TABLES))
-                rec = dict(self._counts(state), land_date=str(day), status="loaded", folder=folder)
+                rec = dict(products=rows["raw_products"], users=rows["raw_users"], carts=rows["raw_carts"],
+                           cart_items=rows["raw_cart_items"], land_date=str(day), status="loaded", folder=folder)
             self.store.record(key, rec)
             counts = rec
             processed += 1

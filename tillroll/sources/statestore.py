@@ -68,11 +68,20 @@ class StateStore:
     def commit(self, folder: str, info: dict | None = None) -> None:
         self.write_text(f"{folder}/{MARKER}", json.dumps(info or {}, sort_keys=True, default=str))
 
-    def write_tables(self, folder: str, tables: dict[str, DataFrame]) -> None:
-        """Write every table under ``folder`` and commit it only after all succeeded."""
+    def write_tables(self, folder: str, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Write every table under ``folder`` and commit it only after all succeeded.
+
+        Returns the rows written per table, counted during the write.
+        """
+        from pyspark.sql import Observation
+        from pyspark.sql import functions as F
+        counts = {}
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        self.commit(folder)
+            obs = Observation(f"rows_{name}")
+            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{folder}/{name}")
+            counts[name] = int(obs.get["rows"])
+        self.commit(folder, counts)
+        return counts
 
     def read_tables(self, folder: str, names) -> dict[str, DataFrame]:
         if not self.is_committed(folder):
