@@ -78,9 +78,14 @@ def day_problems(feeds: dict[str, DataFrame], day) -> DataFrame:
 
 def day_is_loadable(feeds: dict[str, DataFrame], day) -> bool:
     """A day loads only if every feed has rows for it and none is invalid."""
-    for feed in feeds.values():
-        if feed.where(F.col("land_date") == F.lit(day).cast("date")).limit(1).count() == 0:
-            return False
+    present = None
+    for entity, feed in feeds.items():
+        p = (feed.where(F.col("land_date") == F.lit(day).cast("date"))
+             .select(F.lit(entity).alias("entity")).limit(1))
+        present = p if present is None else present.unionByName(p)
+    # At most one row per feed.
+    if present.count() < len(feeds):
+        return False
     return day_problems(feeds, day).limit(1).count() == 0
 
 
@@ -113,22 +118,30 @@ def _batch_frames(batch: DayBatch) -> dict[str, DataFrame]:
             "raw_carts": batch.carts, "raw_cart_items": batch.cart_items}
 
 
-def load_report(old: RawState, batch: DayBatch | None, new: RawState | None) -> list[dict]:
-    """Per-table counts of one load: rows before, inserted, updated, rows after."""
+def load_report(old: RawState, batch: DayBatch | None, new_rows: dict[str, int] | None) -> list[dict]:
+    """Per-table counts of one load: rows before, inserted, updated, rows after.
+
+    For a loaded day, ``new_rows`` are the rows written per table (counted
+    during the write); each table then needs one aggregate over the batch
+    keys marked by whether the stored table already holds them.  The stored
+    keys are unique (the upsert keeps them so), hence rows before is rows
+    after less the inserted rows.
+    """
     out = []
     old_t = old.tables()
     for name in TABLES:
         keys = RAW_TABLES[name][1]
-        before = old_t[name].distinct().count() if name == "raw_cart_items" else old_t[name].count()
         if batch is None:
+            before = old_t[name].distinct().count() if name == "raw_cart_items" else old_t[name].count()
             out.append(dict(table=name, rows_before=before, inserted=0, updated=0,
                             rows_after=before, status="rejected"))
             continue
-        b = _batch_frames(batch)[name].select(*keys)
-        total = b.count()
-        updated = b.join(old_t[name].select(*keys), keys, "left_semi").count()
-        after = new.tables()[name].count()
-        out.append(dict(table=name, rows_before=before, inserted=total - updated, updated=updated,
+        stored = old_t[name].select(*keys).distinct().withColumn("_stored", F.lit(1))
+        total, updated = (_batch_frames(batch)[name].select(*keys).join(stored, keys, "left")
+                          .agg(F.count(F.lit(1)), F.count("_stored")).first())
+        after = new_rows[name]
+        inserted = total - updated
+        out.append(dict(table=name, rows_before=after - inserted, inserted=inserted, updated=updated,
                         rows_after=after, status="loaded"))
     return out
 
@@ -145,9 +158,9 @@ def daily_load(spark: SparkSession, state: RawState, feeds: dict[str, DataFrame]
     store = StateStore(spark, out_folder)
     batch = flatten_day(feeds, day)
     new = apply_day(state, batch, run_ts)
-    store.write_tables(out_folder, new.tables())
+    rows = store.write_tables(out_folder, new.tables())
     written = RawState.of(store.read_tables(out_folder, TABLES))
-    return written, load_report(state, batch, written)
+    return written, load_report(state, batch, rows)
 
 
 REPORT_SCHEMA = "table string, rows_before bigint, inserted bigint, updated bigint, rows_after bigint, status string"
