@@ -33,7 +33,6 @@ def run_time_of(day: dt.date) -> dt.datetime:
 
 def read_initial_state(spark: SparkSession, root: str) -> RawState:
     """Stored raw tables, or typed empty tables where none exist yet."""
-    import os
     tables = {}
     for name in TABLES:
         path = f"{root.rstrip('/')}/{name}.parquet"
@@ -43,7 +42,6 @@ def read_initial_state(spark: SparkSession, root: str) -> RawState:
             tables[name] = conform(read_table(spark, root, name), RAW_TABLES[name][0])
         else:
             tables[name] = empty_table(spark, name)
-    del os
     return RawState.of(tables)
 
 
