@@ -9,7 +9,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tillroll.plans.load import Replay, daily_load, loadable_days, read_initial_state, run_time_of
+from tillroll.plans.load import (Replay, caught_up_state, daily_load, loadable_days, read_initial_state,
+                                 run_time_of)
 from tillroll.plans.models import build_models
 from tillroll.plans.runs import export_marts, land_batches, read_landed
 from tillroll.sources.feeds import all_batches
@@ -97,3 +98,7 @@ def test_replay_resumes_after_stop(spark, sf001):
     assert len(resumed) == len(loadable_days(feeds))
     for a, b in zip(whole.final_state().tables().values(), stopped.final_state().tables().values()):
         assert _rows(a) == _rows(b)
+    # The one-pass catch-up equals the day-by-day replay.
+    for a, b in zip(whole.final_state().tables().values(), caught_up_state(spark, sf001).tables().values()):
+        assert a.schema == b.schema
+        assert _rows(a) == _rows(b)

@@ -57,22 +57,28 @@ def flatten_users(batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.col("body").alias("_src"), *keep)
 
 
-def flatten_carts(batch: DataFrame) -> DataFrame:
-    """Cart headers; the date is the first ten characters of its text, no zone shift."""
+def flatten_carts(batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Cart headers; the date is the first ten characters of its text, no zone shift.
+
+    Columns named in ``keep`` are passed through from the batch.
+    """
     v = F.col("v")
     return _parsed(batch).select(
         integral_field(v, "$.id").alias("cart_id"),
         integral_field(v, "$.userId").alias("user_id"),
         cut_date(_text(v, "$.date")).alias("date"),
-        F.col("body").alias("_src"))
+        F.col("body").alias("_src"), *keep)
 
 
-def explode_cart_items(batch: DataFrame) -> DataFrame:
-    """One row per element of each cart's products array (none for empty or absent arrays)."""
+def explode_cart_items(batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per element of each cart's products array (none for empty or absent arrays).
+
+    Columns named in ``keep`` are passed through from the batch.
+    """
     v = F.col("v")
     lines = _parsed(batch).select(
         integral_field(v, "$.id").alias("cart_id"),
-        F.explode(F.try_variant_get(v, "$.products", "array<variant>")).alias("line"))
+        F.explode(F.try_variant_get(v, "$.products", "array<variant>")).alias("line"), *keep)
     x = F.col("line")
     return lines.select("cart_id", integral_field(x, "$.productId").alias("product_id"),
-                        integral_field(x, "$.quantity", "int").alias("quantity"))
+                        integral_field(x, "$.quantity", "int").alias("quantity"), *keep)

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.flatten import flatten_products, flatten_users
 from tillroll.operators.upsert import upsert
-from tillroll.plans.load import (TABLES, Replay, daily_load, loadable_days, read_initial_state,
-                                 replay, run_time_of)
+from tillroll.plans.load import (TABLES, Replay, caught_up_state, daily_load, loadable_days,
+                                 read_initial_state, replay, run_time_of)
 from tillroll.plans.models import build_models, stg_products, stg_users
 from tillroll.sources.feeds import all_batches, day_batch, landing_days
 from tillroll.sources.statestore import StateStore, work_root
@@ -112,7 +112,8 @@ def fct_sales_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fct_sales_full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return fact_of(replay(spark, root).final_state()).select(*FACT_COLUMNS)
+    """The fact rebuilt from the raw tables after every loadable day, caught up in one pass."""
+    return fact_of(caught_up_state(spark, root)).select(*FACT_COLUMNS)
 
 
 def late_carts_skipped(refreshed: DataFrame, replayed: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tillroll.operators.flatten import (explode_cart_items, flatten_carts,
 from tillroll.operators.upsert import upsert, upsert_stamped
 from tillroll.operators.validate import classify, validate_feeds
 from tillroll.schemas import RAW_TABLES, conform, empty_table
-from tillroll.sources.feeds import day_batch, landing_days
+from tillroll.sources.feeds import all_batches, day_batch, landing_days
 from tillroll.sources.statestore import StateStore, work_root
 from tillroll.sources.tables import RawState, read_feeds, read_table
 
@@ -309,6 +309,68 @@ class Replay:
         return out
 
 
+def latest_per_key(initial: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``initial`` and ``changes`` (ordered by ``_order``), the last one per key.
+
+    Equals upserting the changes in ``_order`` one batch at a time, provided
+    no batch repeats a key: an upsert replaces a key's whole row, so only the
+    last row of each key survives.  ``max_by`` over one struct combines
+    map-side, so a key carried by many rows ships one row per task.  Rows
+    with a NULL key never match in an upsert and are all kept.
+    """
+    columns = initial.columns
+    rows = (initial.select(*columns, F.lit(None).cast("date").alias("_order"))
+            .unionByName(changes.select(*columns, "_order")))
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
+    # NULL orders (the initial rows) sort below every day.
+    order = F.coalesce(F.col("_order"), F.lit("0001-01-01").cast("date"))
+    values = [c for c in columns if c not in keys]
+    last = (rows.where(has_key).groupBy(*keys)
+            .agg(F.max_by(F.struct(*values), order).alias("_row"))
+            .select(*keys, *(F.col(f"_row.{c}").alias(c) for c in values)))
+    return last.select(*columns).unionByName(rows.where(~has_key).select(*columns))
+
+
+def caught_up_state(spark: SparkSession, root: str) -> RawState:
+    """The raw tables after loading every loadable landing day in order, in one pass.
+
+    Each loaded day's batch carries each key at most once (a repeated key
+    rejects the day), so the sequential replay's result is, per key, its row
+    in the last loaded day that carries it, stamped with that day's load
+    time, or its initial row.  All days are read in one scan per feed and
+    resolved with one aggregation per table, instead of one full rewrite of
+    every table per day.
+    """
+    feeds = read_feeds(spark, root)
+    loaded = [(d,) for d, ok in loadable_days(feeds) if ok]
+    initial = read_initial_state(spark, root)
+    if not loaded:
+        return RawState(initial.products, initial.users, initial.carts, initial.cart_items.distinct())
+    # One row per loaded landing day.
+    days = F.broadcast(spark.createDataFrame(loaded, "land_date date"))
+    d = F.col("land_date")
+    stamp = F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.lit(6), F.lit(0), F.lit(0)) \
+        .cast("timestamp")
+
+    def batches(entity: str) -> DataFrame:
+        return all_batches(feeds[entity]).join(days, "land_date")
+
+    def stamped(df: DataFrame) -> DataFrame:
+        return df.withColumn("_ingested_at", stamp).withColumnRenamed("land_date", "_order")
+
+    keep = ["land_date"]
+    return RawState(
+        latest_per_key(initial.products, stamped(flatten_products(batches("products"), keep)), ["product_id"]),
+        latest_per_key(initial.users, stamped(flatten_users(batches("users"), keep)), ["user_id"]),
+        latest_per_key(initial.carts, stamped(flatten_carts(batches("carts"), keep)), ["cart_id"]),
+        latest_per_key(initial.cart_items.distinct(),
+                       explode_cart_items(batches("carts"), keep).withColumnRenamed("land_date", "_order"),
+                       ["cart_id", "product_id"]),
+    )
+
+
 def replay(spark: SparkSession, root: str) -> Replay:
     """The replay of the feeds at ``root`` over the raw tables at ``root``, run to the end."""
     feeds = read_feeds(spark, root)
