@@ -138,3 +138,24 @@ def test_new_product_records_match_python_fold(spark, odd):
             seen_versions.setdefault(pid, set()).update(versions)
             seen_ids.add(pid)
     assert got == want
+
+
+def test_cart_stream_relanding_of_an_earlier_day_rebuilds_later_days(spark, sf001):
+    # The first landing days of these tables are valid, so every day changes the state.
+    cart_feed = _first_days(spark, sf001, "feed_carts")
+    run = tempfile.mkdtemp(prefix="stream-relanded-")
+    inbox, work = os.path.join(run, "inbox"), os.path.join(run, "work")
+    days = sorted({r[0] for r in cart_feed.select("land_date").distinct().collect()})
+    # All landings in one micro-batch, then a later landing of the second day.
+    _write_inbox(cart_feed, inbox, "part=1")
+    ingest_cart_stream(spark, sf001, inbox, work)
+    again = (cart_feed.where(F.col("land_date") == F.lit(days[1]))
+             .withColumn("landed_at", F.col("landed_at") + F.expr("INTERVAL 1 DAY")))
+    _write_inbox(again, inbox, "part=2")
+    state = ingest_cart_stream(spark, sf001, inbox, work).current()
+    want_carts, want_items, rejected = _expected_carts(spark, sf001, cart_feed.collect() + again.collect())
+    assert days[1] not in rejected
+    got_carts = {r["cart_id"]: (r["cart_id"], r["user_id"], r["date"], r["_src"], _as_utc_naive(r["_ingested_at"]))
+                 for r in state["raw_carts"].collect()}
+    assert got_carts == {k: v[:4] + (_as_utc_naive(v[4]),) for k, v in want_carts.items()}
+    assert {(r["cart_id"], r["product_id"]): tuple(r) for r in state["raw_cart_items"].collect()} == want_items

@@ -3,12 +3,12 @@
 The cart feed is read as a file stream; each micro-batch holds one or more
 landings.  ``foreachBatch`` hands them to a :class:`LandingLog`, which keeps
 the latest landing per day, and then the raw cart state is rebuilt from the
-earliest changed day onwards, day by day in landing-day order: a day whose
-cart records are all valid is upserted into headers and lines, stamped with
-its landing time; a day with invalid records is reported and not applied.
-All days to rebuild are validated in one pass before the first upsert.
+earliest changed day onwards in landing-day order: a day whose cart records
+are all valid is upserted into headers and lines, stamped with its landing
+time; a day with invalid records is reported and not applied.  The days of
+one rebuild are validated in one pass and applied in one pass.
 
-Each day's state is written to a folder of its own and read back, so lineage
+Each rebuilt state is written to a folder of its own and read back, so lineage
 never grows; the day records and the pending mark make the sink idempotent,
 and the stream's checkpoint makes the whole job resume after a stop.
 """
@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.flatten import explode_cart_items, flatten_carts
-from tillroll.operators.upsert import upsert, upsert_stamped
 from tillroll.operators.validate import classify
-from tillroll.plans.load import read_initial_state
+from tillroll.plans.load import latest_per_key, read_initial_state
 from tillroll.sources.statestore import StateStore
 from tillroll.streaming.landings import LandingLog
 
@@ -85,13 +84,21 @@ class CartIngest:
             self.log.clear_pending()
 
     def _rebuild(self, start: dt.date, batch_id: int) -> None:
+        """Rebuild the state from the earliest changed day ``start`` onwards.
+
+        The rebuild starts from the latest day before ``start`` whose state
+        is stored.  All later days are validated in one pass, and the valid
+        ones are applied in one pass: upserting days in order leaves, per
+        key, the row of the last day that carries it (a day never carries a
+        key twice, or it is invalid).  The state after the last day is
+        stored; earlier days of the rebuild are recorded without a state.
+        """
         recs = self.store.records()
         days = self.log.days()
-        before = [d for d in days if d < start]
-        todo = [d for d in days if d >= start]
-        head = recs.get(f"state-{before[-1]}") if before else None
-        state = self._state_of(head)
-        # One validation pass over all days to rebuild; the report holds only invalid records.
+        stored = [d for d in days if d < start and recs.get(f"state-{d}", {}).get("stored")]
+        base = recs[f"state-{stored[-1]}"] if stored else None
+        state = self._state_of(base)
+        todo = [d for d in days if not stored or d > stored[-1]]
         report = self.store.path("reports", f"batch={batch_id}")
         (classify(self.log.batches(todo), "carts").where(F.col("reason").isNotNull())
          .select("record_id", "reason", "land_date")
@@ -99,23 +106,23 @@ class CartIngest:
         # One row per rejected landing day.
         rejected = {r[0] for r in self.spark.read.schema(REPORT_SCHEMA).parquet(report)
                     .select("land_date").distinct().collect()}
+        valid = [d for d in todo if d not in rejected]
+        folder = base["folder"] if base else None
+        if valid:
+            batches = self.log.batches(valid)
+            carts = (flatten_carts(batches, keep=["land_date", "landed_at"])
+                     .withColumnRenamed("landed_at", "_ingested_at").withColumnRenamed("land_date", "_order"))
+            lines = explode_cart_items(batches, keep=["land_date"]).withColumnRenamed("land_date", "_order")
+            folder = self.store.path("state", f"batch={batch_id}")
+            self.store.write_tables(folder, {
+                "raw_carts": latest_per_key(state["raw_carts"], carts, ["cart_id"]),
+                "raw_cart_items": latest_per_key(state["raw_cart_items"], lines, ["cart_id", "product_id"])})
         for day in todo:
-            if day in rejected:
-                rec = {"status": "rejected", "report": report, "folder": head["folder"] if head else None}
-            else:
-                batch = self.log.batch(day)
-                landed_at = batch.select("landed_at").first()
-                at = landed_at[0] if landed_at else None
-                new = {"raw_carts": upsert_stamped(state["raw_carts"], flatten_carts(batch), ["cart_id"], at),
-                       "raw_cart_items": upsert(state["raw_cart_items"], explode_cart_items(batch),
-                                                ["cart_id", "product_id"])}
-                folder = self.store.path("state", f"day={day}", f"batch={batch_id}")
-                self.store.write_tables(folder, new)
-                state = self.store.read_tables(folder, STATE_TABLES)
-                rec = {"status": "loaded", "folder": folder, "landed_at": str(at)}
+            rec = {"status": "rejected" if day in rejected else "loaded", "report": report}
+            if day == todo[-1]:
+                rec.update(folder=folder, stored=True)
             self.store.record(f"state-{day}", rec)
-            head = rec
-        self.store.record("head", head or {"folder": None})
+        self.store.record("head", {"folder": folder})
 
     # -- running ----------------------------------------------------------
     def start(self, inbox: str, checkpoint: str, available_now: bool = True,
