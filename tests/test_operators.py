@@ -16,7 +16,7 @@ from tillroll.operators.flatten import explode_cart_items, flatten_carts, flatte
 from tillroll.operators.scd import open_versions, scd2_step
 from tillroll.operators.upsert import upsert
 from tillroll.operators.validate import classify
-from tillroll.plans.history import price_as_of, price_changes, type2_history
+from tillroll.plans.history import price_as_of, price_changes, type2_history, users_as_of
 
 FEED = "land_date date, landed_at timestamp, body string"
 DAY = dt.date(2024, 3, 1)
@@ -187,3 +187,17 @@ def test_flatten_carts_and_lines(spark):
     lines = sorted(tuple(r) for r in explode_cart_items(carts).collect())
     assert lines == [(1, 3, 2), (1, 4, 1)]
     assert explode_cart_items(carts).where(F.col("cart_id") == 2).count() == 0
+
+
+def test_users_as_of_picks_the_version_open_at_the_moment(spark):
+    t1, t2 = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 5)
+    hist = spark.createDataFrame([
+        (1, "ann", "Ann Lee", "a@x.com", "Oslo", t1, t2), (1, "ann", "Ann Lee", "a@x.com", "Bergen", t2, None),
+        (2, "bo", None, None, None, t2, None),
+    ], "user_id bigint, username string, full_name string, email string, city string, "
+       "valid_from timestamp_ntz, valid_to timestamp_ntz")
+    before = {r.user_id: r.city for r in users_as_of(hist, dt.datetime(2024, 3, 4, 23, 59)).collect()}
+    at = {r.user_id: r.city for r in users_as_of(hist, t2).collect()}
+    # A version closes at the moment the next one opens.
+    assert before == {1: "Oslo"}
+    assert at == {1: "Bergen", 2: None}

@@ -219,6 +219,13 @@ def price_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
             .select("product_id", "title", "category", "price", "valid_from"))
 
 
+def users_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
+    """The user version valid at ``at`` (no zone): valid_from <= at < valid_to."""
+    a = F.lit(at).cast("timestamp_ntz")
+    return (history.where((F.col("valid_from") <= a) & (F.col("valid_to").isNull() | (F.col("valid_to") > a)))
+            .select("user_id", *USER_TRACKED, "valid_from"))
+
+
 def price_changes(history: DataFrame) -> DataFrame:
     """Consecutive product versions whose prices differ, with the relative change in percent."""
     w = Window.partitionBy("product_id").orderBy("valid_from")
@@ -232,7 +239,7 @@ def price_changes(history: DataFrame) -> DataFrame:
             .select("product_id", "changed_at", "old_price", "new_price", pct.alias("pct_change")))
 
 
-# The moment the registered lookup reports: the middle of the landing month.
+# The moment the registered lookups report: the middle of the landing month.
 PRICE_AS_OF_MOMENT = dt.datetime(2024, 3, 15, 12, 0, 0)
 
 
@@ -248,5 +255,9 @@ def price_as_of_job(spark: SparkSession, root: str) -> DataFrame:
     return price_as_of(products_snapshot(spark, root), PRICE_AS_OF_MOMENT)
 
 
+def users_as_of_job(spark: SparkSession, root: str) -> DataFrame:
+    return users_as_of(users_snapshot(spark, root), PRICE_AS_OF_MOMENT)
+
+
 def price_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return price_changes(products_snapshot(spark, root))
