@@ -13,6 +13,7 @@ import random
 from pyspark.sql import functions as F
 
 from tillroll.operators.flatten import explode_cart_items, flatten_carts, flatten_products, flatten_users
+from tillroll.operators.pairs import co_occurring_pairs
 from tillroll.operators.scd import open_versions, scd2_step
 from tillroll.operators.upsert import upsert
 from tillroll.operators.validate import classify
@@ -201,3 +202,37 @@ def test_users_as_of_picks_the_version_open_at_the_moment(spark):
     # A version closes at the moment the next one opens.
     assert before == {1: "Oslo"}
     assert at == {1: "Bergen", 2: None}
+
+
+def _brute_pairs(rows, min_groups):
+    groups: dict = {}
+    for g, i in rows:
+        if g is not None and i is not None:
+            groups.setdefault(g, set()).add(i)
+    counts: dict = {}
+    for items in groups.values():
+        for a in items:
+            for b in items:
+                if a < b:
+                    counts[(a, b)] = counts.get((a, b), 0) + 1
+    return {k: v for k, v in counts.items() if v >= min_groups}
+
+
+def test_co_occurring_pairs_matches_brute_force_with_big_groups(spark):
+    rnd = random.Random(7)
+    rows = []
+    # Two huge groups sharing most items, several mid-size and many small ones.
+    for g in (1, 2):
+        rows += [(g, i) for i in range(60) if rnd.random() < 0.9]
+    for g in range(3, 8):
+        rows += [(g, rnd.randrange(80)) for _ in range(15)]
+    for g in range(8, 200):
+        rows += [(g, rnd.randrange(40)) for _ in range(rnd.randrange(1, 6))]
+    rows += [(3, 5), (3, 5), (None, 1), (4, None), (9, 9)]
+    members = spark.createDataFrame(rows, "g long, i long")
+    for min_groups in (1, 2, 3):
+        want = _brute_pairs(rows, min_groups)
+        for big_group in (2, 7, 1000):
+            got = {(r.item_a, r.item_b): r.groups
+                   for r in co_occurring_pairs(members, "g", "i", min_groups, big_group).collect()}
+            assert got == want, (min_groups, big_group)

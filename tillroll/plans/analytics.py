@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
+from tillroll.operators.pairs import co_occurring_pairs
 from tillroll.operators.ranking import strictly_before_count
 from tillroll.plans.models import model_sql, models_at
 from tillroll.schemas import REVENUE
@@ -57,24 +58,18 @@ def basket_stats_by_month(fact: DataFrame) -> DataFrame:
                       (F.col("revenue") / F.col("carts")).cast("double").alias("avg_value"))
 
 
-def product_pairs(fact: DataFrame, min_carts: int = 3) -> DataFrame:
+def product_pairs(fact: DataFrame, min_carts: int = 3, big_cart: int = 1000) -> DataFrame:
     """Pairs of products bought together in at least ``min_carts`` carts, with lift.
 
-    A pair can only reach ``min_carts`` if both products do, so lines of rarer
-    products are dropped before the self-join.  The self-join is on cart_id
-    and emits pairs within one cart only, whose size is a basket, not a
-    customer or product group.
+    Pair counts come from ``co_occurring_pairs``, which never pairs a whole
+    large cart inside one task (carts above ``big_cart`` products take the
+    split path), so one huge cart cannot blow up a single task.
     """
-    lines = fact.select("cart_id", "product_id").distinct()
+    lines = fact.select("cart_id", "product_id").where(F.col("product_id").isNotNull()).distinct()
     per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("carts_p"))
-    n_carts = lines.select("cart_id").distinct().count()
-    frequent = per_product.where(F.col("carts_p") >= min_carts).select("product_id")
-    kept = lines.join(frequent, "product_id", "left_semi")
-    a = kept.select("cart_id", F.col("product_id").alias("product_a"))
-    b = kept.select("cart_id", F.col("product_id").alias("product_b"))
-    pairs = (a.join(b, "cart_id").where(F.col("product_a") < F.col("product_b"))
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("carts"))
-             .where(F.col("carts") >= min_carts))
+    n_carts = fact.agg(F.count_distinct("cart_id")).first()[0]
+    pairs = co_occurring_pairs(lines, "cart_id", "product_id", min_carts, big_cart).select(
+        F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("groups").alias("carts"))
     ca = per_product.select(F.col("product_id").alias("product_a"), F.col("carts_p").alias("carts_a"))
     cb = per_product.select(F.col("product_id").alias("product_b"), F.col("carts_p").alias("carts_b"))
     return (pairs.join(ca, "product_a").join(cb, "product_b")
