@@ -17,7 +17,7 @@ from tillroll.operators.pairs import co_occurring_pairs
 from tillroll.operators.scd import open_versions, scd2_step
 from tillroll.operators.upsert import upsert
 from tillroll.operators.validate import classify
-from tillroll.plans.history import price_as_of, price_changes, type2_history, users_as_of
+from tillroll.plans.history import customer_changes, price_as_of, price_changes, type2_history, users_as_of
 
 FEED = "land_date date, landed_at timestamp, body string"
 DAY = dt.date(2024, 3, 1)
@@ -204,6 +204,21 @@ def test_users_as_of_picks_the_version_open_at_the_moment(spark):
     assert at == {1: "Bergen", 2: None}
 
 
+def test_customer_changes_lists_each_changed_field(spark):
+    t1, t2, t3, t4 = (dt.datetime(2024, 3, d) for d in (1, 5, 9, 12))
+    # Made-up customers for the test.
+    hist = spark.createDataFrame([
+        (1, "ann", "Ann Lee", "a@x.com", "Oslo", t1, t2), (1, "ann", "Ann Lee", "a@y.com", "Bergen", t2, t3),
+        (1, "ann2", "Ann Lee", "a@y.com", "Bergen", t3, t4), (1, "ann2", "Ann Lee", None, "Bergen", t4, None),
+        (2, "bo", None, None, None, t2, None),
+    ], "user_id bigint, username string, full_name string, email string, city string, "
+       "valid_from timestamp_ntz, valid_to timestamp_ntz")
+    got = sorted(tuple(r) for r in customer_changes(hist).collect())
+    # The username-only version gives no row; a cleared email is a change to NULL.
+    assert got == [(1, t2, "city", "Oslo", "Bergen"), (1, t2, "email", "a@x.com", "a@y.com"),
+                   (1, t4, "email", "a@y.com", None)]
+
+
 def _brute_pairs(rows, min_groups):
     groups: dict = {}
     for g, i in rows:

@@ -239,6 +239,27 @@ def price_changes(history: DataFrame) -> DataFrame:
             .select("product_id", "changed_at", "old_price", "new_price", pct.alias("pct_change")))
 
 
+def customer_changes(history: DataFrame, fields: Sequence[str] = ("city", "email")) -> DataFrame:
+    """Every recorded change of a customer's ``fields`` between consecutive user versions.
+
+    One row per changed field, with the old and the new value; a version
+    that changes only other attributes gives no row.  The window holds one
+    customer's versions, which grow with the number of loaded days, not
+    with the size of a day.
+    """
+    w = Window.partitionBy("user_id").orderBy("valid_from")
+    prev = history.select("user_id", "valid_from", *fields,
+                          *[F.lag(f).over(w).alias("_old_" + f) for f in fields],
+                          F.row_number().over(w).alias("_n"))
+    per_field = F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col("_old_" + f).cast("string").alias("old_value"),
+                 F.col(f).cast("string").alias("new_value")) for f in fields])).alias("_c")
+    return (prev.where(F.col("_n") > 1)
+            .select(F.col("user_id").alias("customer_id"), F.col("valid_from").alias("changed_at"), per_field)
+            .where(~F.col("_c.old_value").eqNullSafe(F.col("_c.new_value")))
+            .select("customer_id", "changed_at", "_c.field", "_c.old_value", "_c.new_value"))
+
+
 # The moment the registered lookups report: the middle of the landing month.
 PRICE_AS_OF_MOMENT = dt.datetime(2024, 3, 15, 12, 0, 0)
 
@@ -261,3 +282,7 @@ def users_as_of_job(spark: SparkSession, root: str) -> DataFrame:
 
 def price_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return price_changes(products_snapshot(spark, root))
+
+
+def customer_history_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return customer_changes(users_snapshot(spark, root))
