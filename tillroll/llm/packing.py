@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.scratch import stored
-from tillroll.llm.words import slices
+from tillroll.llm.words import gathered, slices
 
 #: How byte_bpe_50k splits a text before merging, and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -87,11 +87,8 @@ class Encoder:
         codes[starts[:-1]] = [different[x] for x in firsts]
         counts = np.concatenate((counts, [len(x) for x in alone])).astype(np.int64)
         pool = np.concatenate((pool, *alone))
-        froms = np.cumsum(counts) - counts
-        sizes = counts[codes]
-        ends = np.cumsum(sizes)
-        at = np.repeat((froms[codes] - (ends - sizes)), sizes) + np.arange(ends[-1])
-        return pool[at], np.add.reduceat(sizes, starts[:-1])
+        ids, _ = gathered(pool, counts, codes)
+        return ids, np.add.reduceat(counts[codes], starts[:-1])
 
 
 @cache

@@ -20,7 +20,7 @@ SPACE = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
 STATISTICS = ["word_length", "symbols", "repeated_lines", "repeated_words"]
 #: Least standard deviation of each statistic. Where nearly all documents agree, small differences aren't outliers.
-LEAST_SPREAD = [0.15, 0.05, 0.15, 0.15]
+LEAST_SPREAD = [0.15, 0.05, 0.2, 0.2]
 SUBSET = 0.75
 #: Turns the covariance of the inner three quarters of a four-dimensional normal distribution into that of the whole.
 CONSISTENCY = 1.49
@@ -37,21 +37,33 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     windows that occur again in the text. A null text has none of these.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    spaced, plain = F.col("text"), F.col("text")
+    for c in SPACE[1:]:
+        spaced = F.replace(spaced, F.lit(c), F.lit(" "))
+    for c in SYMBOLS:
+        plain = F.replace(plain, F.lit(c), F.lit(""))
     # Columns that a later step uses more than once stay separate projections, so each is computed once.
     step = (docs.select(F.col(id_col).alias("doc_id"), "lang", "source", text.alias("text"))
-            .withColumn("inner", F.btrim("text", F.lit(SPACE)))
-            .withColumn("words", F.when(F.col("inner") == "", F.array().cast("array<string>"))
-                        .otherwise(F.split("inner", r"[\x20\x09-\x0D]+")))
-            .withColumn("lines", F.filter(F.split("text", "\n"), lambda x: F.translate(x, SPACE, "") != "")))
+            .withColumn("words", F.array_remove(F.split(spaced, " "), ""))
+            .withColumn("lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))))
+    # Sorting brings equal windows together: 33 bits of a hash, then the window's place in 31 bits.
     counts = step.select(
-        "doc_id", "lang", "source", F.size("words").cast("long").alias("n_words"),
-        F.length(F.translate("text", SPACE, "")).cast("long").alias("word_chars"),
-        (F.octet_length("text") - F.octet_length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        "doc_id", "lang", "source", "words", F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        (F.octet_length("text") - F.octet_length(plain)).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.expr("""sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)),
-                  (w, i) -> struct(xxhash64(w, get(words, i + 1), get(words, i + 2)) AS h, i AS i)))""").alias("windows"))
-    again = counts.withColumn("again", F.expr("""sort_array(transform(
+        F.expr("""sort_array(transform(
+            arrays_zip(slice(words, 1, greatest(size(words) - 2, 0)), slice(words, 2, greatest(size(words) - 2, 0)),
+                       slice(words, 3, greatest(size(words) - 2, 0))),
+            (w, i) -> xxhash64(w) & -2147483648L | i))""").alias("places"))
+    # The few windows that agree so far are compared by their full hash.
+    maybe = counts.withColumn("nexts", F.expr("slice(places, 2, size(places))")).withColumn("pairs", F.expr("""filter(
+        arrays_zip(places, nexts), x -> x.places | 2147483647L = x.nexts | 2147483647L)"""))
+    maybe = maybe.withColumn("windows", F.expr("""sort_array(transform(
+        transform(array_union(pairs.places, pairs.nexts), x -> int(x & 2147483647L)),
+        i -> struct(xxhash64(get(words, i), get(words, i + 1), get(words, i + 2)) AS h, i AS i)))""")).drop("places", "nexts", "pairs", "words")
+    again = maybe.withColumn("again", F.expr("""sort_array(transform(
         filter(windows, (x, k) -> get(windows, k - 1).h = x.h OR get(windows, k + 1).h = x.h), x -> x.i))""")).drop("windows")
     # Each window covers three words, or fewer where the next one begins.
     return again.withColumn("n_repeat_words", F.expr("""aggregate(

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.exact_dedup import duplicate_texts
+from tillroll.llm.licenses import license_notices
 from tillroll.llm.near_dedup import near_duplicates
 from tillroll.llm.packing import default_vocabulary, packed_pieces
+from tillroll.llm.pieces import encoded
 from tillroll.llm.quality_model import quality_scorer
 from tillroll.llm.quality_rules import rule_verdicts
 from tillroll.llm.sharding import shuffled_shards
@@ -74,3 +78,13 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where the pieces of every document lie in training sequences of 1024 tokens."""
     return packed_pieces(read_table(spark, sf_dir, "documents"), default_vocabulary())
+
+
+def licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every licence notice in a document, with its family."""
+    return license_notices(read_table(spark, sf_dir, "documents"))
+
+
+def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as sentence-piece ids, checked by decoding them."""
+    return encoded(read_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -86,3 +86,12 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
         else:
             sets.append(np.zeros(0, np.uint64))
     return sets
+
+
+def gathered(pool: np.ndarray, counts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``pool`` (run i has ``counts[i]`` items) joined in the order of ``codes``, and the end of each."""
+    sizes = counts[codes]
+    ends = np.cumsum(sizes)
+    froms = np.cumsum(counts) - counts
+    at = np.repeat(froms[codes] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+    return pool[at], ends
