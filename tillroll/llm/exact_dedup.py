@@ -138,12 +138,13 @@ def duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         f"transform(sequence(0L, n_bytes div {COMPARED}), k -> substring(data, cast(k * {COMPARED} + 1 as int), {COMPARED}))"
     )).alias("chunk_no", "chunk"))
     contents = chunks.groupBy(*KEY, "chunk_no", "chunk").agg(F.count("*").alias("n"))
-    unequal = (contents.groupBy(*KEY, "chunk_no").agg(F.count("*").alias("n")).filter("n > 1")
-               .select(*KEY, F.lit(True).alias("unequal")).distinct())
+    unequal = stored(contents.groupBy(*KEY, "chunk_no").agg(F.count("*").alias("n")).filter("n > 1")
+                     .select(*KEY, F.lit(True).alias("unequal")).distinct())
 
-    keyed = (prints.join(unequal, KEY, "left")
-             .withColumn("variant", F.when(F.col("unequal"), F.col("text_sha256")).otherwise(F.lit("")))
-             .drop("unequal"))
+    keyed = prints.withColumn("variant", F.lit(""))
+    if not unequal.isEmpty():  # a join would bring all copies of a text into one partition before they are counted
+        keyed = (prints.join(unequal, KEY, "left")
+                 .withColumn("variant", F.when(F.col("unequal"), F.col("text_sha256")).otherwise(F.lit(""))).drop("unequal"))
     group = [*KEY, "variant"]
     groups = (keyed.groupBy(*group)
               .agg(F.count("*").alias("group_size"), F.max(F.struct("doc_id", "row_no")).alias("stays"))
