@@ -32,6 +32,7 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Ranges at most this far apart are read together, up to this many bytes.
 GAP, AT_ONCE = 64 << 10, 8 << 20
+READ_PER_TASK = 16 << 20
 
 
 def _folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -158,7 +159,9 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
                         at += count
 
     ranges = index.select("archive", "offset", "length")
-    return ranges.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, columns)
+    # The index is small but what it points to isn't, so the number of tasks follows the bytes to read.
+    tasks = 1 + (ranges.agg(F.sum("length")).first()[0] or 0) // READ_PER_TASK
+    return ranges.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, columns)
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
