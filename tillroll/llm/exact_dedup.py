@@ -79,21 +79,26 @@ def _packed(residues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             (residues[:, 2] << shift | residues[:, 3]).view(np.int64))
 
 
-def fingerprint_column(text: F.Column, prime: int = PRIME) -> F.Column:
-    """Struct of n_bytes, print_a and print_b; a null text counts as empty."""
-    @arrow_udf("struct<n_bytes: bigint, print_a: bigint, print_b: bigint>")
+def fingerprint_column(text: F.Column, prime: int = PRIME, slots: np.ndarray | None = None) -> F.Column:
+    """Struct of n_bytes, print_a, print_b and may_repeat; a null text counts as empty.
+
+    ``may_repeat`` is the bit of the fingerprint in the bit map ``slots``, true without one.
+    """
+    @arrow_udf("struct<n_bytes: bigint, print_a: bigint, print_b: bigint, may_repeat: boolean>")
     def fingerprint(texts: pa.Array) -> pa.Array:
         parts = []
         for part in slices(texts):
             a, b = _packed(fingerprints(part, prime=prime))
             sizes = pc.cast(pc.binary_length(part), pa.int64())
-            parts.append(pa.StructArray.from_arrays([sizes, pa.array(a), pa.array(b)], KEY))
+            at = a & (64 * len(slots) - 1) if slots is not None else a
+            again = (slots[at >> 6] >> (at & 63)) & 1 == 1 if slots is not None else np.ones(len(a), bool)
+            parts.append(pa.StructArray.from_arrays([sizes, pa.array(a), pa.array(b), pa.array(again)], [*KEY, "may_repeat"]))
         return pa.concat_arrays(parts)
     return fingerprint(text)
 
 
 def _slot(print_a: F.Column, bits: int) -> F.Column:
-    return F.pmod(F.xxhash64(print_a), F.lit(1 << bits))
+    return print_a.bitwiseAND(F.lit((1 << bits) - 1))
 
 
 def _repeated_slots(repeated: DataFrame, bits: int) -> np.ndarray:
@@ -122,17 +127,11 @@ def duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     prints = stored(rows.select("doc_id", fingerprint_column(F.col("text"), prime).alias("p"),
                                 F.sha2("text", 256).alias("text_sha256"))
-                    .select("doc_id", "p.*", "text_sha256", F.monotonically_increasing_id().alias("row_no")))
+                    .select("doc_id", *(f"p.{k}" for k in KEY), "text_sha256", F.monotonically_increasing_id().alias("row_no")))
     repeated = prints.groupBy(*KEY).agg(F.count("*").alias("n")).filter("n > 1")
     slots = _repeated_slots(repeated, filter_bits)
 
-    @arrow_udf("boolean")
-    def may_repeat(slot: pa.Array) -> pa.Array:
-        at = slot.to_numpy(zero_copy_only=False)
-        return pa.array((slots[at >> 6] >> (at & 63)) & 1 == 1)
-
-    again = (rows.select("text", fingerprint_column(F.col("text"), prime).alias("p"))
-             .filter(may_repeat(_slot(F.col("p.print_a"), filter_bits)))
+    again = (rows.select("text", fingerprint_column(F.col("text"), prime, slots).alias("p")).filter("p.may_repeat")
              .select("p.*", F.col("text").cast("binary").alias("data")))
     chunks = again.select(*KEY, F.posexplode(F.expr(
         f"transform(sequence(0L, n_bytes div {COMPARED}), k -> substring(data, cast(k * {COMPARED} + 1 as int), {COMPARED}))"
