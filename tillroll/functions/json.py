@@ -37,6 +37,11 @@ def field_is_json_null(v: Column, path: str) -> Column:
     return F.coalesce(F.is_variant_null(F.variant_get(v, path, "variant")), F.lit(False))
 
 
+def _is_boolean(v: Column, path: str) -> Column:
+    """JSON true and false would read as the numbers 1 and 0."""
+    return F.coalesce(F.schema_of_variant(F.variant_get(v, path, "variant")) == "BOOLEAN", F.lit(False))
+
+
 def integral_field(v: Column, path: str, type_: str = "bigint") -> Column:
     """Integral value of a number or numeric string; NULL when not integral.
 
@@ -45,16 +50,13 @@ def integral_field(v: Column, path: str, type_: str = "bigint") -> Column:
     """
     as_int = F.try_variant_get(v, path, type_)
     exact = F.try_variant_get(v, path, _EXACT)
-    return F.when(exact == as_int.cast(_EXACT), as_int)
+    return F.when((exact == as_int.cast(_EXACT)) & ~_is_boolean(v, path), as_int)
 
 
 def price_field(v: Column, path: str) -> Column:
-    """Number or numeric string rounded half away from zero to cents, exactly.
+    """Number or numeric string rounded once, half away from zero, to cents.
 
-    Values whose rounded magnitude does not fit DECIMAL(10,2) give NULL;
+    Other values, and those that do not fit DECIMAL(10,2), give NULL;
     validation reports them before any load.
     """
-    exact = F.coalesce(F.try_variant_get(v, path, _EXACT),
-                       F.try_variant_get(v, path, "double").cast(_EXACT))
-    rounded = F.round(exact, 2)
-    return F.when(F.abs(rounded) < F.lit(100000000), rounded.cast("decimal(10,2)"))
+    return F.when(~_is_boolean(v, path), F.try_variant_get(v, path, "decimal(10,2)"))

@@ -73,6 +73,8 @@ def flatten_carts(batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def explode_cart_items(batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of each cart's products array (none for empty or absent arrays).
 
+    A quantity beyond the INT range raises an error instead of becoming NULL.
+
     Columns named in ``keep`` are passed through from the batch.
     """
     v = F.col("v")
@@ -81,4 +83,4 @@ def explode_cart_items(batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.explode(F.try_variant_get(v, "$.products", "array<variant>")).alias("line"), *keep)
     x = F.col("line")
     return lines.select("cart_id", integral_field(x, "$.productId").alias("product_id"),
-                        integral_field(x, "$.quantity", "int").alias("quantity"), *keep)
+                        integral_field(x, "$.quantity").cast("int").alias("quantity"), *keep)

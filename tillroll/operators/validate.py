@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.json import (field_absent, field_is_json_null,
-                                     integral_field, is_object, parsed_body)
+                                     integral_field, is_object, parsed_body, price_field)
 from tillroll.sources.feeds import all_batches
 from tillroll.sources.tables import read_feeds
 
@@ -27,7 +27,6 @@ REQUIRED_KEYS = {
 # Keys that must be integral when present and not null.
 INTEGRAL_KEYS = {"products": ["id"], "users": ["id"], "carts": ["id", "userId"]}
 LINE_KEYS = ["productId", "quantity"]
-MAX_PRICE = 100000000
 
 
 def _lines(v: Column) -> Column:
@@ -49,12 +48,7 @@ def _line_not_integral(x: Column, key: str) -> Column:
 
 def _bad_price(v: Column) -> Column:
     present = ~field_absent(v, "$.price") & ~field_is_json_null(v, "$.price")
-    exact = F.try_variant_get(v, "$.price", "decimal(38,10)")
-    as_double = F.try_variant_get(v, "$.price", "double")
-    # A number too large for the exact reading still reads as a double.
-    too_big = F.coalesce(F.abs(F.round(exact, 2)) >= F.lit(MAX_PRICE),
-                         F.abs(as_double) >= F.lit(float(MAX_PRICE)))
-    return present & (as_double.isNull() | F.coalesce(too_big, F.lit(False)))
+    return present & price_field(v, "$.price").isNull()
 
 
 def _bad_date(v: Column) -> Column:

@@ -18,6 +18,7 @@ job is one shuffle on the key, whatever the number of days.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -68,7 +69,7 @@ def fct_sales_incremental_job(spark: SparkSession, root: str) -> DataFrame:
     state = read_initial_state(spark, root)
     old = fact_of(state)
     mark = high_water_mark_value(old)
-    folder = work_root(spark, "incremental-load", root) + f"/state/day={day}"
+    folder = work_root(spark, "incremental-load", root) + f"/state/day={day}-{uuid.uuid4().hex[:12]}"
     new_state, report = daily_load(spark, state, feeds, day, run_time_of(day), folder)
     if report[0]["status"] != "loaded":
         return old.select(*FACT_COLUMNS)

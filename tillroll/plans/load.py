@@ -9,6 +9,7 @@ recording each completed day so that a restart resumes where it stopped.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,7 +169,7 @@ def daily_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Load the first landing day of the feeds at ``root`` at 06:00 UTC of that day."""
     feeds = read_feeds(spark, root)
     day = landing_days(feeds)[0]
-    folder = work_root(spark, "daily-load", root) + f"/state/day={day}"
+    folder = work_root(spark, "daily-load", root) + f"/state/day={day}-{uuid.uuid4().hex[:12]}"
     _, report = daily_load(spark, read_initial_state(spark, root), feeds, day, run_time_of(day), folder)
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
@@ -201,8 +202,10 @@ def upsert_cart_items_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _first_day_batch(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """The batch of the first day on which every record is valid (the first day if there is none)."""
     feeds = read_feeds(spark, root)
-    return day_batch(feeds[entity], landing_days(feeds)[0])
+    days = loadable_days(feeds)
+    return day_batch(feeds[entity], next((d for d, valid in days if valid), days[0][0]))
 
 
 def flatten_products_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,9 @@ export folders), so any stage can be re-run after a failure.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.scd import open_versions, scd2_step
-from tillroll.plans.checks import CheckFailed, run_checks
+from tillroll.plans.checks import run_checks
 from tillroll.plans.history import (FACT_COLUMNS, PRODUCT_TRACKED, USER_TRACKED, fact_of,
                                     high_water_mark_value, incremental_step)
 from tillroll.plans.load import TABLES, daily_load, read_initial_state, run_time_of
@@ -187,22 +190,23 @@ class DailyRun:
     def __post_init__(self):
         self.store = StateStore(self.spark, self.warehouse)
 
-    def _pointer(self, area: str) -> str | None:
-        """The committed folder an area's ``CURRENT`` file names, if any."""
-        path = self.store.path(area, "CURRENT")
-        return self.store.read_text(path).strip() if self.store.exists(path) else None
+    def _current(self) -> dict[str, str]:
+        """The committed folder of each area: raw, history and models."""
+        path = self.store.path("CURRENT")
+        return json.loads(self.store.read_text(path)) if self.store.exists(path) else {}
 
-    def _set_pointer(self, area: str, folder: str) -> None:
-        self.store.write_text(self.store.path(area, "CURRENT"), folder)
+    def _new_folder(self, area: str, name: str) -> str:
+        """A folder for this attempt alone, so that a rerun never writes over what is in use."""
+        return self.store.path(area, f"{name}-{uuid.uuid4().hex[:12]}")
 
     def _current_raw(self) -> RawState:
-        folder = self._pointer("raw")
+        folder = self._current().get("raw")
         if folder:
             return RawState.of(self.store.read_tables(folder, TABLES))
         return read_initial_state(self.spark, self.raw_root)
 
     def _stored(self, area: str, name: str) -> DataFrame | None:
-        folder = self._pointer(area)
+        folder = self._current().get(area)
         return self.spark.read.parquet(f"{folder}/{name}") if folder else None
 
     def run(self, day: dt.date, run_ts: dt.datetime) -> list[tuple]:
@@ -224,7 +228,8 @@ class DailyRun:
             try:
                 fn()
                 out.append((stage, pos, "ok"))
-            except (StageFailed, CheckFailed):
+            except Exception:
+                logging.getLogger(__name__).exception("stage %s failed", stage)
                 failed = True
                 out.append((stage, pos, "failed"))
         return out
@@ -234,7 +239,7 @@ class DailyRun:
         old_fact = self._stored("models", "fct_sales")
         ctx["old_fact"] = old_fact if old_fact is not None else fact_of(state).select(*FACT_COLUMNS)
         ctx["mark"] = high_water_mark_value(ctx["old_fact"])
-        folder = self.store.path("raw", f"day={day}")
+        folder = self._new_folder("raw", f"day={day}")
         new, report = daily_load(self.spark, state, self.feeds, day, run_ts, folder)
         if report[0]["status"] != "loaded":
             raise StageFailed(f"landing day {day} rejected")
@@ -243,24 +248,24 @@ class DailyRun:
 
     def _snapshot(self, run_ts, ctx) -> None:
         m: Models = ctx["models"]
-        folder = self.store.path("history", f"run={run_ts:%Y%m%dT%H%M%S}")
+        folder = self._new_folder("history", f"run={run_ts:%Y%m%dT%H%M%S}")
         tables = {}
         for (name, key, tracked), current in ((PRODUCT_HISTORY, m.stg_products), (USER_HISTORY, m.stg_users)):
             old = self._stored("history", name)
             tables[name] = (open_versions(current, key, tracked, run_ts) if old is None
                             else scd2_step(old, current, key, tracked, run_ts))
         self.store.write_tables(folder, tables)
-        self._set_pointer("history", folder)
+        ctx["history_folder"] = folder
 
     def _build(self, ctx) -> None:
         m: Models = ctx["models"]
         fact = incremental_step(ctx["old_fact"], ctx["state"], ctx["mark"])
-        folder = self.store.path("models", f"build-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}")
+        folder = self._new_folder("models", "build")
         self.store.write_tables(folder, {"dim_product": m.dim_product, "dim_customer": m.dim_customer,
                                          "fct_sales": fact})
-        # The loaded raw state and the rebuilt models become current together.
-        self._set_pointer("raw", ctx["raw_folder"])
-        self._set_pointer("models", folder)
+        # Raw state, histories and models become current in one write.
+        self.store.write_text(self.store.path("CURRENT"), json.dumps(
+            {"raw": ctx["raw_folder"], "history": ctx["history_folder"], "models": folder}))
         ctx["fact"] = self.spark.read.parquet(f"{folder}/fct_sales")
 
 
