@@ -1,4 +1,4 @@
-"""Global ranks, on both the one-window path and the distributed path."""
+"""Global ranks compared with sorted order in Python."""
 
 from __future__ import annotations
 
@@ -10,20 +10,13 @@ from pyspark.sql import functions as F
 from tillroll.operators import ranking
 
 
-@pytest.fixture(params=["one_task", "distributed"])
-def path(request, monkeypatch):
-    if request.param == "distributed":
-        monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
-    return request.param
-
-
 def _rows(seed, n=300):
     rng = random.Random(seed)
     # A hot value holds a third of the rows.
     return [(i, 7 if i % 3 == 0 else rng.randint(0, 40)) for i in range(n)]
 
 
-def test_with_position_matches_sorted_order(spark, path):
+def test_with_position_matches_sorted_order(spark):
     rows = _rows(1)
     df = spark.createDataFrame(rows, "id bigint, v int").repartition(5)
     got = {r.id: r.rank for r in ranking.with_position(df, [F.col("v").desc(), F.col("id").asc()]).collect()}
@@ -32,7 +25,7 @@ def test_with_position_matches_sorted_order(spark, path):
 
 
 @pytest.mark.parametrize("ascending", [True, False])
-def test_strictly_before_count_matches_python(spark, path, ascending):
+def test_strictly_before_count_matches_python(spark, ascending):
     rows = _rows(2) + [(1000, None), (1001, None)]
     df = spark.createDataFrame(rows, "id bigint, v int").repartition(4)
     got = {r.id: r.before for r in ranking.strictly_before_count(df, "v", ascending, "before").collect()}

@@ -59,41 +59,21 @@ def cumulative_before(df: DataFrame, order: Sequence[Column], weight: str | None
     return out
 
 
-# Up to this many rows, a ranking runs as one window in one task.
-SINGLE_TASK_ROWS = 100_000
-
-
-def _fits_one_task(df: DataFrame) -> bool:
-    """True when ``df`` has at most SINGLE_TASK_ROWS rows (counted up to one more)."""
-    return df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS
-
-
 def strictly_before_count(df: DataFrame, value: str, ascending: bool, name: str) -> DataFrame:
     """Add ``name`` = number of rows whose ``value`` comes strictly before this row's value.
 
     Equal values get equal counts.  Rows are first reduced to one row per
-    distinct value with its multiplicity; a measured small set of values is
-    ranked with one window, a larger one with :func:`cumulative_before`.
+    distinct value with its multiplicity, then ranked.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     order = [F.col(value).asc_nulls_first() if ascending else F.col(value).desc_nulls_last()]
-    if _fits_one_task(counts):
-        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        ranked = counts.select(value, F.coalesce(F.sum("_n").over(w), F.lit(0)).cast("long").alias(name))
-    else:
-        ranked = cumulative_before(counts, order, "_n", name).drop("_n")
+    ranked = cumulative_before(counts, order, "_n", name).drop("_n")
     # NULL is a value too: a null-safe join keeps its rows.
     ranked = ranked.withColumnRenamed(value, "_value")
     return df.join(ranked, df[value].eqNullSafe(ranked["_value"]), "inner").drop("_value")
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Add a 1-based position in a total ``order``.
-
-    A measured small input is numbered with one window; a larger one with
-    :func:`cumulative_before`, which never gathers the rows into one task.
-    """
-    if _fits_one_task(df):
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    """Add a 1-based position in a total ``order``."""
     return (cumulative_before(df, order, None, "_before")
             .withColumn(name, F.col("_before") + 1).drop("_before"))

@@ -93,7 +93,8 @@ def classify(records: DataFrame, entity: str) -> DataFrame:
     df = df.withColumn("record_id", F.when(is_object(v), integral_field(v, "$.id"))) \
            .withColumn("_early", reason)
     # Every record of a day sharing an id is reported (exact copies included).
-    w = Window.partitionBy("land_date", "record_id")
+    # Records without a readable id repeat no key; their text spreads them over tasks.
+    w = Window.partitionBy("land_date", "record_id", F.when(F.col("record_id").isNull(), F.xxhash64("body")))
     copies = F.when(F.col("record_id").isNotNull(), F.count(F.lit(1)).over(w)).otherwise(F.lit(1))
     return (df.withColumn("reason", F.coalesce(F.col("_early"),
                                                F.when(copies > 1, F.lit("repeated_key"))))

@@ -21,7 +21,12 @@ def _zero() -> F.Column:
 
 
 def customer_lifetime_value(fact: DataFrame) -> DataFrame:
-    per = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    return _customer_totals(fact.where(F.col("customer_id").isNotNull()))
+
+
+def _customer_totals(fact: DataFrame) -> DataFrame:
+    """Totals per customer id; sales without one form a group of their own."""
+    per = fact.groupBy("customer_id").agg(
         F.count_distinct("cart_id").alias("orders"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
         F.coalesce(F.sum("line_amount"), _zero()).cast(REVENUE).alias("revenue"),
@@ -79,9 +84,14 @@ def product_pairs(fact: DataFrame, min_carts: int = 3, big_cart: int = 1000) ->
 
 
 def rfm_scores(fact: DataFrame) -> DataFrame:
-    """Recency, frequency and monetary scores 1..5 from exact global ranks."""
-    latest = fact.agg(F.max("order_date")).first()[0]
-    clv = customer_lifetime_value(fact).where(F.col("last_order_date").isNotNull())
+    """Recency, frequency and monetary scores 1..5 from exact global ranks.
+
+    The totals per customer are stored once (in the checkpoint folder) and
+    ranked from there.
+    """
+    totals = _customer_totals(fact).checkpoint()
+    latest = totals.agg(F.max("last_order_date")).first()[0]
+    clv = totals.where(F.col("customer_id").isNotNull() & F.col("last_order_date").isNotNull())
     n = clv.count()
     base = clv.select("customer_id", F.datediff(F.lit(latest), "last_order_date").cast("int").alias("recency_days"),
                       "orders", "revenue")

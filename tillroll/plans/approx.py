@@ -23,11 +23,16 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_customers_by_month(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct customers and exact distinct carts per order month."""
-    rows = fact.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
-    return (rows.groupBy(month_start(F.col("order_date")).alias("month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("long").alias("customers"),
-                 F.count_distinct("cart_id").cast("long").alias("orders")))
+    """Estimated distinct customers and exact distinct carts per order month.
+
+    The exact count runs in an aggregate of its own: beside the estimate it
+    would make Spark keep one sketch per cart instead of one per month.
+    """
+    rows = (fact.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+            .select(month_start(F.col("order_date")).alias("month"), "customer_id", "cart_id"))
+    customers = rows.groupBy("month").agg(F.approx_count_distinct("customer_id", rsd).cast("long").alias("customers"))
+    orders = rows.groupBy("month").agg(F.count_distinct("cart_id").cast("long").alias("orders"))
+    return customers.join(orders, "month")
 
 
 def cart_values(fact: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from tillroll.operators.flatten import flatten_products, flatten_users
 from tillroll.operators.upsert import upsert
 from tillroll.plans.load import (TABLES, Replay, caught_up_state, daily_load, loadable_days,
                                  read_initial_state, replay, run_time_of)
-from tillroll.plans.models import build_models, stg_products, stg_users
+from tillroll.plans.models import build_models, fct_sales, stg_carts, stg_products, stg_users
 from tillroll.sources.feeds import all_batches, day_batch, landing_days
 from tillroll.sources.statestore import StateStore, work_root
 from tillroll.sources.tables import RawState, read_feeds
@@ -48,17 +48,27 @@ def high_water_mark_value(fact: DataFrame) -> dt.date:
     return mark or NO_MARK
 
 
+def recent_fact(state: RawState, mark: dt.date) -> DataFrame:
+    """The fact rows of carts dated on or after ``mark``.
+
+    Lines of older carts are left out before repeated lines are removed and
+    prices are looked up, so this work grows with the recent carts alone.
+    """
+    carts = stg_carts(state.carts).where(F.col("order_date") >= F.lit(mark))
+    lines = (state.cart_items.join(carts.select("cart_id"), "cart_id", "left_semi")
+             .select("cart_id", "product_id", "quantity").distinct())
+    return fct_sales(carts, lines, stg_products(state.products))
+
+
 def incremental_step(old_fact: DataFrame, new_state: RawState, mark: dt.date,
                      full_refresh: bool = False) -> DataFrame:
     """Replace by key the fact rows of carts dated on or after ``mark``.
 
-    The date filter reaches the cart headers before the join, so only the
-    recent carts' lines are priced; ``full_refresh`` rebuilds the whole fact.
+    ``full_refresh`` rebuilds the whole fact.
     """
-    new = fact_of(new_state)
     if full_refresh:
-        return new.select(*FACT_COLUMNS)
-    recent = new.where(F.col("order_date") >= F.lit(mark))
+        return fact_of(new_state).select(*FACT_COLUMNS)
+    recent = recent_fact(new_state, mark)
     return upsert(old_fact.select(*FACT_COLUMNS), recent.select(*FACT_COLUMNS), FACT_KEY)
 
 
@@ -95,8 +105,8 @@ class FactReplay:
                 fact = self.spark.read.parquet(done[key]["folder"])
                 continue
             mark = high_water_mark_value(fact)
-            folder = self.store.path("fact", key)
-            incremental_step(fact, state, mark).write.mode("overwrite").parquet(folder)
+            folder = self.store.new_folder("fact", key)
+            incremental_step(fact, state, mark).write.parquet(folder)
             self.store.commit(folder)
             self.store.record(key, {"folder": folder, "mark": str(mark)})
             fact = self.spark.read.parquet(folder)

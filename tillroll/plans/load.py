@@ -103,12 +103,13 @@ def loadable_days(feeds: dict[str, DataFrame]) -> list[tuple[dt.date, bool]]:
 
 def apply_day(state: RawState, batch: DayBatch, run_ts) -> RawState:
     """The four upserts of one valid day (lazy)."""
-    items_old = state.cart_items.distinct()
+    items_old = state.cart_items if state.lines_unique else state.cart_items.distinct()
     return RawState(
         upsert_stamped(state.products, batch.products, ["product_id"], run_ts),
         upsert_stamped(state.users, batch.users, ["user_id"], run_ts),
         upsert_stamped(state.carts, batch.carts, ["cart_id"], run_ts),
         upsert(items_old, batch.cart_items, ["cart_id", "product_id"]),
+        lines_unique=True,
     )
 
 
@@ -158,7 +159,7 @@ def daily_load(spark: SparkSession, state: RawState, feeds: dict[str, DataFrame]
     batch = flatten_day(feeds, day)
     new = apply_day(state, batch, run_ts)
     rows = store.write_tables(out_folder, new.tables())
-    written = RawState.of(store.read_tables(out_folder, TABLES))
+    written = RawState.of(store.read_tables(out_folder, TABLES), lines_unique=True)
     return written, load_report(state, batch, rows)
 
 
@@ -239,7 +240,7 @@ REPLAY_SCHEMA = "land_date date, status string, products bigint, users bigint, c
 class Replay:
     """Catch-up loader over every landing day, resumable after a stop.
 
-    Each loaded day's state is written to ``<work>/state/day=D`` and committed;
+    Each loaded day's state is written to a new folder under ``<work>/state`` and committed;
     each completed day (loaded or rejected) is recorded under
     ``<work>/progress``.  A restart skips recorded days and continues from the
     state the last recorded day left.
@@ -251,9 +252,6 @@ class Replay:
         self.feeds = feeds
         self.store = StateStore(spark, work)
 
-    def state_folder(self, day) -> str:
-        return self.store.path("state", f"day={day}")
-
     def run(self, stop_after: int | None = None) -> list[dict]:
         done = self.store.records()
         # Validation of all days at once: one pass over the feeds.
@@ -268,7 +266,7 @@ class Replay:
             if key in done:
                 rec = done[key]
                 if rec["status"] == "loaded":
-                    state = RawState.of(self.store.read_tables(rec["folder"], TABLES))
+                    state = RawState.of(self.store.read_tables(rec["folder"], TABLES), lines_unique=True)
                 counts = rec
                 continue
             if stop_after is not None and processed >= stop_after:
@@ -277,11 +275,11 @@ class Replay:
                 prev = counts or self._counts(state)
                 rec = dict(prev, land_date=str(day), status="rejected")
             else:
-                folder = self.state_folder(day)
+                folder = self.store.new_folder("state", key)
                 new = apply_day(state, flatten_day(self.feeds, day), run_time_of(day))
                 # Rows are counted while writing; a loaded day's lines hold no copies.
                 rows = self.store.write_tables(folder, new.tables())
-                state = RawState.of(self.store.read_tables(folder, TABLES))
+                state = RawState.of(self.store.read_tables(folder, TABLES), lines_unique=True)
                 rec = dict(products=rows["raw_products"], users=rows["raw_users"], carts=rows["raw_carts"],
                            cart_items=rows["raw_cart_items"], land_date=str(day), status="loaded", folder=folder)
             self.store.record(key, rec)
@@ -299,7 +297,7 @@ class Replay:
         loaded = sorted((k for k, r in recs.items() if r["status"] == "loaded"))
         if not loaded:
             return read_initial_state(self.spark, self.raw_root)
-        return RawState.of(self.store.read_tables(recs[loaded[-1]]["folder"], TABLES))
+        return RawState.of(self.store.read_tables(recs[loaded[-1]]["folder"], TABLES), lines_unique=True)
 
     def states(self) -> list[tuple[dt.date, str, RawState | None]]:
         """(day, status, state after the day) for every recorded day, in order."""
@@ -307,7 +305,7 @@ class Replay:
         out = []
         for k in sorted(recs):
             r = recs[k]
-            st = RawState.of(self.store.read_tables(r["folder"], TABLES)) if r["status"] == "loaded" else None
+            st = RawState.of(self.store.read_tables(r["folder"], TABLES), lines_unique=True) if r["status"] == "loaded" else None
             out.append((dt.date.fromisoformat(r["land_date"]), r["status"], st))
         return out
 

@@ -51,7 +51,7 @@ def stg_cart_items(raw_cart_items: DataFrame) -> DataFrame:
 
     The lines are clustered by ``cart_id`` before de-duplication: that
     partitioning satisfies the distinct and is reused by the join with the
-    cart headers, so the largest table is shuffled once.
+    cart headers, so both share one shuffle of the largest table.
     """
     return (raw_cart_items.select("cart_id", "product_id", "quantity")
             .repartition("cart_id")
@@ -62,18 +62,20 @@ def int_customers(stg_users_df: DataFrame) -> DataFrame:
     return stg_users_df.select("user_id", "full_name", "email", "city")
 
 
-def int_order_items(stg_cart_items_df: DataFrame, stg_products_df: DataFrame) -> DataFrame:
-    """Price each line at the current product price; unknown products drop out.
+def priced(lines: DataFrame, stg_products_df: DataFrame) -> DataFrame:
+    """Add the current product price and the amount to each line; unknown products drop out.
 
     The product side is small after projection; adaptive execution broadcasts
     it when its measured size is under the broadcast threshold, and otherwise
     splits the hot product's partition in a sort-merge join.
     """
     prices = stg_products_df.select("product_id", "price")
-    return (stg_cart_items_df.join(prices, "product_id", "inner")
-            .select("cart_id", "product_id", "quantity", "price",
-                    (F.col("quantity").cast("decimal(10,0)") * F.col("price")).cast(AMOUNT)
-                    .alias("line_amount")))
+    return (lines.join(prices, "product_id", "inner")
+            .withColumn("line_amount", (F.col("quantity").cast("decimal(10,0)") * F.col("price")).cast(AMOUNT)))
+
+
+def int_order_items(stg_cart_items_df: DataFrame, stg_products_df: DataFrame) -> DataFrame:
+    return priced(stg_cart_items_df, stg_products_df).select("cart_id", "product_id", "quantity", "price", "line_amount")
 
 
 def dim_product(stg_products_df: DataFrame) -> DataFrame:
@@ -84,10 +86,14 @@ def dim_customer(int_customers_df: DataFrame) -> DataFrame:
     return int_customers_df.select(F.col("user_id").alias("customer_id"), "full_name", "email", "city")
 
 
-def fct_sales(stg_carts_df: DataFrame, int_order_items_df: DataFrame) -> DataFrame:
-    """Priced lines joined to their cart's customer and order date (inner on cart)."""
+def fct_sales(stg_carts_df: DataFrame, stg_cart_items_df: DataFrame, stg_products_df: DataFrame) -> DataFrame:
+    """Lines with their cart's customer and order date, priced (inner on cart and product).
+
+    The carts come first, while the lines are still clustered by cart, so the
+    lines are shuffled once by cart and once by product.
+    """
     carts = stg_carts_df.select("cart_id", F.col("user_id").alias("customer_id"), "order_date")
-    return (carts.join(int_order_items_df, "cart_id", "inner")
+    return (priced(carts.join(stg_cart_items_df, "cart_id", "inner"), stg_products_df)
             .select("cart_id", "customer_id", "order_date", "product_id", "quantity", "line_amount"))
 
 
@@ -131,7 +137,7 @@ def build_models(raw: RawState) -> Models:
     si = stg_cart_items(raw.cart_items)
     ic = int_customers(su)
     oi = int_order_items(si, sp)
-    return Models(sp, su, sc, si, ic, oi, dim_product(sp), dim_customer(ic), fct_sales(sc, oi))
+    return Models(sp, su, sc, si, ic, oi, dim_product(sp), dim_customer(ic), fct_sales(sc, si, sp))
 
 
 def models_at(spark: SparkSession, root: str) -> Models:

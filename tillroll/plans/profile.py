@@ -10,7 +10,7 @@ per-landing statistics pre-aggregate to one row per landing before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -58,26 +58,29 @@ def orphan_lines(raw: RawState) -> DataFrame:
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per column of ``df``: rows, nulls, blanks (text only) and distinct values.
 
-    All columns are profiled by one aggregate over one scan.
+    Each column is read alone and reduced to its distinct values with their
+    counts, which combine map-side; long text is replaced by its digest first.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    out = None
     for f in df.schema.fields:
         c = F.col(f.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"n_{f.name}"))
-        if isinstance(f.dataType, StringType):
-            aggs.append(F.count_if(c.isNotNull() & is_blank(c)).alias(f"b_{f.name}"))
-        aggs.append(F.count_distinct(c).alias(f"d_{f.name}"))
-    stats = df.agg(*aggs)
-    rows = []
-    for f in df.schema.fields:
-        blanks = (F.col(f"b_{f.name}") if isinstance(f.dataType, StringType)
-                  else F.lit(None)).cast("long")
-        rows.append(F.struct(F.lit(f.name).alias("column"), blanks.alias("blanks"),
-                             F.col(f"n_{f.name}").cast("long").alias("nulls"),
-                             F.col(f"d_{f.name}").cast("long").alias("distinct_values")))
-    return (stats.select(F.col("_rows").cast("long").alias("rows"), F.explode(F.array(*rows)).alias("s"))
-            .select(F.lit(name).alias("table"), "s.column", "rows", "s.nulls", "s.blanks",
-                    "s.distinct_values"))
+        text = isinstance(f.dataType, StringType)
+        # A digest has 64 characters, so it equals no text that is kept as it is.
+        value = F.when(F.length(c) >= 64, F.sha2(c, 256)).otherwise(c) if text else c
+        blank = F.coalesce(is_blank(c), F.lit(False)) if text else F.lit(False)
+        values = df.select(value.alias("value"), blank.alias("blank")).groupBy("value", "blank").agg(
+            F.count(F.lit(1)).alias("n"))
+
+        def rows_where(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+
+        stats = values.agg(
+            rows_where(F.lit(True)).alias("rows"), rows_where(F.col("value").isNull()).alias("nulls"),
+            (rows_where(F.col("blank")) if text else F.lit(None).cast("long")).alias("blanks"),
+            F.count("value").alias("distinct_values"))
+        column = stats.select(F.lit(name).alias("table"), F.lit(f.name).alias("column"), *stats.columns)
+        out = column if out is None else out.unionByName(column)
+    return out
 
 
 def column_profile(raw: RawState) -> DataFrame:

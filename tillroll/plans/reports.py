@@ -14,14 +14,23 @@ def _revenue(col: str = "line_amount") -> F.Column:
     return F.sum(col).cast(REVENUE).alias("revenue")
 
 
-def revenue_by_title(swp: DataFrame) -> DataFrame:
+def product_revenue(fact: DataFrame, dim_product_df: DataFrame) -> DataFrame:
+    """Each sold product with its attributes and revenue.
+
+    The fact is summed per product before the join, so a best-seller's lines
+    never meet in one task.
+    """
+    return fact.groupBy("product_id").agg(_revenue()).join(dim_product_df, "product_id")
+
+
+def revenue_by_title(fact: DataFrame, dim_product_df: DataFrame) -> DataFrame:
     """Revenue per title: products sharing a title merge, NULL titles form one group."""
-    return swp.groupBy("title").agg(_revenue())
+    return product_revenue(fact, dim_product_df).groupBy("title").agg(_revenue("revenue"))
 
 
-def top_products_by_revenue(swp: DataFrame, k: int = 10) -> DataFrame:
+def top_products_by_revenue(fact: DataFrame, dim_product_df: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` titles with most revenue; NULL revenue first, ties by title (NULL last)."""
-    top = (revenue_by_title(swp)
+    top = (revenue_by_title(fact, dim_product_df)
            .orderBy(F.desc_nulls_first("revenue"), F.asc_nulls_last("title"))
            .limit(k))
     # At most k rows remain, so this unpartitioned window is bounded.
@@ -29,13 +38,21 @@ def top_products_by_revenue(swp: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "title", "revenue")
 
 
-def orders_per_customer(swc: DataFrame) -> DataFrame:
-    return swc.groupBy("customer_id", "full_name").agg(F.count_distinct("cart_id").alias("orders"))
+def orders_per_customer(fact: DataFrame, dim_customer_df: DataFrame) -> DataFrame:
+    """Distinct orders per known customer.
+
+    Orders are counted before the join with the customers, so the lines of
+    the shared guest account are spread over tasks by cart.
+    """
+    orders = (fact.select("customer_id", "cart_id").distinct()
+              .groupBy("customer_id").agg(F.count("cart_id").alias("orders")))
+    names = dim_customer_df.select("customer_id", "full_name")
+    return orders.join(names, "customer_id").select("customer_id", "full_name", "orders").distinct()
 
 
-def repeat_customers(swc: DataFrame) -> DataFrame:
+def repeat_customers(fact: DataFrame, dim_customer_df: DataFrame) -> DataFrame:
     """Customers with two or more orders, most orders first, ranked by position."""
-    repeat = orders_per_customer(swc).where(F.col("orders") > 1)
+    repeat = orders_per_customer(fact, dim_customer_df).where(F.col("orders") > 1)
     ranked = with_position(repeat, [F.col("orders").desc(), F.col("customer_id").asc()], "rank")
     return (ranked.select(F.col("rank").cast("long"), "customer_id", "full_name", "orders")
             .orderBy("rank"))
@@ -69,15 +86,15 @@ def daily_revenue(fact: DataFrame) -> DataFrame:
                           .cast("decimal(38,2)").alias("cumulative_revenue"))
 
 
-def top_products_per_category(swp: DataFrame, k: int = 3) -> DataFrame:
+def top_products_per_category(fact: DataFrame, dim_product_df: DataFrame, k: int = 3) -> DataFrame:
     """Top ``k`` products by revenue in each category (NULL category is one group).
 
     The rank filter lets Spark keep only ``k`` rows per category in each map
     task before the shuffle, so a dominant category never lands whole in one task.
     """
     # A product has one title, so grouping by it too changes no group.
-    per_product = swp.groupBy("category", "product_id", "title").agg(
-        F.coalesce(F.sum("line_amount"), F.lit(0)).cast(REVENUE).alias("revenue"))
+    per_product = product_revenue(fact, dim_product_df).groupBy("category", "product_id", "title").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE).alias("revenue"))
     w = Window.partitionBy("category").orderBy(F.desc("revenue"), F.asc("product_id"))
     return (per_product.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
@@ -85,11 +102,13 @@ def top_products_per_category(swp: DataFrame, k: int = 3) -> DataFrame:
 
 
 def unsold_products(m: Models) -> DataFrame:
-    return m.dim_product.join(m.fct_sales.select("product_id"), "product_id", "left_anti")
+    """Products without a sale; the sold ids are made unique first, as an anti join can't split a hot key."""
+    return m.dim_product.join(m.fct_sales.select("product_id").distinct(), "product_id", "left_anti")
 
 
 def customers_without_orders(m: Models) -> DataFrame:
-    sold = m.fct_sales.select("customer_id").where(F.col("customer_id").isNotNull())
+    """Customers without a sale; their ids are made unique first, as an anti join can't split a hot key."""
+    sold = m.fct_sales.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return m.dim_customer.join(sold, "customer_id", "left_anti")
 
 
@@ -107,19 +126,23 @@ def high_water_mark(fact: DataFrame) -> DataFrame:
 
 # Jobs over a folder of stored tables.
 def revenue_by_title_job(spark: SparkSession, root: str) -> DataFrame:
-    return revenue_by_title(models_at(spark, root).sales_with_product())
+    m = models_at(spark, root)
+    return revenue_by_title(m.fct_sales, m.dim_product)
 
 
 def top_products_by_revenue_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_products_by_revenue(models_at(spark, root).sales_with_product())
+    m = models_at(spark, root)
+    return top_products_by_revenue(m.fct_sales, m.dim_product)
 
 
 def orders_per_customer_job(spark: SparkSession, root: str) -> DataFrame:
-    return orders_per_customer(models_at(spark, root).sales_with_customer())
+    m = models_at(spark, root)
+    return orders_per_customer(m.fct_sales, m.dim_customer)
 
 
 def repeat_customers_job(spark: SparkSession, root: str) -> DataFrame:
-    return repeat_customers(models_at(spark, root).sales_with_customer())
+    m = models_at(spark, root)
+    return repeat_customers(m.fct_sales, m.dim_customer)
 
 
 def revenue_by_category_job(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +158,8 @@ def daily_revenue_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_products_per_category_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_products_per_category(models_at(spark, root).sales_with_product())
+    m = models_at(spark, root)
+    return top_products_per_category(m.fct_sales, m.dim_product)
 
 
 def unsold_products_job(spark: SparkSession, root: str) -> DataFrame:

@@ -10,9 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
-import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +34,15 @@ def land_batches(feeds: dict[str, DataFrame], landing_root: str,
     """Write each day's batch as JSON Lines to ``<landing_root>/<entity>/date=YYYY-MM-DD``.
 
     One write per entity covers all requested days; dynamic partition
-    overwrite replaces exactly the day folders being written.
+    overwrite replaces exactly the day folders being written.  A line break
+    between two JSON tokens becomes a space, so each record stays on one line.
     """
     for entity, feed in feeds.items():
         batches = all_batches(feed)
         if days is not None:
             batches = batches.where(F.col("land_date").isin([F.lit(d).cast("date") for d in days]))
-        (batches.select("body", F.date_format("land_date", "yyyy-MM-dd").alias("date"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (batches.select(F.replace("body", F.lit("\n"), F.lit(" ")).alias("body"), F.date_format("land_date", "yyyy-MM-dd").alias("date"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
          .partitionBy("date").text(f"{landing_root.rstrip('/')}/{entity}"))
 
 
@@ -51,7 +51,7 @@ def read_landed(spark: SparkSession, landing_root: str, entities) -> DataFrame:
     out = None
     for entity in entities:
         path = f"{landing_root.rstrip('/')}/{entity}"
-        part = (spark.read.option("basePath", path).text(path)
+        part = (spark.read.option("basePath", path).option("lineSep", "\n").text(path)
                 .select(F.lit(entity).alias("entity"),
                         F.to_date(F.col("date").cast("string"), "yyyy-MM-dd").alias("land_date"),
                         F.col("value").alias("body")))
@@ -59,6 +59,19 @@ def read_landed(spark: SparkSession, landing_root: str, entities) -> DataFrame:
     return out
 
 
+def read_landed_day(spark: SparkSession, landing_root: str, entities, day: dt.date) -> dict[str, DataFrame]:
+    """The records landed for ``day``, shaped like the feeds; only that day's own folders are read."""
+    store = StateStore(spark, landing_root)
+    feeds = {}
+    for entity in entities:
+        folder = store.path(entity, f"date={day.isoformat()}")
+        lines = (spark.read.option("lineSep", "\n").text(folder) if store.exists(folder)
+                 else spark.createDataFrame([], "value string"))
+        feeds[entity] = lines.select(F.lit(day).alias("land_date"), F.lit(day).cast("timestamp").alias("landed_at"),
+                                     F.col("value").alias("body"))
+    return feeds
+
+
 def land_raw_json(spark: SparkSession, feeds: dict[str, DataFrame], landing_root: str) -> DataFrame:
     land_batches(feeds, landing_root)
     return read_landed(spark, landing_root, feeds.keys())
@@ -115,6 +128,14 @@ PRODUCT_HISTORY = ("products_snapshot", "product_id", PRODUCT_TRACKED)
 USER_HISTORY = ("users_snapshot", "user_id", USER_TRACKED)
 
 
+MARTS = ["dim_product", "dim_customer", "fct_sales"]
+
+
+def with_stored(m: Models, marts: dict[str, DataFrame]) -> Models:
+    """The models with their stored tables in place of the ones computed anew."""
+    return replace(m, **{name: marts[name] for name in MARTS})
+
+
 def _write_counted(df: DataFrame, path: str, name: str) -> int:
     obs = Observation(f"write_{name}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
@@ -131,7 +152,7 @@ def register_views(spark: SparkSession, m: Models) -> None:
 def transform_run(spark: SparkSession, raw: RawState, warehouse: str, run_ts: dt.datetime) -> DataFrame:
     """First build: views, dimensions, fact and histories stored, then the check suite.
 
-    Raises :class:`CheckFailed` when any check fails.
+    The checks read the stored models.  Raises :class:`CheckFailed` when any fails.
     """
     m = build_models(raw)
     register_views(spark, m)
@@ -140,7 +161,7 @@ def transform_run(spark: SparkSession, raw: RawState, warehouse: str, run_ts: dt
     for name in ("stg_products", "stg_users", "stg_carts", "stg_cart_items", "int_customers",
                  "int_order_items"):
         counts[name] = spark.table(name).count()
-    folder = store.path("models")
+    folder = store.new_folder("models", "build")
     counts["dim_product"] = _write_counted(m.dim_product, f"{folder}/dim_product", "dim_product")
     counts["dim_customer"] = _write_counted(m.dim_customer, f"{folder}/dim_customer", "dim_customer")
     counts["fct_sales"] = _write_counted(m.fct_sales.select(*FACT_COLUMNS), f"{folder}/fct_sales", "fct_sales")
@@ -148,7 +169,7 @@ def transform_run(spark: SparkSession, raw: RawState, warehouse: str, run_ts: dt
         history = open_versions(current, key, tracked, run_ts)
         counts[name] = _write_counted(history, f"{folder}/{name}", name)
     store.commit(folder, {"run_ts": run_ts})
-    run_checks(m, fail_on_error=True)
+    run_checks(with_stored(m, store.read_tables(folder, MARTS)), fail_on_error=True)
     return spark.createDataFrame(sorted(counts.items()), TRANSFORM_SCHEMA)
 
 
@@ -178,6 +199,8 @@ class DailyRun:
     warehouse has no loaded state yet), ``feeds`` are the landed feeds,
     ``warehouse`` keeps the raw state, models, fact and histories between
     runs, ``landing_root`` the landed JSON and ``export_root`` the CSV exports.
+    The day is loaded from its landed files, and the checks and exports read
+    the stored models.  ``full_refresh`` rebuilds the sales fact from scratch.
     """
 
     spark: SparkSession
@@ -186,6 +209,7 @@ class DailyRun:
     warehouse: str
     landing_root: str
     export_root: str
+    full_refresh: bool = False
 
     def __post_init__(self):
         self.store = StateStore(self.spark, self.warehouse)
@@ -195,14 +219,10 @@ class DailyRun:
         path = self.store.path("CURRENT")
         return json.loads(self.store.read_text(path)) if self.store.exists(path) else {}
 
-    def _new_folder(self, area: str, name: str) -> str:
-        """A folder for this attempt alone, so that a rerun never writes over what is in use."""
-        return self.store.path(area, f"{name}-{uuid.uuid4().hex[:12]}")
-
     def _current_raw(self) -> RawState:
         folder = self._current().get("raw")
         if folder:
-            return RawState.of(self.store.read_tables(folder, TABLES))
+            return RawState.of(self.store.read_tables(folder, TABLES), lines_unique=True)
         return read_initial_state(self.spark, self.raw_root)
 
     def _stored(self, area: str, name: str) -> DataFrame | None:
@@ -217,7 +237,7 @@ class DailyRun:
             ("snapshot", lambda: self._snapshot(run_ts, ctx)),
             ("build", lambda: self._build(ctx)),
             ("test", lambda: run_checks(ctx["models"], fail_on_error=True)),
-            ("export", lambda: export_marts(ctx["models"], ctx["fact"], self.export_root, day)),
+            ("export", lambda: export_marts(ctx["models"], ctx["models"].fct_sales, self.export_root, day)),
         ]
         out = []
         failed = False
@@ -237,10 +257,13 @@ class DailyRun:
     def _load(self, day, run_ts, ctx) -> None:
         state = self._current_raw()
         old_fact = self._stored("models", "fct_sales")
+        # Without any earlier sale there is nothing to keep: the first fact is built whole.
+        ctx["full"] = self.full_refresh or (old_fact is None and state.carts.isEmpty())
         ctx["old_fact"] = old_fact if old_fact is not None else fact_of(state).select(*FACT_COLUMNS)
         ctx["mark"] = high_water_mark_value(ctx["old_fact"])
-        folder = self._new_folder("raw", f"day={day}")
-        new, report = daily_load(self.spark, state, self.feeds, day, run_ts, folder)
+        folder = self.store.new_folder("raw", f"day={day}")
+        landed = read_landed_day(self.spark, self.landing_root, self.feeds, day)
+        new, report = daily_load(self.spark, state, landed, day, run_ts, folder)
         if report[0]["status"] != "loaded":
             raise StageFailed(f"landing day {day} rejected")
         ctx["state"], ctx["raw_folder"] = new, folder
@@ -248,7 +271,7 @@ class DailyRun:
 
     def _snapshot(self, run_ts, ctx) -> None:
         m: Models = ctx["models"]
-        folder = self._new_folder("history", f"run={run_ts:%Y%m%dT%H%M%S}")
+        folder = self.store.new_folder("history", f"run={run_ts:%Y%m%dT%H%M%S}")
         tables = {}
         for (name, key, tracked), current in ((PRODUCT_HISTORY, m.stg_products), (USER_HISTORY, m.stg_users)):
             old = self._stored("history", name)
@@ -259,14 +282,14 @@ class DailyRun:
 
     def _build(self, ctx) -> None:
         m: Models = ctx["models"]
-        fact = incremental_step(ctx["old_fact"], ctx["state"], ctx["mark"])
-        folder = self._new_folder("models", "build")
+        fact = incremental_step(ctx["old_fact"], ctx["state"], ctx["mark"], ctx["full"])
+        folder = self.store.new_folder("models", "build")
         self.store.write_tables(folder, {"dim_product": m.dim_product, "dim_customer": m.dim_customer,
                                          "fct_sales": fact})
         # Raw state, histories and models become current in one write.
         self.store.write_text(self.store.path("CURRENT"), json.dumps(
             {"raw": ctx["raw_folder"], "history": ctx["history_folder"], "models": folder}))
-        ctx["fact"] = self.spark.read.parquet(f"{folder}/fct_sales")
+        ctx["models"] = with_stored(m, self.store.read_tables(folder, MARTS))
 
 
 def daily_run(spark: SparkSession, raw_root: str, feeds: dict[str, DataFrame], day: dt.date,

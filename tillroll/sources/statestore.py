@@ -9,6 +9,7 @@ completed step) let a job resume after a stop.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,10 @@ class StateStore:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def new_folder(self, area: str, name: str) -> str:
+        """A folder for this attempt alone, so that a rerun never writes over what is in use."""
+        return self.path(area, f"{name}-{uuid.uuid4().hex[:12]}")
+
     def qualified(self, path: str) -> str:
         """The full URI of ``path`` (scheme included)."""
         return str(self._fs.makeQualified(self._Path(path)).toUri().toString())
@@ -71,8 +76,11 @@ class StateStore:
     def write_tables(self, folder: str, tables: dict[str, DataFrame]) -> dict[str, int]:
         """Write every table under ``folder`` and commit it only after all succeeded.
 
-        Returns the rows written per table, counted during the write.
+        Returns the rows written per table, counted during the write.  A
+        committed folder is never written again, since others may read it.
         """
+        if self.is_committed(folder):
+            raise FileExistsError(f"{folder} already holds committed tables")
         from pyspark.sql import Observation
         from pyspark.sql import functions as F
         counts = {}

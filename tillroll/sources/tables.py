@@ -16,21 +16,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawState:
-    """The four keyed raw tables as one unit of state."""
+    """The four keyed raw tables as one unit of state.
+
+    ``lines_unique`` says that the cart lines hold no repeated row, as after every load.
+    """
 
     products: DataFrame
     users: DataFrame
     carts: DataFrame
     cart_items: DataFrame
+    lines_unique: bool = False
 
     def tables(self) -> dict[str, DataFrame]:
         return {"raw_products": self.products, "raw_users": self.users,
                 "raw_carts": self.carts, "raw_cart_items": self.cart_items}
 
     @staticmethod
-    def of(tables: dict[str, DataFrame]) -> "RawState":
+    def of(tables: dict[str, DataFrame], lines_unique: bool = False) -> "RawState":
         return RawState(tables["raw_products"], tables["raw_users"],
-                        tables["raw_carts"], tables["raw_cart_items"])
+                        tables["raw_carts"], tables["raw_cart_items"], lines_unique)
 
 
 def read_raw_state(spark: SparkSession, root: str) -> RawState:

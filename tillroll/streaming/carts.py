@@ -113,7 +113,7 @@ class CartIngest:
             carts = (flatten_carts(batches, keep=["land_date", "landed_at"])
                      .withColumnRenamed("landed_at", "_ingested_at").withColumnRenamed("land_date", "_order"))
             lines = explode_cart_items(batches, keep=["land_date"]).withColumnRenamed("land_date", "_order")
-            folder = self.store.path("state", f"batch={batch_id}")
+            folder = self.store.new_folder("state", f"batch={batch_id}")
             self.store.write_tables(folder, {
                 "raw_carts": latest_per_key(state["raw_carts"], carts, ["cart_id"]),
                 "raw_cart_items": latest_per_key(state["raw_cart_items"], lines, ["cart_id", "product_id"])})
