@@ -142,3 +142,16 @@ def test_process_exit_code(tables):
         return ["--day", day, "--tables", tables, "--warehouse", folders[0], "--landing", folders[1], "--export", folders[2]]
     assert daily.main(args("2024-03-01")) == 0
     assert daily.main(args("2024-03-05")) == 1
+
+
+def test_replay_resumes_from_an_empty_start(spark, tables):
+    from tillroll.plans.load import Replay
+    from tillroll.sources.tables import read_feeds
+    work = tempfile.mkdtemp(prefix="two-days-")
+    assert len(Replay(spark, tables, read_feeds(spark, tables), work).run(stop_after=1)) == 1
+    resumed = Replay(spark, tables, read_feeds(spark, tables), work)
+    last = resumed.run()[-1]
+    assert [last[n] for n in ("products", "users", "carts", "cart_items")] == [3, 2, 8, 10]
+    assert [t.count() for t in resumed.final_state().tables().values()] == [3, 2, 8, 10]
+    with pytest.raises(FileExistsError):
+        resumed.store.write_tables(last["folder"], resumed.final_state().tables())
