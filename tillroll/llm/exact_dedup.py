@@ -160,7 +160,7 @@ def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with one row for each different text, all columns as they were."""
     kept = (duplicate_texts(docs, id_col, text_col).filter("kept")
             .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")))
-    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
-    joined = docs.withColumn("_sha256", digest).join(
-        kept, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_sha256") == F.col("_sha")), "left_semi")
-    return joined.dropDuplicates([id_col, "_sha256"]).drop("_sha256")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"),
+                       F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("sha"))
+    return (rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("sha") == F.col("_sha")), "left_semi")
+            .dropDuplicates(["doc_id", "sha"]).select("row.*"))

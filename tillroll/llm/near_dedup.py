@@ -195,7 +195,7 @@ def _forests(percent: int):
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
                     block: int = BLOCK) -> DataFrame:
-    """One row per input row: doc_id, n_shingles, component_id, kept.
+    """One row per input row: doc_id, n_shingles, component_id, kept, text_hash (of the text as it is).
 
     Documents are linked when ``100 * shared >= percent * union`` holds for
     their shingle sets; component_id is the smallest id reachable over links.
@@ -206,7 +206,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     key = ["n_shingles", "set_a", "set_b"]
-    sketches = stored(rows.select("doc_id", arrow_udf(sketch, SKETCH)("text").alias("s")).select("doc_id", "s.*"))
+    sketches = stored(rows.select("doc_id", F.xxhash64("text").alias("text_hash"), arrow_udf(sketch, SKETCH)("text").alias("s"))
+                      .select("doc_id", "text_hash", "s.*"))
     classes = stored(sketches.filter("n_shingles > 0").groupBy(*key)
                      .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"),
                           F.first("signature").alias("signature"))
@@ -236,12 +237,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .withColumn("root", F.coalesce("root", "node")))
     lowest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
     found = labelled.join(lowest, "root").select(*key, "component_id")
-    return (sketches.select("doc_id", *key).join(found, key, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    component = F.coalesce("component_id", "doc_id")
+    return (sketches.select("doc_id", "text_hash", *key).join(found, key, "left")
+            .select("doc_id", "n_shingles", component.alias("component_id"),
+                    F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash"))
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, all columns as they were."""
-    gone = near_duplicates(docs, id_col, text_col).filter("not kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(gone, F.col(id_col).eqNullSafe(F.col("_id")), "left_anti")
+    """``docs`` with one document of each group of near duplicates, all columns as they were.
+
+    Rows are told apart by id and text, so a row that goes takes no other with
+    the same or a null id along. Repeated rows go or stay together.
+    """
+    gone = (near_duplicates(docs, id_col, text_col).filter("not kept")
+            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))
+    return rows.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left_anti").select("row.*")
