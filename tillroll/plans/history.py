@@ -35,6 +35,8 @@ from tillroll.sources.tables import RawState, read_feeds
 
 FACT_KEY = ["cart_id", "product_id"]
 FACT_COLUMNS = ["cart_id", "customer_id", "order_date", "product_id", "quantity", "line_amount"]
+CHANGES_SCHEMA = ("land_date date, cart_id bigint, customer_id bigint, order_date date, product_id bigint, quantity int, "
+                  "line_amount decimal(21,2), action string, changed boolean")
 NO_MARK = dt.date(1900, 1, 1)
 
 
@@ -86,8 +88,21 @@ def fct_sales_incremental_job(spark: SparkSession, root: str) -> DataFrame:
     return incremental_step(old, new_state, mark)
 
 
+def step_changes(old_fact: DataFrame, written: DataFrame) -> DataFrame:
+    """``written`` fact rows with action ('inserted' or 'replaced') and whether any value changed."""
+    values = [c for c in FACT_COLUMNS if c not in FACT_KEY]
+    old = old_fact.select(*FACT_KEY, F.struct(*values).alias("_old"))
+    action = F.when(F.col("_old").isNull(), "inserted").otherwise("replaced")
+    return (written.select(*FACT_COLUMNS).join(old, FACT_KEY, "left")
+            .select(*FACT_COLUMNS, action.alias("action"), (~F.struct(*values).eqNullSafe(F.col("_old"))).alias("changed")))
+
+
 class FactReplay:
-    """The incremental fact over every day of a :class:`Replay`, one committed folder per day."""
+    """The incremental fact over every day of a :class:`Replay`.
+
+    Each loaded day has one committed folder with the rows that its step wrote
+    (``changes``) and the fact after it (``fact``).
+    """
 
     def __init__(self, spark: SparkSession, loads: Replay, work: str):
         self.spark = spark
@@ -101,25 +116,42 @@ class FactReplay:
             key = f"day={day}"
             if status != "loaded":
                 continue
-            if key in done:
-                fact = self.spark.read.parquet(done[key]["folder"])
-                continue
-            mark = high_water_mark_value(fact)
-            folder = self.store.new_folder("fact", key)
-            incremental_step(fact, state, mark).write.parquet(folder)
-            self.store.commit(folder)
-            self.store.record(key, {"folder": folder, "mark": str(mark)})
-            fact = self.spark.read.parquet(folder)
+            if key not in done:
+                mark = high_water_mark_value(fact)
+                folder = self.store.new_folder("steps", key)
+                (step_changes(fact, recent_fact(state, mark)).select(F.lit(day).alias("land_date"), "*")
+                 .write.parquet(f"{folder}/changes"))
+                written = self.spark.read.parquet(f"{folder}/changes").select(*FACT_COLUMNS)
+                upsert(fact, written, FACT_KEY).write.parquet(f"{folder}/fact")
+                self.store.commit(folder)
+                done[key] = {"folder": folder, "mark": str(mark)}
+                self.store.record(key, done[key])
+            fact = self.spark.read.parquet(f"{done[key]['folder']}/fact")
         return fact
 
+    def changes(self) -> DataFrame:
+        """The rows that each loaded day's step inserted or replaced, after :meth:`run`."""
+        folders = [f"{r['folder']}/changes" for r in self.store.records().values()]
+        return self.spark.read.schema(CHANGES_SCHEMA).parquet(*folders) if folders else self.spark.createDataFrame([], CHANGES_SCHEMA)
+
 
 def _inputs(root: str) -> list[str]:
     return [f"{root}/{n}.parquet" for n in TABLES + ["feed_products", "feed_users", "feed_carts"]]
 
 
+def fact_replay(spark: SparkSession, root: str) -> FactReplay:
+    return FactReplay(spark, replay(spark, root), work_root(spark, "fact-steps", *_inputs(root)))
+
+
 def fct_sales_replay(spark: SparkSession, root: str) -> DataFrame:
-    loads = replay(spark, root)
-    return FactReplay(spark, loads, work_root(spark, "fact-replay", *_inputs(root))).run()
+    return fact_replay(spark, root).run()
+
+
+def fct_sales_by_landing_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact rows that each landing day's step inserted or replaced."""
+    steps = fact_replay(spark, root)
+    steps.run()
+    return steps.changes()
 
 
 def fct_sales_full_refresh(spark: SparkSession, root: str) -> DataFrame:

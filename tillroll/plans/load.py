@@ -334,44 +334,47 @@ def latest_per_key(initial: DataFrame, changes: DataFrame, keys: list[str]) -> D
     return last.select(*columns).unionByName(rows.where(~has_key).select(*columns))
 
 
-def caught_up_state(spark: SparkSession, root: str) -> RawState:
-    """The raw tables after loading every loadable landing day in order, in one pass.
+def state_after(initial: RawState, batches: dict[str, DataFrame]) -> RawState:
+    """The raw tables after loading ``batches`` (entity to land_date and body) day by day, in one pass.
 
-    Each loaded day's batch carries each key at most once (a repeated key
-    rejects the day), so the sequential replay's result is, per key, its row
-    in the last loaded day that carries it, stamped with that day's load
-    time, or its initial row.  All days are read in one scan per feed and
-    resolved with one aggregation per table, instead of one full rewrite of
-    every table per day.
+    Each day carries a key at most once, so the day-by-day result is, per key,
+    its row in the last day that carries it, stamped with that day's load time,
+    or its initial row.
     """
-    feeds = read_feeds(spark, root)
-    loaded = [(d,) for d, ok in loadable_days(feeds) if ok]
-    initial = read_initial_state(spark, root)
-    if not loaded:
-        return RawState(initial.products, initial.users, initial.carts, initial.cart_items.distinct())
-    # One row per loaded landing day.
-    days = F.broadcast(spark.createDataFrame(loaded, "land_date date"))
     d = F.col("land_date")
     stamp = F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.lit(6), F.lit(0), F.lit(0)) \
         .cast("timestamp")
 
-    def batches(entity: str) -> DataFrame:
-        return all_batches(feeds[entity]).join(days, "land_date")
-
     def stamped(df: DataFrame) -> DataFrame:
         return df.withColumn("_ingested_at", stamp).withColumnRenamed("land_date", "_order")
 
     keep = ["land_date"]
     return RawState(
-        latest_per_key(initial.products, stamped(flatten_products(batches("products"), keep)), ["product_id"]),
-        latest_per_key(initial.users, stamped(flatten_users(batches("users"), keep)), ["user_id"]),
-        latest_per_key(initial.carts, stamped(flatten_carts(batches("carts"), keep)), ["cart_id"]),
+        latest_per_key(initial.products, stamped(flatten_products(batches["products"], keep)), ["product_id"]),
+        latest_per_key(initial.users, stamped(flatten_users(batches["users"], keep)), ["user_id"]),
+        latest_per_key(initial.carts, stamped(flatten_carts(batches["carts"], keep)), ["cart_id"]),
         latest_per_key(initial.cart_items.distinct(),
-                       explode_cart_items(batches("carts"), keep).withColumnRenamed("land_date", "_order"),
+                       explode_cart_items(batches["carts"], keep).withColumnRenamed("land_date", "_order"),
                        ["cart_id", "product_id"]),
     )
 
 
+def caught_up_state(spark: SparkSession, root: str) -> RawState:
+    """The raw tables after loading every loadable landing day in order, in one pass.
+
+    One scan per feed and one aggregation per table, instead of one full
+    rewrite of every table per day.
+    """
+    feeds = read_feeds(spark, root)
+    loaded = [(d,) for d, ok in loadable_days(feeds) if ok]
+    initial = read_initial_state(spark, root)
+    if not loaded:
+        return RawState(initial.products, initial.users, initial.carts, initial.cart_items.distinct())
+    # One row per loaded landing day.
+    days = F.broadcast(spark.createDataFrame(loaded, "land_date date"))
+    return state_after(initial, {entity: all_batches(feed).join(days, "land_date") for entity, feed in feeds.items()})
+
+
 def replay(spark: SparkSession, root: str) -> Replay:
     """The replay of the feeds at ``root`` over the raw tables at ``root``, run to the end."""
     feeds = read_feeds(spark, root)
