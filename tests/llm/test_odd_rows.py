@@ -102,6 +102,22 @@ def test_a_near_copy_without_id_takes_no_other_row_along(spark):
     assert sorted(r.text for r in near_dedup.without_near_duplicates(docs).collect()) == sorted([LONG, rows[2][1]])
 
 
+def test_the_near_copy_stage_drops_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(104)]
+    changed = [" ".join(words[:n] + [f"v{n}-{i}" for i in range(104 - n)]) for n in (94, 92)]
+    docs = spark.createDataFrame(list(enumerate([" ".join(words), *changed])), "doc_id bigint, text string")
+    base, *others = (shingles(r.text) for r in docs.collect())
+    assert [100 * len(base & x) // len(base | x) for x in others] == [81, 78]
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs.filter("doc_id < 2"), "").collect()) == [0]
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs.filter("doc_id <> 1"), "").collect()) == [0, 2]
+    assert all(r.kept for r in near_dedup.near_duplicates(docs.filter("doc_id < 2")).collect())
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_bands_miss_few_pairs_at_the_threshold(percent):
+    assert (1 - (percent / 100) ** near_dedup.ROWS) ** near_dedup.band_count(percent) <= 1e-5
+
+
 def test_stages_keep_the_columns_and_take_odd_rows(spark, docs, labels, tmp_path):
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     for name, stage in corpus_pipeline.STAGES[:-1]:

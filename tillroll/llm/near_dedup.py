@@ -1,11 +1,12 @@
 """Near-duplicate documents by b-bit MinHash, confirmed on full shingle sets.
 
 1. Each text becomes its set of five-word shingles, a digest of that set, 100
-   minima, 20 band keys of five minima each, and two low bits of every minimum
-   packed into four words. Texts with equal sets are one class from here on.
-2. Classes that share a band key are a bucket. At a similarity of 0.85 the
-   bands miss a pair with probability 8e-6, and less above. Buckets with the
-   same members in several bands count once.
+   or more minima, a band key of every five minima, and two low bits of the first
+   100 minima packed into four words. Texts with equal sets are one class from here on.
+2. Classes that share a band key are a bucket. There are so many bands that they
+   miss a pair at the threshold with a probability of at most 1e-5, and less
+   above: 20 for 0.85, 29 for 0.8. Buckets with the same members in several bands
+   count once.
 3. A bucket is divided into blocks, and each pair of blocks is one unit of
    work of bounded size. There, bit counts of the packed signatures estimate
    the similarity, corrected for chance agreement; pairs near or above the
@@ -16,7 +17,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,11 @@ from tillroll.llm.components import components
 from tillroll.llm.scratch import stored
 from tillroll.llm.words import mixed, shingle_sets, slices
 
+#: Least number of bands, and the minima in each.
 BANDS, ROWS = 20, 5
+#: Most probable miss of a pair at the threshold.
+MISSED = 1e-5
+#: Minima whose low bits are kept.
 MINIMA = BANDS * ROWS
 #: Low bits kept of each minimum, and the 64-bit words that hold them.
 LOW_BITS, SIGNATURE_WORDS = 2, 4
@@ -44,6 +50,12 @@ def _factors(count: int, seed: int) -> np.ndarray:
     return mixed(np.arange(seed, seed + count, dtype=np.uint64)) | np.uint64(1)
 
 
+def band_count(percent: int) -> int:
+    """Bands that miss a pair with a similarity of ``percent`` with probability MISSED at most."""
+    shared = min(percent / 100, 0.85) ** ROWS
+    return max(BANDS, math.ceil(math.log(MISSED) / math.log(1 - shared)))
+
+
 def set_digest(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Two 64-bit sums over each set that tell sets apart."""
     a = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64)
@@ -51,13 +63,13 @@ def set_digest(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return a.view(np.int64), b.view(np.int64)
 
 
-def minima(sets: list[np.ndarray]) -> np.ndarray:
-    """MINIMA 32-bit minima for each set; the sets must not be empty."""
+def minima(sets: list[np.ndarray], count: int = MINIMA) -> np.ndarray:
+    """``count`` 32-bit minima for each set; the sets must not be empty."""
     flat = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     starts = np.concatenate(([0], np.cumsum([len(s) for s in sets])[:-1]))
-    out = np.empty((MINIMA, len(sets)), np.uint32)
+    out = np.empty((count, len(sets)), np.uint32)
     turned = np.empty_like(flat)
-    for k, factor in enumerate((_factors(MINIMA, 1000) >> np.uint64(20)).astype(np.uint32) | np.uint32(1)):
+    for k, factor in enumerate((_factors(count, 1000) >> np.uint64(20)).astype(np.uint32) | np.uint32(1)):
         np.multiply(flat, factor, out=turned)
         out[k] = np.minimum.reduceat(turned, starts)
     return out.T
@@ -65,15 +77,15 @@ def minima(sets: list[np.ndarray]) -> np.ndarray:
 
 def band_keys(low: np.ndarray) -> np.ndarray:
     """One 64-bit key for each band of ROWS minima."""
-    rows = low.reshape(len(low), BANDS, ROWS).astype(np.uint64)
-    keys = (rows * _factors(ROWS, 2000)).sum(axis=2, dtype=np.uint64) + _factors(BANDS, 3000)
+    rows = low.reshape(len(low), -1, ROWS).astype(np.uint64)
+    keys = (rows * _factors(ROWS, 2000)).sum(axis=2, dtype=np.uint64) + _factors(rows.shape[1], 3000)
     return mixed(keys).view(np.int64)
 
 
 def packed(low: np.ndarray) -> np.ndarray:
-    """The low bits of the minima, packed into SIGNATURE_WORDS words; unused lanes are zero."""
+    """The low bits of the first MINIMA minima, packed into SIGNATURE_WORDS words; unused lanes are zero."""
     lanes = np.zeros((len(low), LANES), np.uint64)
-    lanes[:, :MINIMA] = low & np.uint32((1 << LOW_BITS) - 1)
+    lanes[:, :MINIMA] = low[:, :MINIMA] & np.uint32((1 << LOW_BITS) - 1)
     lanes = lanes.reshape(len(low), SIGNATURE_WORDS, -1)
     return np.bitwise_or.reduce(lanes << (np.arange(lanes.shape[2], dtype=np.uint64) * np.uint64(LOW_BITS)), axis=2)
 
@@ -87,24 +99,26 @@ def estimated(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (1 - unequal / MINIMA - chance) / (1 - chance)
 
 
-def sketch(texts: pa.Array) -> pa.Array:
-    parts = []
-    for part in slices(texts):
-        sets = shingle_sets(part)
-        sizes = np.array([len(s) for s in sets], np.int64)
-        a, b = set_digest(sets)
-        full = np.flatnonzero(sizes)
-        bands = np.zeros((len(full), BANDS), np.int64)
-        signatures = np.full(len(sets), b"", object)
-        if len(full):
-            low = minima([sets[i] for i in full])
-            bands = band_keys(low)
-            signatures[full] = [x.tobytes() for x in packed(low)]
-        offsets = np.concatenate(([0], np.cumsum(np.where(sizes > 0, BANDS, 0)))).astype(np.int32)
-        parts.append(pa.StructArray.from_arrays(
-            [pa.array(sizes), pa.array(a), pa.array(b), pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel())),
-             pa.array(signatures, pa.binary())], ["n_shingles", "set_a", "set_b", "bands", "signature"]))
-    return pa.concat_arrays(parts)
+def sketcher(bands: int) -> Callable[[pa.Array], pa.Array]:
+    def sketch(texts: pa.Array) -> pa.Array:
+        parts = []
+        for part in slices(texts):
+            sets = shingle_sets(part)
+            sizes = np.array([len(s) for s in sets], np.int64)
+            a, b = set_digest(sets)
+            full = np.flatnonzero(sizes)
+            keys = np.zeros((len(full), bands), np.int64)
+            signatures = np.full(len(sets), b"", object)
+            if len(full):
+                low = minima([sets[i] for i in full], bands * ROWS)
+                keys = band_keys(low)
+                signatures[full] = [x.tobytes() for x in packed(low)]
+            offsets = np.concatenate(([0], np.cumsum(np.where(sizes > 0, bands, 0)))).astype(np.int32)
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(sizes), pa.array(a), pa.array(b), pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel())),
+                 pa.array(signatures, pa.binary())], ["n_shingles", "set_a", "set_b", "bands", "signature"]))
+        return pa.concat_arrays(parts)
+    return sketch
 
 
 def full_set(texts: pa.Array) -> pa.Array:
@@ -206,7 +220,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     key = ["n_shingles", "set_a", "set_b"]
-    sketches = stored(rows.select("doc_id", F.xxhash64("text").alias("text_hash"), arrow_udf(sketch, SKETCH)("text").alias("s"))
+    sketches = stored(rows.select("doc_id", F.xxhash64("text").alias("text_hash"), arrow_udf(sketcher(band_count(percent)), SKETCH)("text").alias("s"))
                       .select("doc_id", "text_hash", "s.*"))
     classes = stored(sketches.filter("n_shingles > 0").groupBy(*key)
                      .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"),
@@ -243,13 +257,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash"))
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns as they were.
 
     Rows are told apart by id and text, so a row that goes takes no other with
     the same or a null id along. Repeated rows go or stay together.
     """
-    gone = (near_duplicates(docs, id_col, text_col).filter("not kept")
+    gone = (near_duplicates(docs, id_col, text_col, percent).filter("not kept")
             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))
     return rows.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left_anti").select("row.*")
