@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tillroll.llm import exact_dedup, near_dedup, packing, sharding, warc
+from tillroll.llm.licenses import FAMILIES, LicenseModel
 from tillroll.llm.pieces import PieceModel
 from tillroll.llm.quality_rules import rule_verdicts
 from tillroll.llm.toxicity import non_negative_fit
@@ -85,6 +86,17 @@ def test_rule_statistics(docs):
     assert got[3].n_words == 0 and not got[3].kept
 
 
+def found_notices(lines: list[str]) -> dict[str, str]:
+    prose = [f"The {a} went to the {b} and read all of the {a} rights there" for a in ("fox", "clerk", "poet") for b in ("sea", "fair", "court")]
+    at, family, _, _ = LicenseModel(pa.array(prose * 20)).predict(pa.array(lines))
+    return {lines[i]: FAMILIES[k] for i, k in zip(at, family)}
+
+
+def test_reserved_rights_are_notices():
+    notices = ["All rights reserved.", "Copyright (c) 2021 Made-up Mills Ltd. All rights reserved.", "© 2019 Nobody. All Rights Reserved"]
+    assert found_notices([*notices, "All seats were reserved for the guests.", ""]) == dict.fromkeys(notices, "All-rights-reserved")
+
+
 def test_pieces_decode_to_the_text():
     model = PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = pa.array(["", " ", "a  b ", "x▁y", "日本語 \U0001f600", "\n\t a", "hello world"])

@@ -21,6 +21,13 @@ from tillroll.llm.words import hashes, mixed, slices, split_words
 
 #: Notices by which works name their licence.
 TEMPLATES = {
+    "All-rights-reserved": [
+        "All rights reserved.",
+        "Copyright (c) All rights reserved.",
+        "Copyright © All rights reserved.",
+        "All rights reserved. No part of this publication may be reproduced, distributed or transmitted in any form or by any "
+        "means without the prior written permission of the publisher.",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -92,8 +99,12 @@ class LicenseModel:
                 at = draw.integers(0, len(words) - size + 1)
                 texts.append(" ".join(w for w in words[at:at + size] if draw.random() > 0.05))
                 labels.append(family)
+        for _ in range(copies):  # notices name their owner in words that no template has
+            owner = " ".join(f"owner{draw.integers(1000)}" for _ in range(draw.integers(1, 4)))
+            texts.append(f"{draw.choice(['Copyright (c)', 'Copyright ©', 'Copyright', '©'])} {draw.integers(1980, 2030)} {owner}. All rights reserved.")
+            labels.append(FAMILIES.index("All-rights-reserved"))
         plain = unlicensed.filter(pa.array(self._overlap(unlicensed) < 0.3)) if len(unlicensed) else unlicensed
-        texts += plain.to_pylist() + ["", "license", "the terms of the agreement", "all rights reserved", "this work is new"]
+        texts += plain.to_pylist() + ["", "license", "the terms of the agreement", "this work is new"]
         labels += [UNKNOWN] * (len(texts) - len(labels))
         x, y = self._dense(pa.array(texts)), np.array(labels)
         order = draw.permutation(len(x))
@@ -132,14 +143,15 @@ class LicenseModel:
         return x
 
     def _overlap(self, texts: pa.Array, family: np.ndarray | None = None) -> np.ndarray:
-        """Largest share of a text's word pairs, or of a template's, that the two have in common."""
+        """Largest share of a text's word pairs, or of a template's, that the two have in common; 1 if the text holds a whole template."""
         _, two, starts = _grams(texts)
         out = np.zeros(len(texts))
         for i, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
             own = np.unique(two[a:max(a, b - 1)])
             for pairs, of in zip(self.pairs, self.families):
                 if len(own) and (family is None or of == family[i]):
-                    out[i] = max(out[i], len(np.intersect1d(own, pairs, assume_unique=True)) / max(LEAST_PAIRS, min(len(own), len(pairs))))
+                    shared = len(np.intersect1d(own, pairs, assume_unique=True))
+                    out[i] = max(out[i], 1 if shared == len(pairs) else shared / max(LEAST_PAIRS, min(len(own), len(pairs))))
         return out
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
