@@ -97,6 +97,13 @@ def test_reserved_rights_are_notices():
     assert found_notices([*notices, "All seats were reserved for the guests.", ""]) == dict.fromkeys(notices, "All-rights-reserved")
 
 
+def test_short_notices_are_found():
+    notices = {"MIT License": "MIT", "The MIT License (MIT)": "MIT", "CC BY 4.0": "CC-BY", "License: CC BY-NC 4.0": "CC-BY-NC",
+               "CC-BY-SA-3.0": "CC-BY-SA", "Apache License 2.0": "Apache-2.0", "SPDX-License-Identifier: GPL-3.0-or-later": "GPL",
+               "BSD 3-Clause License": "BSD", "Mozilla Public License 2.0": "MPL-2.0", "Released under the MIT License.": "MIT"}
+    assert found_notices([*notices, "MIT", "the license", "License", "under the", "", "The Apache"]) == notices
+
+
 def test_pieces_decode_to_the_text():
     model = PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = pa.array(["", " ", "a  b ", "x▁y", "日本語 \U0001f600", "\n\t a", "hello world"])

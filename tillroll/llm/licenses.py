@@ -6,7 +6,8 @@ no template uses. Multinomial logistic regression learns the families from
 damaged copies of the templates, and the class "unknown" from paragraphs of the
 corpus. A temperature and a threshold fitted on held-out paragraphs calibrate how
 sure a family has to be. A prediction only counts if the paragraph and a template of that
-family also share enough word pairs.
+family also share enough word pairs. A short paragraph also counts, however sure the model is,
+if it is the name of a licence with usual words around it.
 """
 
 from __future__ import annotations
@@ -63,12 +64,36 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
 }
+#: Names of licences in short notices.
+NAMES = {
+    "Apache-2.0": ["Apache", "Apache 2.0", "Apache-2.0", "Apache License 2.0", "Apache License, Version 2.0", "Apache License v2.0"],
+    "BSD": ["BSD", "New BSD", "Simplified BSD", *(f"BSD{a}{n}-Clause" for a in " -" for n in (2, 3))],
+    **{family: [f"{name}{version}" for name in (family.replace("-", " ", 1), family, f"Creative Commons {words}") for version in
+                ("", " 2.0", " 2.5", " 3.0", " 4.0", "-2.0", "-2.5", "-3.0", "-4.0", " 4.0 International")]
+       for family, words in (("CC-BY", "Attribution"), ("CC-BY-NC", "Attribution-NonCommercial"), ("CC-BY-SA", "Attribution-ShareAlike"))},
+    "GPL": [f"{name}{version}" for name in ("GPL", "GNU GPL", "GNU General Public License") for version in
+            ("", "v2", "v3", " v2", " v3", " v2.0", " v3.0", " 2.0", " 3.0", ", version 2", ", version 3", "-2.0", "-3.0",
+             "-2.0-only", "-3.0-only", "-2.0-or-later", "-3.0-or-later")],
+    "MIT": ["MIT"],
+    "MPL-2.0": ["MPL", "MPL 2.0", "MPL-2.0", "Mozilla Public License", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0",
+                "Mozilla Public License, version 2.0"],
+}
+BEFORE = ["", "the", "license:", "licence:", "SPDX-License-Identifier:",
+          *(f"{verb}under{the}" for verb in ("", "licensed ", "released ", "distributed ", "available ") for the in ("", " the"))]
+AFTER = ["", "license", "licence"]
 FAMILIES = [*TEMPLATES, "unknown"]
 UNKNOWN = len(TEMPLATES)
 #: Shorter paragraphs can't reach a full overlap.
 LEAST_PAIRS = 4
 
 
+def short_notices() -> dict[str, str]:
+    """Family of each short notice. A lone word such as MIT is none, since it may name something else."""
+    return {" ".join(f"{before} {name} {after}".split()): family for family, names in NAMES.items() for name in names
+            for before in BEFORE for after in [*AFTER, f"license ({name})"]
+            if before not in ("", "the") or after or not name.isalpha()}
+
+
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each word (punctuation at its ends left out) and of each word with the next, and where texts start."""
     words = split_words(texts, lower=True)
@@ -84,10 +109,13 @@ class LicenseModel:
     def __init__(self, unlicensed: pa.Array, seed: int = 0, copies: int = 30):
         families = [k for k, texts in enumerate(TEMPLATES.values()) for _ in texts]
         templates = [t for texts in TEMPLATES.values() for t in texts]
-        one, two, starts = _grams(pa.array(templates))
+        short = short_notices()
+        one, two, starts = _grams(pa.array([*templates, *short]))
         inside = np.ones(len(one), bool)
         inside[starts[1:-1] - 1] = inside[-1] = False
-        self.pairs = [np.unique(two[a:b - 1]) for a, b in zip(starts[:-1], starts[1:])]
+        self.pairs = [np.unique(two[a:b - 1]) for a, b in zip(starts[:len(templates)], starts[1:])]
+        #: Family of each short notice by the hashes of its words.
+        self.short = {one[a:b].tobytes(): FAMILIES.index(f) for a, b, f in zip(starts[len(templates):-1], starts[len(templates) + 1:], short.values())}
         self.families = np.array(families)
         self.known = np.unique(np.concatenate((one, two[inside[:-1]])))
         draw = np.random.default_rng(seed)
@@ -103,7 +131,12 @@ class LicenseModel:
             owner = " ".join(f"owner{draw.integers(1000)}" for _ in range(draw.integers(1, 4)))
             texts.append(f"{draw.choice(['Copyright (c)', 'Copyright ©', 'Copyright', '©'])} {draw.integers(1980, 2030)} {owner}. All rights reserved.")
             labels.append(FAMILIES.index("All-rights-reserved"))
-        plain = unlicensed.filter(pa.array(self._overlap(unlicensed) < 0.3)) if len(unlicensed) else unlicensed
+        for family in NAMES:
+            own = [text for text, of in short.items() if of == family]
+            texts += [own[i] for i in draw.permutation(len(own))[:2 * copies]]
+            labels += [FAMILIES.index(family)] * min(len(own), 2 * copies)
+        plain = (unlicensed.filter(pa.array((self._overlap(unlicensed) < 0.3) & (self._named(unlicensed) == UNKNOWN)))
+                 if len(unlicensed) else unlicensed)
         texts += plain.to_pylist() + ["", "license", "the terms of the agreement", "this work is new"]
         labels += [UNKNOWN] * (len(texts) - len(labels))
         x, y = self._dense(pa.array(texts)), np.array(labels)
@@ -154,6 +187,11 @@ class LicenseModel:
                     out[i] = max(out[i], 1 if shared == len(pairs) else shared / max(LEAST_PAIRS, min(len(own), len(pairs))))
         return out
 
+    def _named(self, texts: pa.Array) -> np.ndarray:
+        """Family of each text that is a short notice, word for word, and UNKNOWN for others."""
+        one, _, starts = _grams(texts)
+        return np.array([self.short.get(one[a:b].tobytes(), UNKNOWN) for a, b in zip(starts[:-1], starts[1:])], np.int64)
+
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Places of the paragraphs that are licence notices, their family, its probability and the template overlap."""
         text, gram, total, _ = self._features(texts)
@@ -163,8 +201,13 @@ class LicenseModel:
         logits = logits / total[:, None] + (1 - known / total)[:, None] * self.weights[-2] + self.weights[-1]
         sure = _softmax(logits / self.temperature)
         family = sure.argmax(axis=1)
-        maybe = np.flatnonzero((family != UNKNOWN) & (sure.max(axis=1) >= self.threshold))
-        overlap = self._overlap(texts.take(pa.array(maybe)), family[maybe])
+        likely = (family != UNKNOWN) & (sure.max(axis=1) >= self.threshold)
+        whole = np.flatnonzero(known == total)  # only these can be short notices
+        named = np.full(len(texts), UNKNOWN)
+        named[whole] = self._named(texts.take(pa.array(whole)))
+        family = np.where(named != UNKNOWN, named, family)
+        maybe = np.flatnonzero(likely | (named != UNKNOWN))
+        overlap = np.where(named[maybe] != UNKNOWN, 1.0, self._overlap(texts.take(pa.array(maybe)), family[maybe]))
         maybe, overlap = maybe[overlap >= 0.6], overlap[overlap >= 0.6]
         return maybe, family[maybe], sure[maybe, family[maybe]], overlap
 
