@@ -86,6 +86,15 @@ def test_rule_statistics(docs):
     assert got[3].n_words == 0 and not got[3].kept
 
 
+def test_repeated_lines_alone_reject_a_text(spark):
+    paragraphs = [" ".join(f"w{1000 + 200 * k + i}" for i in range(200)) for k in range(10)]
+    texts = ["\n".join(paragraphs[k % 10:] + paragraphs[:k % 10]) for k in range(40)] + [("\n" + "menus\n" * 9).join([*paragraphs, ""])]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)], "doc_id bigint, text string, lang string, source string")
+    got = {r.doc_id: r for r in rule_verdicts(docs).collect()}
+    assert got[40].n_dup_lines == 89 and not got[40].base_failed
+    assert [i for i, r in got.items() if not r.kept] == [40]
+
+
 def found_notices(lines: list[str]) -> dict[str, str]:
     prose = [f"The {a} went to the {b} and read all of the {a} rights there" for a in ("fox", "clerk", "poet") for b in ("sea", "fair", "court")]
     at, family, _, _ = LicenseModel(pa.array(prose * 20)).predict(pa.array(lines))

@@ -20,7 +20,9 @@ SPACE = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
 STATISTICS = ["word_length", "symbols", "repeated_lines", "repeated_words"]
 #: Least standard deviation of each statistic. Where nearly all documents agree, small differences aren't outliers.
-LEAST_SPREAD = [0.15, 0.05, 0.2, 0.2]
+#: Where lines are seldom repeated, 0.14 rejects a text with more than 56 percent of repeated lines for these alone. Repeated words
+#: have a base rule for that.
+LEAST_SPREAD = [0.15, 0.05, 0.14, 0.2]
 SUBSET = 0.75
 #: Turns the covariance of the inner three quarters of a four-dimensional normal distribution into that of the whole.
 CONSISTENCY = 1.49
