@@ -102,6 +102,16 @@ def test_a_near_copy_without_id_takes_no_other_row_along(spark):
     assert sorted(r.text for r in near_dedup.without_near_duplicates(docs).collect()) == sorted([LONG, rows[2][1]])
 
 
+@pytest.mark.parametrize("ids", [(None, None, None), (7, 7, 7), (7, 7, 8), (None, 7, 7)])
+def test_one_near_copy_stays_whatever_the_ids(spark, ids):
+    words = " ".join(f"w{i}" for i in range(100))
+    rows = [*zip(ids, [words, words + " more", words + " again"]), (None, "another text without id"), (7, "another text with this id")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = near_dedup.without_near_duplicates(docs).collect()
+    assert sorted(r.text for r in got if r.text.startswith("another")) == ["another text with this id", "another text without id"]
+    assert [r.doc_id for r in got if r.text.startswith("w0")] == [min((i for i in ids if i is not None), default=None)]
+
+
 def test_the_near_copy_stage_drops_four_fifths_alike(spark):
     words = [f"w{i}" for i in range(104)]
     changed = [" ".join(words[:n] + [f"v{n}-{i}" for i in range(104 - n)]) for n in (94, 92)]

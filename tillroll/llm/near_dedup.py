@@ -207,23 +207,14 @@ def _forests(percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
-                    block: int = BLOCK) -> DataFrame:
-    """One row per input row: doc_id, n_shingles, component_id, kept, text_hash (of the text as it is).
-
-    Documents are linked when ``100 * shared >= percent * union`` holds for
-    their shingle sets; component_id is the smallest id reachable over links.
-    A null, empty or blank text has no shingles, is linked with nothing and
-    stays. Repeated rows belong together; a null id is never a component_id
-    unless all ids of the component are null. An empty table gives an empty
-    result. Other columns are not read.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, percent: int, block: int) -> DataFrame:
+    """doc_id, text_hash and n_shingles of each row, and ``lead``: the first row of its component by id (null last), then text hash."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     key = ["n_shingles", "set_a", "set_b"]
     sketches = stored(rows.select("doc_id", F.xxhash64("text").alias("text_hash"), arrow_udf(sketcher(band_count(percent)), SKETCH)("text").alias("s"))
                       .select("doc_id", "text_hash", "s.*"))
     classes = stored(sketches.filter("n_shingles > 0").groupBy(*key)
-                     .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"),
+                     .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"), F.first("bands").alias("bands"),
                           F.first("signature").alias("signature"))
                      .withColumn("node", F.monotonically_increasing_id()))
 
@@ -239,7 +230,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = stored(placed)
 
     wanted = (placed.select("node").distinct().join(classes, "node")
-              .select("node", "signature", F.col("first_id").alias("_id"), F.col("set_a").alias("_a"), F.col("set_b").alias("_b")))
+              .select("node", "signature", F.col("first.doc_id").alias("_id"), F.col("set_a").alias("_a"), F.col("set_b").alias("_b")))
     sets = (rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")))
             .select("node", "signature", "_a", "_b", arrow_udf(full_set, FULL_SET)("text").alias("s"))
             .filter("s.set_a = _a and s.set_b = _b").select("node", "signature", "s.shingles"))
@@ -247,12 +238,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .mapInArrow(_forests(percent), "a bigint, b bigint"))
     roots = components(links)
 
-    labelled = (classes.select("node", "first_id", *key).join(roots, "node", "left")
+    labelled = (classes.select("node", "first", *key).join(roots, "node", "left")
                 .withColumn("root", F.coalesce("root", "node")))
-    lowest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = labelled.join(lowest, "root").select(*key, "component_id")
-    component = F.coalesce("component_id", "doc_id")
-    return (sketches.select("doc_id", "text_hash", *key).join(found, key, "left")
+    leads = labelled.groupBy("root").agg(F.min("first").alias("lead"))
+    found = labelled.join(leads, "root").select(*key, "lead")
+    return sketches.select("doc_id", "text_hash", *key).join(found, key, "left").select("doc_id", "text_hash", "n_shingles", "lead")
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
+                    block: int = BLOCK) -> DataFrame:
+    """One row per input row: doc_id, n_shingles, component_id, kept, text_hash (of the text as it is).
+
+    Documents are linked when ``100 * shared >= percent * union`` holds for
+    their shingle sets; component_id is the smallest id reachable over links.
+    A null, empty or blank text has no shingles, is linked with nothing and
+    stays. Repeated rows belong together; a null id is never a component_id
+    unless all ids of the component are null. An empty table gives an empty
+    result. Other columns are not read.
+    """
+    component = F.coalesce("lead.doc_id", "doc_id")
+    return (_grouped(docs, id_col, text_col, percent, block)
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash"))
 
@@ -260,10 +265,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns as they were.
 
-    Rows are told apart by id and text, so a row that goes takes no other with
-    the same or a null id along. Repeated rows go or stay together.
+    The row with the smallest id stays, and of several the one with the smallest
+    text hash. Rows are told apart by id and text, so a row that goes takes no
+    other with the same or a null id along. Repeated rows go or stay together.
     """
-    gone = (near_duplicates(docs, id_col, text_col, percent).filter("not kept")
+    gone = (_grouped(docs, id_col, text_col, percent, BLOCK)
+            .filter("lead IS NOT NULL AND NOT (doc_id <=> lead.doc_id AND text_hash = lead.text_hash)")
             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))
     return rows.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left_anti").select("row.*")
