@@ -10,7 +10,7 @@ one piece, a boundary record, on either side.
 
 from __future__ import annotations
 
-import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,23 +37,40 @@ _SPACE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\
 _UNEVEN = f"^{_SPACE}|{_SPACE}$| {_SPACE}|{_SPACE} "
 
 
+def _byte_letters() -> dict[str, int]:
+    """The printable letter that stands for each byte in a byte-level vocabulary, and its byte."""
+    own = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    others = [b for b in range(256) if b not in own]
+    return {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
 class Encoder:
     """Token ids of whole string batches.
 
     A token never reaches from a word into the white space after it, so a text
     without runs of white space has the tokens of its parts between single
-    spaces. Each different part is encoded once for a batch.
+    spaces. Each different part is encoded once for a batch. With ``plain``,
+    the strings of special tokens are text like any other.
     """
 
-    def __init__(self, ranks: bytes):
-        merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    def __init__(self, definition: bytes, plain: bool = False):
+        letters = _byte_letters()
+        merges = {bytes(letters[c] for c in token): i
+                  for token, i in json.loads(definition)["model"]["vocab"].items() if token not in SPECIAL}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=SPECIAL)
-        self.sizes = np.zeros(max(SPECIAL.values()) + 1, np.int64)
+        self.slow = tokenizers.Tokenizer.from_buffer(definition)
+        self.slow.encode_special_tokens = self.plain = plain
+        self.spelled = [b""] * (max(SPECIAL.values()) + 1)
         for token, i in [*merges.items(), *((k.encode(), v) for k, v in SPECIAL.items())]:
-            self.sizes[i] = len(token)
+            self.spelled[i] = token
+        self.sizes = np.array([len(token) for token in self.spelled], np.int64)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode(text, allowed_special="all"), np.uint32)
+        try:
+            ids = self.encoding.encode_ordinary(text) if self.plain else self.encoding.encode(text, allowed_special="all")
+        except ValueError:  # the fast splitter gives up on very long runs of white space
+            ids = self.slow.encode(text, add_special_tokens=False).ids
+        return np.array(ids, np.uint32)
 
     def _parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of " a b c", and the number of ids of each of the parts a, b, c."""
@@ -92,25 +110,26 @@ class Encoder:
 
 
 @cache
-def _encoder(ranks: bytes) -> Encoder:
-    return Encoder(ranks)
+def encoder(definition: bytes, plain: bool = False) -> Encoder:
+    """One encoder per worker process."""
+    return Encoder(definition, plain)
 
 
 def tokenized(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, n_tokens, ids (little-endian 16-bit) and the place in the partition of each document.
 
     Each document ends with END_OF_DOCUMENT. ``vocabulary`` is the path of
-    byte_bpe_50k.tiktoken, read here and sent to the tasks.
+    byte_bpe_50k.json, read here and sent to the tasks.
     """
     with open(vocabulary, "rb") as file:
-        ranks = file.read()
+        definition = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, place = _encoder(ranks), TaskContext.get().partitionId(), 0
+        coder, task, place = encoder(definition), TaskContext.get().partitionId(), 0
         for batch in batches:
             done = 0
             for texts in slices(batch.column("text")):
-                ids, counts = encoder.batch(texts)
+                ids, counts = coder.batch(texts)
                 ends = np.cumsum(counts)
                 ids = np.insert(ids.astype(np.uint16), ends, END_OF_DOCUMENT)
                 counts, ends = counts + 1, np.cumsum(counts + 1)
@@ -182,5 +201,5 @@ def sequences(pieces: DataFrame, length: int = 1024, padding: int = END_OF_DOCUM
 
 
 def default_vocabulary() -> str:
-    """byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.best_fit import best_fit_pieces
 from tillroll.llm.exact_dedup import duplicate_texts
 from tillroll.llm.licenses import license_notices
 from tillroll.llm.near_dedup import near_duplicates
@@ -80,6 +81,11 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packed_pieces(read_table(spark, sf_dir, "documents"), default_vocabulary())
 
 
+def whole_documents_packed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document lies in training sequences of at most 1024 tokens that cut only longer documents."""
+    return best_fit_pieces(read_table(spark, sf_dir, "documents"), default_vocabulary())
+
+
 def licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every licence notice in a document, with its family."""
     return license_notices(read_table(spark, sf_dir, "documents"))
