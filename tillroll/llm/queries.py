@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.alignment import token_alignment
 from tillroll.llm.best_fit import best_fit_pieces
 from tillroll.llm.exact_dedup import duplicate_texts
 from tillroll.llm.licenses import license_notices
@@ -25,6 +26,11 @@ GOOD, TOXIC = 0.7, 0.5
 SHARDS = 40
 
 
+def _piece_model() -> str:
+    """piece_bpe_32k.model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _fold(folds: int) -> Column:
     """A fixed fold of each document, from its id alone."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
@@ -86,6 +92,11 @@ def whole_documents_packed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return best_fit_pieces(read_table(spark, sf_dir, "documents"), default_vocabulary())
 
 
+def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary align in every document."""
+    return token_alignment(read_table(spark, sf_dir, "documents"), default_vocabulary(), _piece_model())
+
+
 def licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every licence notice in a document, with its family."""
     return license_notices(read_table(spark, sf_dir, "documents"))
@@ -93,4 +104,4 @@ def licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document as sentence-piece ids, checked by decoding them."""
-    return encoded(read_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encoded(read_table(spark, sf_dir, "documents"), _piece_model())
