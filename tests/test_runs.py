@@ -15,6 +15,7 @@ from tillroll.plans.models import build_models
 from tillroll.plans.runs import export_marts, land_batches, read_landed
 from tillroll.sources.feeds import all_batches
 from tillroll.sources.tables import read_feeds, read_raw_state
+from tillroll.warehouse.raw import RawTables
 
 
 def _rows(df):
@@ -60,22 +61,22 @@ def test_rejected_day_leaves_state(spark, odd):
     rejected = [d for d, ok in loadable_days(feeds) if not ok]
     assert rejected
     state = read_initial_state(spark, odd)
-    before = {n: _rows(t) for n, t in state.tables().items()}
+    before = {n: _rows(t.distinct()) for n, t in state.tables().items()}
     work = tempfile.mkdtemp(prefix="load-")
-    same, report = daily_load(spark, state, feeds, rejected[0], run_time_of(rejected[0]),
+    same, report = daily_load(RawTables.initial(spark, odd), feeds, rejected[0], run_time_of(rejected[0]),
                               os.path.join(work, "rejected"))
     assert all(r["status"] == "rejected" for r in report)
-    assert {n: _rows(t) for n, t in same.tables().items()} == before
+    assert {n: _rows(t) for n, t in same.state().tables().items()} == before
     assert not os.path.exists(os.path.join(work, "rejected"))
 
 
 def test_loaded_day_upserts_all_tables(spark, sf001):
     feeds = read_feeds(spark, sf001)
     plan = loadable_days(feeds)
-    state = read_initial_state(spark, sf001)
     work = tempfile.mkdtemp(prefix="load-")
     day = next(d for d, ok in plan if ok)
-    new, report = daily_load(spark, state, feeds, day, run_time_of(day), os.path.join(work, "loaded"))
+    loaded, report = daily_load(RawTables.initial(spark, sf001), feeds, day, run_time_of(day), os.path.join(work, "loaded"))
+    new = loaded.state()
     assert {r["status"] for r in report} == {"loaded"}
     by_table = {r["table"]: r for r in report}
     for name, table in new.tables().items():

@@ -77,44 +77,43 @@ def run(spark, tables):
 
 def test_two_days(spark, run):
     assert {s for _, _, s in run.run(D1, T1)} == {"ok"}
-    fact = run._stored("models", "fct_sales")
+    fact = run.stored("fct_sales")
     assert _fact(fact) == sorted(FACT_1, key=lambda r: r[:1] + r[3:4])
     assert history.high_water_mark_value(fact) == dt.date(2024, 2, 3)
     assert {s for _, _, s in run.run(D2, T2)} == {"ok"}
-    fact = run._stored("models", "fct_sales")
+    fact = run.stored("fct_sales")
     assert _fact(fact) == FACT_2
-    assert [t.count() for t in run._current_raw().tables().values()] == [3, 2, 8, 10]
+    assert [t.count() for t in run.raw().tables().values()] == [3, 2, 8, 10]
 
     products = sorted((r.product_id, r.title, r.category, r.price, r.valid_from, r.valid_to)
-                      for r in run._stored("history", "products_snapshot").collect())
+                      for r in run.stored("products_snapshot").collect())
     assert products == [(1, "Tent", "camp", Decimal("100.50"), T1, T2), (1, "Tent", "camp", Decimal("120.00"), T2, None),
                         (2, "Mug", "kitchen", Decimal("1.01"), T1, None), (3, "Lamp", None, None, T1, None)]
     users = sorted((r.user_id, r.city, r.email, r.valid_from, r.valid_to)
-                   for r in run._stored("history", "users_snapshot").collect())
+                   for r in run.stored("users_snapshot").collect())
     assert users == [(1, "oslo", "ann@example.com", T1, T2), (1, "rome", "ann@example.com", T2, None), (2, None, None, T1, None)]
 
-    top = reports.top_products_by_revenue(fact, run._stored("models", "dim_product"))
+    top = reports.top_products_by_revenue(fact, run.stored("dim_product"))
     assert [tuple(r)[1:] for r in top.orderBy("rank").collect()] == [("Lamp", None), ("Tent", Decimal("441.00")), ("Mug", Decimal("8.08"))]
-    repeat = reports.repeat_customers(fact, run._stored("models", "dim_customer"))
+    repeat = reports.repeat_customers(fact, run.stored("dim_customer"))
     assert [tuple(r) for r in repeat.collect()] == [(1, 2, None, 3), (2, 1, "ann lee", 2)]
 
 
 def test_full_refresh_takes_late_and_undated_carts(run):
     run.full_refresh = True
     assert {s for _, _, s in run.run(D2, T2 + dt.timedelta(hours=1))} == {"ok"}
-    rows = {r[0]: r for r in _fact(run._stored("models", "fct_sales"))}
+    rows = {r[0]: r for r in _fact(run.stored("fct_sales"))}
     assert rows[16] == (16, 2, "2024-01-15", 1, 2, "240.00") and rows[18] == (18, 1, None, 2, 1, "1.01")
     run.full_refresh = False
 
 
 def test_damaged_stored_fact_stops_the_run(run, monkeypatch):
-    from tillroll.plans import runs
-    step = runs.incremental_step
+    recent = history.recent_fact
 
     def damaged(*args):
         from pyspark.sql import functions as F
-        return step(*args).withColumn("cart_id", F.when(F.col("cart_id") != 17, F.col("cart_id")))
-    monkeypatch.setattr(runs, "incremental_step", damaged)
+        return recent(*args).withColumn("cart_id", F.when(F.col("cart_id") != 17, F.col("cart_id")))
+    monkeypatch.setattr(history, "recent_fact", damaged)
     assert [s for _, _, s in run.run(D2, T2 + dt.timedelta(hours=2))] == ["ok"] * 4 + ["failed", "skipped"]
 
 
@@ -124,7 +123,7 @@ def test_each_kind_of_check_can_fail(spark, run):
     from pyspark.sql import functions as F
 
     from tillroll.plans.models import build_models
-    m = build_models(run._current_raw())
+    m = build_models(run.raw())
     assert {r["status"] for r in run_checks(m)} == {"pass"}
     damaged = replace(m, stg_carts=m.stg_carts.withColumn("cart_id", F.when(F.col("cart_id") != 10, F.col("cart_id"))),
                       dim_product=m.dim_product.where("product_id <> 1").unionByName(m.dim_product.where("product_id = 2")))
@@ -154,4 +153,4 @@ def test_replay_resumes_from_an_empty_start(spark, tables):
     assert [last[n] for n in ("products", "users", "carts", "cart_items")] == [3, 2, 8, 10]
     assert [t.count() for t in resumed.final_state().tables().values()] == [3, 2, 8, 10]
     with pytest.raises(FileExistsError):
-        resumed.store.write_tables(last["folder"], resumed.final_state().tables())
+        resumed.store.write_tables(last["tables"]["raw_carts"]["base"].removesuffix("/whole/raw_carts"), resumed.final_state().tables())

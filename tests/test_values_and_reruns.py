@@ -31,7 +31,7 @@ def test_a_day_can_run_again_and_after_a_failure(spark, sf001, monkeypatch):
     roots = [tempfile.mkdtemp(prefix="daily-") for _ in range(3)]
     run = DailyRun(spark, sf001, feeds, *roots)
     assert {s for _, _, s in run.run(day, run_time_of(day))} == {"ok"}
-    counts = lambda: [t.count() for t in run._current_raw().tables().values()] + [run._stored("models", "fct_sales").count()]
+    counts = lambda: [t.count() for t in run.raw().tables().values()] + [run.stored("fct_sales").count()]
     before = counts()
     with monkeypatch.context() as patch:
         patch.setattr(DailyRun, "_build", lambda self, ctx: 1 / 0)

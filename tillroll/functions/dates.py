@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +21,10 @@ def cut_date(text: Column) -> Column:
 def month_start(d: Column) -> Column:
     """First day of the month of a date."""
     return F.trunc(d, "month")
+
+
+def moment(value: dt.datetime) -> Column:
+    """A fixed moment as TIMESTAMP_NTZ; a value without a zone is UTC, whatever zone the process runs in."""
+    if value.tzinfo:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")

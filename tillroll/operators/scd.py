@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import moment
+
 
 def _scd_id(key: Column, valid_from: Column) -> Column:
     """Lower-case hex MD5 of the key text, '|', and valid_from as yyyy-MM-dd HH:mm:ss."""
@@ -25,7 +27,7 @@ def _scd_id(key: Column, valid_from: Column) -> Column:
 
 def open_versions(current: DataFrame, key: str, tracked: Sequence[str], run_ts: dt.datetime) -> DataFrame:
     """The first run: one open version per key of ``current`` at ``run_ts``."""
-    at = F.lit(run_ts).cast("timestamp_ntz")
+    at = moment(run_ts)
     return current.select(key, *tracked, _scd_id(F.col(key), at).alias("scd_id"),
                           at.alias("updated_at"), at.alias("valid_from"),
                           F.lit(None).cast("timestamp_ntz").alias("valid_to"))
@@ -34,7 +36,7 @@ def open_versions(current: DataFrame, key: str, tracked: Sequence[str], run_ts:
 def scd2_step(history: DataFrame, current: DataFrame, key: str, tracked: Sequence[str],
               run_ts: dt.datetime) -> DataFrame:
     """The history after one run at ``run_ts`` over the current cleaned rows."""
-    at = F.lit(run_ts).cast("timestamp_ntz")
+    at = moment(run_ts)
     columns = [key, *tracked, "scd_id", "updated_at", "valid_from", "valid_to"]
     closed = history.where(F.col("valid_to").isNotNull()).select(*columns)
     opened = history.where(F.col("valid_to").isNull()).select(

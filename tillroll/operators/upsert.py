@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tillroll.functions.dates import moment
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,5 +28,5 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
 
 def upsert_stamped(target: DataFrame, batch: DataFrame, keys: Sequence[str], run_ts) -> DataFrame:
     """Upsert with ``_ingested_at`` set to the load time on every batch row."""
-    stamped = batch.withColumn("_ingested_at", F.lit(run_ts).cast("timestamp"))
+    stamped = batch.withColumn("_ingested_at", moment(run_ts).cast("timestamp"))
     return upsert(target, stamped, keys)

@@ -3,9 +3,8 @@
 The sales fact is maintained the way the daily job does it: after a day is
 loaded, the fact rows of carts dated on or after the previous high-water mark
 are replaced by key, and older rows are left alone.  A full refresh rebuilds
-from scratch.  Each step's fact is written to a committed folder, so lineage
-never grows with the number of days and a restart resumes after the last
-completed day.
+from scratch.  The fact is stored by order month, and each step writes only the
+months that it changes; a restart resumes after the last completed day.
 
 The product and user histories (type-2 snapshots) are derived in one pass.
 Between two runs the cleaned state of a key changes only if the key is in
@@ -20,10 +19,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import moment
 from tillroll.operators.flatten import flatten_products, flatten_users
 from tillroll.operators.upsert import upsert
 from tillroll.plans.load import (TABLES, Replay, caught_up_state, daily_load, loadable_days,
@@ -32,11 +33,9 @@ from tillroll.plans.models import build_models, fct_sales, stg_carts, stg_produc
 from tillroll.sources.feeds import all_batches, day_batch, landing_days
 from tillroll.sources.statestore import StateStore, work_root
 from tillroll.sources.tables import RawState, read_feeds
+from tillroll.warehouse.fact import CHANGES_SCHEMA, FACT_COLUMNS, FACT_KEY, MonthlyFact, step_changes
+from tillroll.warehouse.raw import RawTables
 
-FACT_KEY = ["cart_id", "product_id"]
-FACT_COLUMNS = ["cart_id", "customer_id", "order_date", "product_id", "quantity", "line_amount"]
-CHANGES_SCHEMA = ("land_date date, cart_id bigint, customer_id bigint, order_date date, product_id bigint, quantity int, "
-                  "line_amount decimal(21,2), action string, changed boolean")
 NO_MARK = dt.date(1900, 1, 1)
 
 
@@ -62,46 +61,35 @@ def recent_fact(state: RawState, mark: dt.date) -> DataFrame:
     return fct_sales(carts, lines, stg_products(state.products))
 
 
-def incremental_step(old_fact: DataFrame, new_state: RawState, mark: dt.date,
-                     full_refresh: bool = False) -> DataFrame:
-    """Replace by key the fact rows of carts dated on or after ``mark``.
-
-    ``full_refresh`` rebuilds the whole fact.
-    """
-    if full_refresh:
-        return fact_of(new_state).select(*FACT_COLUMNS)
-    recent = recent_fact(new_state, mark)
-    return upsert(old_fact.select(*FACT_COLUMNS), recent.select(*FACT_COLUMNS), FACT_KEY)
-
-
 def fct_sales_incremental_job(spark: SparkSession, root: str) -> DataFrame:
     """The fact after loading the first landing day at 06:00 UTC of that day."""
     feeds = read_feeds(spark, root)
     day = landing_days(feeds)[0]
-    state = read_initial_state(spark, root)
-    old = fact_of(state)
-    mark = high_water_mark_value(old)
-    folder = work_root(spark, "incremental-load", root) + f"/state/day={day}-{uuid.uuid4().hex[:12]}"
-    new_state, report = daily_load(spark, state, feeds, day, run_time_of(day), folder)
-    if report[0]["status"] != "loaded":
-        return old.select(*FACT_COLUMNS)
-    return incremental_step(old, new_state, mark)
+    folder = work_root(spark, "incremental-load") + f"/day={day}-{uuid.uuid4().hex[:12]}"
+    tables = RawTables.initial(spark, root)
+    fact = MonthlyFact.write(fact_of(tables.state()), f"{folder}/first")
+    loaded, report = daily_load(tables, feeds, day, run_time_of(day), f"{folder}/raw")
+    if report[0]["status"] == "loaded":
+        fact, _ = fact_step(fact, loaded.state(), f"{folder}/fact")
+    return fact.read()
 
 
-def step_changes(old_fact: DataFrame, written: DataFrame) -> DataFrame:
-    """``written`` fact rows with action ('inserted' or 'replaced') and whether any value changed."""
-    values = [c for c in FACT_COLUMNS if c not in FACT_KEY]
-    old = old_fact.select(*FACT_KEY, F.struct(*values).alias("_old"))
-    action = F.when(F.col("_old").isNull(), "inserted").otherwise("replaced")
-    return (written.select(*FACT_COLUMNS).join(old, FACT_KEY, "left")
-            .select(*FACT_COLUMNS, action.alias("action"), (~F.struct(*values).eqNullSafe(F.col("_old"))).alias("changed")))
+def fact_step(fact: MonthlyFact, state: RawState, folder: str) -> tuple[MonthlyFact, DataFrame]:
+    """The stored fact after the incremental step over ``state``, and the rows that the step wrote.
+
+    Rows and the months that hold them go below ``folder``; all other months stay where they are.
+    """
+    before = fact.read()
+    step_changes(before, recent_fact(state, high_water_mark_value(before))).write.parquet(f"{folder}/changes")
+    changes = state.carts.sparkSession.read.schema(CHANGES_SCHEMA).parquet(f"{folder}/changes")
+    return fact.replaced(changes, f"{folder}/months"), changes
 
 
 class FactReplay:
     """The incremental fact over every day of a :class:`Replay`.
 
-    Each loaded day has one committed folder with the rows that its step wrote
-    (``changes``) and the fact after it (``fact``).
+    Each loaded day has one folder with the rows that its step wrote and the
+    months that hold them. A restart resumes after the last recorded day.
     """
 
     def __init__(self, spark: SparkSession, loads: Replay, work: str):
@@ -111,28 +99,32 @@ class FactReplay:
 
     def run(self) -> DataFrame:
         done = self.store.records()
-        fact = fact_of(read_initial_state(self.spark, self.loads.raw_root)).select(*FACT_COLUMNS)
+        if "first" not in done:
+            folder = self.store.new_folder("steps", "first")
+            first = fact_of(read_initial_state(self.spark, self.loads.raw_root))
+            done["first"] = {"months": MonthlyFact.write(first, folder).months}
+            self.store.record("first", done["first"])
+        fact = MonthlyFact(self.spark, done["first"]["months"])
         for day, status, state in self.loads.states():
             key = f"day={day}"
             if status != "loaded":
                 continue
             if key not in done:
-                mark = high_water_mark_value(fact)
                 folder = self.store.new_folder("steps", key)
-                (step_changes(fact, recent_fact(state, mark)).select(F.lit(day).alias("land_date"), "*")
-                 .write.parquet(f"{folder}/changes"))
-                written = self.spark.read.parquet(f"{folder}/changes").select(*FACT_COLUMNS)
-                upsert(fact, written, FACT_KEY).write.parquet(f"{folder}/fact")
-                self.store.commit(folder)
-                done[key] = {"folder": folder, "mark": str(mark)}
+                done[key] = {"months": fact_step(fact, state, folder)[0].months, "changes": f"{folder}/changes", "day": day.isoformat()}
                 self.store.record(key, done[key])
-            fact = self.spark.read.parquet(f"{done[key]['folder']}/fact")
-        return fact
+            fact = MonthlyFact(self.spark, done[key]["months"])
+        return fact.read()
+
+    def steps(self) -> list[tuple[dt.date, MonthlyFact, DataFrame]]:
+        """Each loaded day with the fact after it and the changes of its step, after :meth:`run`."""
+        return [(dt.date.fromisoformat(r["day"]), MonthlyFact(self.spark, r["months"]), self.spark.read.schema(CHANGES_SCHEMA).parquet(r["changes"]))
+                for _, r in sorted(self.store.records().items()) if "day" in r]
 
     def changes(self) -> DataFrame:
         """The rows that each loaded day's step inserted or replaced, after :meth:`run`."""
-        folders = [f"{r['folder']}/changes" for r in self.store.records().values()]
-        return self.spark.read.schema(CHANGES_SCHEMA).parquet(*folders) if folders else self.spark.createDataFrame([], CHANGES_SCHEMA)
+        parts = [rows.select(F.lit(day).alias("land_date"), *FACT_COLUMNS, "action", "changed") for day, _, rows in self.steps()]
+        return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], f"land_date date, {CHANGES_SCHEMA}").drop("old")
 
 
 def _inputs(root: str) -> list[str]:
@@ -229,7 +221,7 @@ def _observations(spark: SparkSession, root: str, entity: str, clean, flatten, k
     plan = loadable_days(feeds)
     initial = read_initial_state(spark, root).tables()[f"raw_{entity}"]
     start = initial_run_time([d for d, _ in plan])
-    obs = clean(initial).select(key, *tracked, F.lit(start).cast("timestamp").alias("run_ts"))
+    obs = clean(initial).select(key, *tracked, moment(start).cast("timestamp").alias("run_ts"))
     loaded = [(d,) for d, ok in plan if ok]
     if not loaded:
         return obs
@@ -257,14 +249,14 @@ def users_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def price_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
     """The product version valid at ``at`` (no zone): valid_from <= at < valid_to."""
-    a = F.lit(at).cast("timestamp_ntz")
+    a = moment(at)
     return (history.where((F.col("valid_from") <= a) & (F.col("valid_to").isNull() | (F.col("valid_to") > a)))
             .select("product_id", "title", "category", "price", "valid_from"))
 
 
 def users_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
     """The user version valid at ``at`` (no zone): valid_from <= at < valid_to."""
-    a = F.lit(at).cast("timestamp_ntz")
+    a = moment(at)
     return (history.where((F.col("valid_from") <= a) & (F.col("valid_to").isNull() | (F.col("valid_to") > a)))
             .select("user_id", *USER_TRACKED, "valid_from"))
 

@@ -1,9 +1,9 @@
 """Loading landing days into the four raw tables.
 
-``daily_load`` validates the whole day first, then upserts all four tables
-into a fresh state folder that becomes visible only once all four are
-written.  ``replay_all_days`` applies it to every landing day in order,
-recording each completed day so that a restart resumes where it stopped.
+``daily_load`` validates the whole day first, then writes its rows for all four
+tables into a fresh folder that counts only once it is complete.
+``replay_all_days`` applies it to every landing day in order, recording each
+completed day so that a restart resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from tillroll.schemas import RAW_TABLES, conform, empty_table
 from tillroll.sources.feeds import all_batches, day_batch, landing_days
 from tillroll.sources.statestore import StateStore, work_root
 from tillroll.sources.tables import RawState, read_feeds, read_table
+from tillroll.warehouse.raw import RawTables
 
 TABLES = ["raw_products", "raw_users", "raw_carts", "raw_cart_items"]
 
@@ -55,6 +56,10 @@ class DayBatch:
     carts: DataFrame
     cart_items: DataFrame
 
+    def tables(self) -> dict[str, DataFrame]:
+        return {"raw_products": self.products, "raw_users": self.users,
+                "raw_carts": self.carts, "raw_cart_items": self.cart_items}
+
 
 def flatten_day(feeds: dict[str, DataFrame], day) -> DayBatch:
     return DayBatch(
@@ -113,54 +118,16 @@ def apply_day(state: RawState, batch: DayBatch, run_ts) -> RawState:
     )
 
 
-def _batch_frames(batch: DayBatch) -> dict[str, DataFrame]:
-    return {"raw_products": batch.products, "raw_users": batch.users,
-            "raw_carts": batch.carts, "raw_cart_items": batch.cart_items}
-
-
-def load_report(old: RawState, batch: DayBatch | None, new_rows: dict[str, int] | None) -> list[dict]:
-    """Per-table counts of one load: rows before, inserted, updated, rows after.
-
-    For a loaded day, ``new_rows`` are the rows written per table (counted
-    during the write); each table then needs one aggregate over the batch
-    keys marked by whether the stored table already holds them.  The stored
-    keys are unique (the upsert keeps them so), hence rows before is rows
-    after less the inserted rows.
-    """
-    out = []
-    old_t = old.tables()
-    for name in TABLES:
-        keys = RAW_TABLES[name][1]
-        if batch is None:
-            before = old_t[name].distinct().count() if name == "raw_cart_items" else old_t[name].count()
-            out.append(dict(table=name, rows_before=before, inserted=0, updated=0,
-                            rows_after=before, status="rejected"))
-            continue
-        stored = old_t[name].select(*keys).distinct().withColumn("_stored", F.lit(1))
-        total, updated = (_batch_frames(batch)[name].select(*keys).join(stored, keys, "left")
-                          .agg(F.count(F.lit(1)), F.count("_stored")).first())
-        after = new_rows[name]
-        inserted = total - updated
-        out.append(dict(table=name, rows_before=after - inserted, inserted=inserted, updated=updated,
-                        rows_after=after, status="loaded"))
-    return out
-
-
-def daily_load(spark: SparkSession, state: RawState, feeds: dict[str, DataFrame], day, run_ts,
-               out_folder: str) -> tuple[RawState, list[dict]]:
-    """Validate ``day``, then write all four upserted tables to ``out_folder`` or nothing.
+def daily_load(tables: RawTables, feeds: dict[str, DataFrame], day, run_ts, folder: str) -> tuple[RawTables, list[dict]]:
+    """Validate ``day``, then write its rows of all four tables to ``folder``, or nothing.
 
-    Returns the state to continue from (the written one, read back, or the
-    old one when the day is rejected) and the per-table report.
+    Returns the tables to go on from (the old ones when the day is rejected)
+    and per table the rows before, inserted, updated and after.
     """
     if not day_is_loadable(feeds, day):
-        return state, load_report(state, None, None)
-    store = StateStore(spark, out_folder)
-    batch = flatten_day(feeds, day)
-    new = apply_day(state, batch, run_ts)
-    rows = store.write_tables(out_folder, new.tables())
-    written = RawState.of(store.read_tables(out_folder, TABLES), lines_unique=True)
-    return written, load_report(state, batch, rows)
+        return tables, [dict(table=name, rows_before=n, inserted=0, updated=0, rows_after=n, status="rejected")
+                        for name, n in tables.rows().items()]
+    return tables.load(flatten_day(feeds, day).tables(), run_ts, folder)
 
 
 REPORT_SCHEMA = "table string, rows_before bigint, inserted bigint, updated bigint, rows_after bigint, status string"
@@ -170,8 +137,8 @@ def daily_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Load the first landing day of the feeds at ``root`` at 06:00 UTC of that day."""
     feeds = read_feeds(spark, root)
     day = landing_days(feeds)[0]
-    folder = work_root(spark, "daily-load", root) + f"/state/day={day}-{uuid.uuid4().hex[:12]}"
-    _, report = daily_load(spark, read_initial_state(spark, root), feeds, day, run_time_of(day), folder)
+    folder = work_root(spark, "daily-load") + f"/state/day={day}-{uuid.uuid4().hex[:12]}"
+    _, report = daily_load(RawTables.initial(spark, root), feeds, day, run_time_of(day), folder)
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -240,10 +207,10 @@ REPLAY_SCHEMA = "land_date date, status string, products bigint, users bigint, c
 class Replay:
     """Catch-up loader over every landing day, resumable after a stop.
 
-    Each loaded day's state is written to a new folder under ``<work>/state`` and committed;
-    each completed day (loaded or rejected) is recorded under
-    ``<work>/progress``.  A restart skips recorded days and continues from the
-    state the last recorded day left.
+    Each loaded day's rows are written to a new folder under ``<work>/days`` and committed;
+    each completed day (loaded or rejected) is recorded under ``<work>/progress``, with the
+    folders that make up the tables after it.  A restart skips recorded days and continues
+    from the tables that the last one left.
     """
 
     def __init__(self, spark: SparkSession, raw_root: str, feeds: dict[str, DataFrame], work: str):
@@ -256,58 +223,31 @@ class Replay:
         done = self.store.records()
         # Validation of all days at once: one pass over the feeds.
         plan = loadable_days(self.feeds)
-        days = [d for d, _ in plan]
-        loads = dict(plan)
-        state = read_initial_state(self.spark, self.raw_root)
-        counts = None
-        processed = 0
-        for day in days:
+        tables = self.final_tables()
+        todo = [(day, loads) for day, loads in plan if f"day={day}" not in done]
+        for day, loads in todo[:stop_after]:
             key = f"day={day}"
-            if key in done:
-                rec = done[key]
-                if rec["status"] == "loaded":
-                    state = RawState.of(self.store.read_tables(rec["folder"], TABLES), lines_unique=True)
-                counts = rec
-                continue
-            if stop_after is not None and processed >= stop_after:
-                break
-            if not loads[day]:
-                prev = counts or self._counts(state)
-                rec = dict(prev, land_date=str(day), status="rejected")
-            else:
-                folder = self.store.new_folder("state", key)
-                new = apply_day(state, flatten_day(self.feeds, day), run_time_of(day))
-                # Rows are counted while writing; a loaded day's lines hold no copies.
-                rows = self.store.write_tables(folder, new.tables())
-                state = RawState.of(self.store.read_tables(folder, TABLES), lines_unique=True)
-                rec = dict(products=rows["raw_products"], users=rows["raw_users"], carts=rows["raw_carts"],
-                           cart_items=rows["raw_cart_items"], land_date=str(day), status="loaded", folder=folder)
-            self.store.record(key, rec)
-            counts = rec
-            processed += 1
-        return [self.store.records()[f"day={d}"] for d in days if f"day={d}" in self.store.records()]
-
-    @staticmethod
-    def _counts(state: RawState) -> dict:
-        return dict(products=state.products.count(), users=state.users.count(),
-                    carts=state.carts.count(), cart_items=state.cart_items.distinct().count())
+            if loads:
+                folder = self.store.new_folder("days", key)
+                tables, _ = tables.load(flatten_day(self.feeds, day).tables(), run_time_of(day), folder)
+                tables = tables.compacted(f"{folder}/whole")
+            rows = {name.removeprefix("raw_"): n for name, n in tables.rows().items()}
+            self.store.record(key, dict(rows, land_date=str(day), status="loaded" if loads else "rejected", tables=tables.record()))
+        done = self.store.records()
+        return [done[f"day={day}"] for day, _ in plan if f"day={day}" in done]
+
+    def final_tables(self) -> RawTables:
+        """The tables after the last recorded day, or the initial ones."""
+        done = self.store.records()
+        return RawTables.from_record(self.spark, done[max(done)]["tables"]) if done else RawTables.initial(self.spark, self.raw_root)
 
     def final_state(self) -> RawState:
-        recs = self.store.records()
-        loaded = sorted((k for k, r in recs.items() if r["status"] == "loaded"))
-        if not loaded:
-            return read_initial_state(self.spark, self.raw_root)
-        return RawState.of(self.store.read_tables(recs[loaded[-1]]["folder"], TABLES), lines_unique=True)
+        return self.final_tables().state()
 
-    def states(self) -> list[tuple[dt.date, str, RawState | None]]:
+    def states(self) -> list[tuple[dt.date, str, RawState]]:
         """(day, status, state after the day) for every recorded day, in order."""
-        recs = self.store.records()
-        out = []
-        for k in sorted(recs):
-            r = recs[k]
-            st = RawState.of(self.store.read_tables(r["folder"], TABLES), lines_unique=True) if r["status"] == "loaded" else None
-            out.append((dt.date.fromisoformat(r["land_date"]), r["status"], st))
-        return out
+        return [(dt.date.fromisoformat(r["land_date"]), r["status"], RawTables.from_record(self.spark, r["tables"]).state())
+                for _, r in sorted(self.store.records().items())]
 
 
 def latest_per_key(initial: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:

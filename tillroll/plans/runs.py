@@ -16,15 +16,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.scd import open_versions, scd2_step
+from tillroll.operators.scd import open_versions
 from tillroll.plans.checks import run_checks
-from tillroll.plans.history import (FACT_COLUMNS, PRODUCT_TRACKED, USER_TRACKED, fact_of,
-                                    high_water_mark_value, incremental_step)
-from tillroll.plans.load import TABLES, daily_load, read_initial_state, run_time_of
+from tillroll.plans.history import PRODUCT_TRACKED, USER_TRACKED, fact_of, fact_step
+from tillroll.plans.load import TABLES, daily_load, run_time_of
 from tillroll.plans.models import Models, build_models
 from tillroll.sources.feeds import all_batches, landing_days
 from tillroll.sources.statestore import StateStore, work_root
 from tillroll.sources.tables import RawState, read_feeds, read_raw_state
+from tillroll.warehouse.fact import FACT_COLUMNS, MonthlyFact
+from tillroll.warehouse.raw import RawTables
+from tillroll.warehouse.versions import StoredHistory
 
 # ---- landing raw JSON -------------------------------------------------------
 
@@ -35,13 +37,15 @@ def land_batches(feeds: dict[str, DataFrame], landing_root: str,
 
     One write per entity covers all requested days; dynamic partition
     overwrite replaces exactly the day folders being written.  A line break
-    between two JSON tokens becomes a space, so each record stays on one line.
+    in a record becomes a carriage return, so each record stays on one line.
+    JSON allows and forbids the two in the same places: a valid record stays
+    valid, and one with a raw line break inside a string stays invalid.
     """
     for entity, feed in feeds.items():
         batches = all_batches(feed)
         if days is not None:
             batches = batches.where(F.col("land_date").isin([F.lit(d).cast("date") for d in days]))
-        (batches.select(F.replace("body", F.lit("\n"), F.lit(" ")).alias("body"), F.date_format("land_date", "yyyy-MM-dd").alias("date"))
+        (batches.select(F.replace("body", F.lit("\n"), F.lit("\r")).alias("body"), F.date_format("land_date", "yyyy-MM-dd").alias("date"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
          .partitionBy("date").text(f"{landing_root.rstrip('/')}/{entity}"))
 
@@ -214,20 +218,34 @@ class DailyRun:
     def __post_init__(self):
         self.store = StateStore(self.spark, self.warehouse)
 
-    def _current(self) -> dict[str, str]:
-        """The committed folder of each area: raw, history and models."""
+    def _current(self) -> dict:
+        """What the last complete run left: the raw tables, histories and models, by their folders."""
         path = self.store.path("CURRENT")
         return json.loads(self.store.read_text(path)) if self.store.exists(path) else {}
 
-    def _current_raw(self) -> RawState:
-        folder = self._current().get("raw")
-        if folder:
-            return RawState.of(self.store.read_tables(folder, TABLES), lines_unique=True)
-        return read_initial_state(self.spark, self.raw_root)
+    def _tables(self) -> RawTables:
+        record = self._current().get("raw")
+        return RawTables.from_record(self.spark, record) if record else RawTables.initial(self.spark, self.raw_root)
 
-    def _stored(self, area: str, name: str) -> DataFrame | None:
-        folder = self._current().get(area)
-        return self.spark.read.parquet(f"{folder}/{name}") if folder else None
+    def _history(self, name: str) -> StoredHistory:
+        record = self._current().get("history")
+        return StoredHistory.from_record(self.spark, record[name]) if record else StoredHistory(self.spark)
+
+    def _fact(self) -> MonthlyFact | None:
+        months = self._current().get("months")
+        return None if months is None else MonthlyFact(self.spark, months)
+
+    def stored(self, name: str) -> DataFrame:
+        """A mart or history as the last complete run left it."""
+        if name == "fct_sales":
+            return self._fact().read()
+        if name in (PRODUCT_HISTORY[0], USER_HISTORY[0]):
+            return self._history(name).read()
+        return self.spark.read.parquet(f"{self._current()['dimensions']}/{name}")
+
+    def raw(self) -> RawState:
+        """The raw tables as the last complete run left them."""
+        return self._tables().state()
 
     def run(self, day: dt.date, run_ts: dt.datetime) -> list[tuple]:
         ctx: dict = {}
@@ -255,41 +273,39 @@ class DailyRun:
         return out
 
     def _load(self, day, run_ts, ctx) -> None:
-        state = self._current_raw()
-        old_fact = self._stored("models", "fct_sales")
-        # Without any earlier sale there is nothing to keep: the first fact is built whole.
-        ctx["full"] = self.full_refresh or (old_fact is None and state.carts.isEmpty())
-        ctx["old_fact"] = old_fact if old_fact is not None else fact_of(state).select(*FACT_COLUMNS)
-        ctx["mark"] = high_water_mark_value(ctx["old_fact"])
+        ctx["before"] = self._tables()
         folder = self.store.new_folder("raw", f"day={day}")
         landed = read_landed_day(self.spark, self.landing_root, self.feeds, day)
-        new, report = daily_load(self.spark, state, landed, day, run_ts, folder)
+        tables, report = daily_load(ctx["before"], landed, day, run_ts, folder)
         if report[0]["status"] != "loaded":
             raise StageFailed(f"landing day {day} rejected")
-        ctx["state"], ctx["raw_folder"] = new, folder
-        ctx["models"] = build_models(new)
+        ctx["tables"] = tables.compacted(f"{folder}/whole")
+        ctx["state"] = ctx["tables"].state()
+        ctx["models"] = build_models(ctx["state"])
 
     def _snapshot(self, run_ts, ctx) -> None:
         m: Models = ctx["models"]
         folder = self.store.new_folder("history", f"run={run_ts:%Y%m%dT%H%M%S}")
-        tables = {}
-        for (name, key, tracked), current in ((PRODUCT_HISTORY, m.stg_products), (USER_HISTORY, m.stg_users)):
-            old = self._stored("history", name)
-            tables[name] = (open_versions(current, key, tracked, run_ts) if old is None
-                            else scd2_step(old, current, key, tracked, run_ts))
-        self.store.write_tables(folder, tables)
-        ctx["history_folder"] = folder
+        ctx["history"] = {
+            name: self._history(name).after(current, key, tracked, run_ts, f"{folder}/{name}").record()
+            for (name, key, tracked), current in ((PRODUCT_HISTORY, m.stg_products), (USER_HISTORY, m.stg_users))}
 
     def _build(self, ctx) -> None:
         m: Models = ctx["models"]
-        fact = incremental_step(ctx["old_fact"], ctx["state"], ctx["mark"], ctx["full"])
         folder = self.store.new_folder("models", "build")
-        self.store.write_tables(folder, {"dim_product": m.dim_product, "dim_customer": m.dim_customer,
-                                         "fct_sales": fact})
-        # Raw state, histories and models become current in one write.
+        fact = self._fact()
+        # Without any earlier sale there is nothing to keep: the first fact is built whole.
+        if self.full_refresh or (fact is None and not ctx["before"].rows()["raw_carts"]):
+            fact = MonthlyFact.write(m.fct_sales, f"{folder}/fct_sales")
+        else:
+            fact = fact or MonthlyFact.write(fact_of(ctx["before"].state()), f"{folder}/first")
+            fact, _ = fact_step(fact, ctx["state"], f"{folder}/fct_sales")
+        dimensions = {"dim_product": m.dim_product, "dim_customer": m.dim_customer}
+        self.store.write_tables(f"{folder}/dimensions", dimensions)
+        # Raw tables, histories and models become current in one write.
         self.store.write_text(self.store.path("CURRENT"), json.dumps(
-            {"raw": ctx["raw_folder"], "history": ctx["history_folder"], "models": folder}))
-        ctx["models"] = with_stored(m, self.store.read_tables(folder, MARTS))
+            {"raw": ctx["tables"].record(), "history": ctx["history"], "months": fact.months, "dimensions": f"{folder}/dimensions"}))
+        ctx["models"] = with_stored(m, {"fct_sales": fact.read(), **self.store.read_tables(f"{folder}/dimensions", dimensions)})
 
 
 def daily_run(spark: SparkSession, raw_root: str, feeds: dict[str, DataFrame], day: dt.date,
@@ -302,8 +318,7 @@ def daily_run_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the first landing day of the feeds at ``root`` at 06:00 UTC of that day."""
     feeds = read_feeds(spark, root)
     day = landing_days(feeds)[0]
-    work = work_root(spark, "daily-run", *(f"{root}/{n}.parquet" for n in
-                                           TABLES + ["feed_products", "feed_users", "feed_carts"]))
+    work = work_root(spark, "daily-run")
     run = f"{work}/run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     return daily_run(spark, root, feeds, day, run_time_of(day), f"{run}/warehouse", f"{run}/landing",
                      f"{run}/export")

@@ -8,10 +8,15 @@ completed step) let a job resume after a stop.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.session import checkpoint_root
 
 MARKER = "_COMMITTED"
 
@@ -81,8 +86,6 @@ class StateStore:
         """
         if self.is_committed(folder):
             raise FileExistsError(f"{folder} already holds committed tables")
-        from pyspark.sql import Observation
-        from pyspark.sql import functions as F
         counts = {}
         for name, df in tables.items():
             obs = Observation(f"rows_{name}")
@@ -107,28 +110,29 @@ class StateStore:
         return out
 
 
+def _fingerprint(spark: SparkSession, inputs: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of all files below ``inputs``; Spark lists them, none is read."""
+    if not inputs:
+        return ""
+    store = StateStore(spark, inputs[0])
+    found = [i for i in inputs if store.exists(i)]
+    if not found:
+        return "none"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(found)
+    mark = F.xxhash64("path", "length", F.col("modificationTime").cast("long"))
+    return "-".join(map(str, files.agg(F.count("*"), F.bit_xor(mark), F.sum(F.shiftright(mark, 24))).first()))
+
+
 def work_root(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder for ``job`` under the session's checkpoint folder, keyed by its inputs.
 
-    The checkpoint folder is the shared location the cluster names in
+    Whenever a file of an input is added, removed or changed, the folder is a
+    new one, so that no job goes on from results of older data. The checkpoint
+    folder is the shared location the cluster names in
     ``spark.checkpoint.dir``; a job never falls back to a machine-local folder.
     """
-    import hashlib
-
-    from tillroll.session import checkpoint_root
     base = checkpoint_root(spark)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; stateful jobs need a shared folder")
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stamp = []
-    for item in inputs:
-        p = jvm.org.apache.hadoop.fs.Path(item)
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            st = fs.getFileStatus(p)
-            stamp.append(f"{item}:{st.getModificationTime()}:{st.getLen()}")
-        else:
-            stamp.append(item)
-    digest = hashlib.sha1("|".join(stamp).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("|".join([*inputs, _fingerprint(spark, inputs)]).encode()).hexdigest()[:16]
     return f"{base}/tillroll/{job}-{digest}"
