@@ -154,3 +154,55 @@ def test_replay_resumes_from_an_empty_start(spark, tables):
     assert [t.count() for t in resumed.final_state().tables().values()] == [3, 2, 8, 10]
     with pytest.raises(FileExistsError):
         resumed.store.write_tables(last["tables"]["raw_carts"]["base"].removesuffix("/whole/raw_carts"), resumed.final_state().tables())
+
+
+def test_later_runs_check_the_rows_that_they_change(spark, tables, monkeypatch):
+    from tillroll.plans import runs
+    from tillroll.sources.tables import read_feeds
+    run = DailyRun(spark, tables, read_feeds(spark, tables), *(tempfile.mkdtemp(prefix="two-days-") for _ in range(3)))
+    checked = []
+    monkeypatch.setattr(runs, "run_checks", lambda m, **k: checked.append(m.fct_sales.count()) or run_checks(m, **k))
+    assert {s for _, _, s in run.run(D1, T1)} == {"ok"}
+    assert {s for _, _, s in run.run(D2, T2)} == {"ok"}
+    assert checked == [len(FACT_1), 3]  # carts 11, 15 and 17
+    recent = history.recent_fact
+
+    def damaged(*args):
+        from pyspark.sql import functions as F
+        return recent(*args).withColumn("product_id", F.when(F.col("cart_id") == 17, 99).otherwise(F.col("product_id")))
+    with monkeypatch.context() as patch:
+        patch.setattr(history, "recent_fact", damaged)
+        assert [s for _, _, s in run.run(D2, T2 + dt.timedelta(hours=1))] == ["ok"] * 4 + ["failed", "skipped"]
+    # After a failure all rows are checked again, so the damage stays known.
+    assert [s for _, _, s in run.run(D2, T2 + dt.timedelta(hours=2))] == ["ok"] * 4 + ["failed", "skipped"]
+    assert checked[-1] == len(FACT_2) + 1
+
+
+def test_a_raw_line_break_in_a_string_stays_invalid(spark, tables):
+    from tillroll.plans.load import loadable_days, run_time_of
+    from tillroll.sources.tables import read_feeds
+    feeds = read_feeds(spark, tables)
+    # Made-up damage: a line break stands unescaped inside a title.
+    broken = spark.createDataFrame([(D1, T1, '{"id": 5, "title": "two\nlines", "price": 1}')], FEED)
+    feeds = {**feeds, "products": feeds["products"].unionByName(broken)}
+    assert dict(loadable_days(feeds)) == {D1: False, D2: True}
+    run = DailyRun(spark, tables, feeds, *(tempfile.mkdtemp(prefix="two-days-") for _ in range(3)))
+    assert [s for _, _, s in run.run(D1, run_time_of(D1))] == ["ok", "failed"] + ["skipped"] * 4
+
+
+def test_carts_and_lines_in_buckets_join_without_a_shuffle(spark, sf001, monkeypatch):
+    from contextlib import redirect_stdout
+    from io import StringIO
+
+    from tests.compare import assert_same
+    from tillroll.plans import models, orders
+    monkeypatch.setattr(orders, "BUCKET_ROWS", 500)
+    assert assert_same(orders.fct_sales_from_buckets_job(spark, sf001), sf001, models.FCT_SALES_FULL_SQL) > 1000
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        with redirect_stdout(StringIO()) as plan:
+            orders.fct_sales_from_buckets_job(spark, sf001).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning(product_id" in plan.getvalue() and "hashpartitioning(cart_id" not in plan.getvalue()

@@ -6,10 +6,13 @@ distributed job whose output is bounded by its failures, never by the model.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.models import Models, model_sql, models_at
+from tillroll.plans.models import Models, build_models, int_order_items, model_sql, models_at
+from tillroll.sources.tables import RawState
 
 # The declared checks: (model, column).
 NOT_NULL = [
@@ -80,11 +83,14 @@ def check_unique(m: Models) -> DataFrame:
     return _union(parts)
 
 
-def check_relationships(m: Models) -> DataFrame:
-    """Child rows whose non-null key matches no parent key (repeats each reported)."""
+def check_relationships(m: Models, parents: Models | None = None) -> DataFrame:
+    """Child rows whose non-null key matches no parent key (repeats each reported).
+
+    ``parents`` are models to look for the parents in, where ``m`` holds some rows only.
+    """
     parts = []
     for child, column, parent, pcolumn in RELATIONSHIPS:
-        keys = _model(m, parent).select(F.col(pcolumn).alias(column)).where(F.col(column).isNotNull())
+        keys = _model(parents or m, parent).select(F.col(pcolumn).alias(column)).where(F.col(column).isNotNull())
         orphans = (_model(m, child).select(column).where(F.col(column).isNotNull())
                    .join(keys, column, "left_anti"))
         parts.append(orphans.select(F.lit(child).alias("model"), F.lit(column).alias("column"),
@@ -92,12 +98,12 @@ def check_relationships(m: Models) -> DataFrame:
     return _union(parts)
 
 
-def check_suite(m: Models) -> DataFrame:
+def check_suite(m: Models, parents: Models | None = None) -> DataFrame:
     """All fifteen checks with their failure counts and pass or fail status."""
     not_null = check_not_null(m).select("model", "column", F.lit("not_null").alias("check"), "failures")
     unique_counts = (check_unique(m).groupBy("model", "column")
                      .agg(F.count(F.lit(1)).alias("failures")))
-    rel_counts = (check_relationships(m).groupBy("model", "column")
+    rel_counts = (check_relationships(m, parents).groupBy("model", "column")
                   .agg(F.count(F.lit(1)).alias("failures")))
     spark = m.stg_products.sparkSession
     declared_u = spark.createDataFrame(UNIQUE, "model string, column string")
@@ -114,9 +120,19 @@ def check_suite(m: Models) -> DataFrame:
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
-def run_checks(m: Models, fail_on_error: bool = True) -> list[dict]:
+def changed_models(whole: Models, day: RawState, sales: DataFrame) -> Models:
+    """The models' rows that one load changed: those of its own records, and the ``sales`` it wrote.
+
+    After a pass over the whole models, checking these rows finds what the load
+    damaged. Of the whole models only the products are read, as parents.
+    """
+    m = build_models(day)
+    return replace(m, int_order_items=int_order_items(m.stg_cart_items, whole.stg_products), fct_sales=sales)
+
+
+def run_checks(m: Models, fail_on_error: bool = True, parents: Models | None = None) -> list[dict]:
     """Evaluate the suite; raise :class:`CheckFailed` when any check fails."""
-    rows = [r.asDict() for r in check_suite(m).collect()]
+    rows = [r.asDict() for r in check_suite(m, parents).collect()]
     failed = [r for r in rows if r["status"] == "fail"]
     if failed and fail_on_error:
         names = ", ".join(f"{r['check']}({r['model']}.{r['column']})" for r in failed)

@@ -105,17 +105,21 @@ class FactReplay:
             done["first"] = {"months": MonthlyFact.write(first, folder).months}
             self.store.record("first", done["first"])
         fact = MonthlyFact(self.spark, done["first"]["months"])
-        for day, status, state in self.loads.states():
+        for day, status, tables in self.loads.tables_by_day():
             key = f"day={day}"
             if status != "loaded":
                 continue
             if key not in done:
                 folder = self.store.new_folder("steps", key)
-                done[key] = {"months": fact_step(fact, state, folder)[0].months, "changes": f"{folder}/changes", "day": day.isoformat()}
+                done[key] = {"months": fact_step(fact, tables.state(), folder)[0].months, "changes": f"{folder}/changes", "day": day.isoformat()}
                 self.store.record(key, done[key])
             fact = MonthlyFact(self.spark, done[key]["months"])
         return fact.read()
 
+    def first(self) -> MonthlyFact:
+        """The fact before any landing day, after :meth:`run`."""
+        return MonthlyFact(self.spark, self.store.records()["first"]["months"])
+
     def steps(self) -> list[tuple[dt.date, MonthlyFact, DataFrame]]:
         """Each loaded day with the fact after it and the changes of its step, after :meth:`run`."""
         return [(dt.date.fromisoformat(r["day"]), MonthlyFact(self.spark, r["months"]), self.spark.read.schema(CHANGES_SCHEMA).parquet(r["changes"]))
@@ -127,12 +131,12 @@ class FactReplay:
         return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], f"land_date date, {CHANGES_SCHEMA}").drop("old")
 
 
-def _inputs(root: str) -> list[str]:
+def fact_inputs(root: str) -> list[str]:
     return [f"{root}/{n}.parquet" for n in TABLES + ["feed_products", "feed_users", "feed_carts"]]
 
 
 def fact_replay(spark: SparkSession, root: str) -> FactReplay:
-    return FactReplay(spark, replay(spark, root), work_root(spark, "fact-steps", *_inputs(root)))
+    return FactReplay(spark, replay(spark, root), work_root(spark, "fact-steps", *fact_inputs(root)))
 
 
 def fct_sales_replay(spark: SparkSession, root: str) -> DataFrame:

@@ -244,9 +244,9 @@ class Replay:
     def final_state(self) -> RawState:
         return self.final_tables().state()
 
-    def states(self) -> list[tuple[dt.date, str, RawState]]:
-        """(day, status, state after the day) for every recorded day, in order."""
-        return [(dt.date.fromisoformat(r["land_date"]), r["status"], RawTables.from_record(self.spark, r["tables"]).state())
+    def tables_by_day(self) -> list[tuple[dt.date, str, RawTables]]:
+        """(day, status, tables after the day) for every recorded day, in order."""
+        return [(dt.date.fromisoformat(r["land_date"]), r["status"], RawTables.from_record(self.spark, r["tables"]))
                 for _, r in sorted(self.store.records().items())]
 
 

@@ -14,18 +14,28 @@ def _revenue(col: str = "line_amount") -> F.Column:
     return F.sum(col).cast(REVENUE).alias("revenue")
 
 
+def revenue_per_product(fact: DataFrame) -> DataFrame:
+    """product_id and revenue of every product with a sale."""
+    return fact.groupBy("product_id").agg(_revenue())
+
+
 def product_revenue(fact: DataFrame, dim_product_df: DataFrame) -> DataFrame:
     """Each sold product with its attributes and revenue.
 
     The fact is summed per product before the join, so a best-seller's lines
     never meet in one task.
     """
-    return fact.groupBy("product_id").agg(_revenue()).join(dim_product_df, "product_id")
+    return revenue_per_product(fact).join(dim_product_df, "product_id")
+
+
+def title_revenue(per_product: DataFrame, dim_product_df: DataFrame) -> DataFrame:
+    """Revenue per title from that of each product: products sharing a title merge, NULL titles form one group."""
+    return per_product.join(dim_product_df, "product_id").groupBy("title").agg(_revenue("revenue"))
 
 
 def revenue_by_title(fact: DataFrame, dim_product_df: DataFrame) -> DataFrame:
-    """Revenue per title: products sharing a title merge, NULL titles form one group."""
-    return product_revenue(fact, dim_product_df).groupBy("title").agg(_revenue("revenue"))
+    """Revenue per title over the sales fact."""
+    return title_revenue(revenue_per_product(fact), dim_product_df)
 
 
 def top_products_by_revenue(fact: DataFrame, dim_product_df: DataFrame, k: int = 10) -> DataFrame:
@@ -38,21 +48,35 @@ def top_products_by_revenue(fact: DataFrame, dim_product_df: DataFrame, k: int =
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "title", "revenue")
 
 
-def orders_per_customer(fact: DataFrame, dim_customer_df: DataFrame) -> DataFrame:
-    """Distinct orders per known customer.
+def order_counts(fact: DataFrame) -> DataFrame:
+    """customer_id and the number of distinct orders.
 
-    Orders are counted before the join with the customers, so the lines of
+    Orders are counted before any join with the customers, so the lines of
     the shared guest account are spread over tasks by cart.
     """
-    orders = (fact.select("customer_id", "cart_id").distinct()
-              .groupBy("customer_id").agg(F.count("cart_id").alias("orders")))
+    return (fact.select("customer_id", "cart_id").distinct()
+            .groupBy("customer_id").agg(F.count("cart_id").alias("orders")))
+
+
+def named_orders(orders: DataFrame, dim_customer_df: DataFrame) -> DataFrame:
+    """Order counts of the known customers, with their names."""
     names = dim_customer_df.select("customer_id", "full_name")
     return orders.join(names, "customer_id").select("customer_id", "full_name", "orders").distinct()
 
 
+def orders_per_customer(fact: DataFrame, dim_customer_df: DataFrame) -> DataFrame:
+    """Distinct orders per known customer."""
+    return named_orders(order_counts(fact), dim_customer_df)
+
+
 def repeat_customers(fact: DataFrame, dim_customer_df: DataFrame) -> DataFrame:
     """Customers with two or more orders, most orders first, ranked by position."""
-    repeat = orders_per_customer(fact, dim_customer_df).where(F.col("orders") > 1)
+    return ranked_repeats(orders_per_customer(fact, dim_customer_df))
+
+
+def ranked_repeats(orders: DataFrame) -> DataFrame:
+    """Rows of ``orders`` (customer_id, full_name, orders) with two or more orders, ranked."""
+    repeat = orders.where(F.col("orders") > 1)
     ranked = with_position(repeat, [F.col("orders").desc(), F.col("customer_id").asc()], "rank")
     return (ranked.select(F.col("rank").cast("long"), "customer_id", "full_name", "orders")
             .orderBy("rank"))

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.scd import open_versions
-from tillroll.plans.checks import run_checks
+from tillroll.plans.checks import changed_models, check_suite, run_checks
 from tillroll.plans.history import PRODUCT_TRACKED, USER_TRACKED, fact_of, fact_step
-from tillroll.plans.load import TABLES, daily_load, run_time_of
+from tillroll.plans.load import TABLES, daily_load, loadable_days, run_time_of
 from tillroll.plans.models import Models, build_models
 from tillroll.sources.feeds import all_batches, landing_days
 from tillroll.sources.statestore import StateStore, work_root
@@ -204,7 +204,9 @@ class DailyRun:
     ``warehouse`` keeps the raw state, models, fact and histories between
     runs, ``landing_root`` the landed JSON and ``export_root`` the CSV exports.
     The day is loaded from its landed files, and the checks and exports read
-    the stored models.  ``full_refresh`` rebuilds the sales fact from scratch.
+    the stored models.  Once the checks have passed on whole models, later runs
+    check the rows that they change; after a failure the next run checks all again.
+    ``full_refresh`` rebuilds the sales fact from scratch and checks all.
     """
 
     spark: SparkSession
@@ -254,7 +256,7 @@ class DailyRun:
             ("load", lambda: self._load(day, run_ts, ctx)),
             ("snapshot", lambda: self._snapshot(run_ts, ctx)),
             ("build", lambda: self._build(ctx)),
-            ("test", lambda: run_checks(ctx["models"], fail_on_error=True)),
+            ("test", lambda: self._test(ctx)),
             ("export", lambda: export_marts(ctx["models"], ctx["models"].fct_sales, self.export_root, day)),
         ]
         out = []
@@ -279,6 +281,7 @@ class DailyRun:
         tables, report = daily_load(ctx["before"], landed, day, run_ts, folder)
         if report[0]["status"] != "loaded":
             raise StageFailed(f"landing day {day} rejected")
+        ctx["loaded"] = tables.last_load()
         ctx["tables"] = tables.compacted(f"{folder}/whole")
         ctx["state"] = ctx["tables"].state()
         ctx["models"] = build_models(ctx["state"])
@@ -296,17 +299,39 @@ class DailyRun:
         fact = self._fact()
         # Without any earlier sale there is nothing to keep: the first fact is built whole.
         if self.full_refresh or (fact is None and not ctx["before"].rows()["raw_carts"]):
-            fact = MonthlyFact.write(m.fct_sales, f"{folder}/fct_sales")
+            fact, changes = MonthlyFact.write(m.fct_sales, f"{folder}/fct_sales"), None
         else:
             fact = fact or MonthlyFact.write(fact_of(ctx["before"].state()), f"{folder}/first")
-            fact, _ = fact_step(fact, ctx["state"], f"{folder}/fct_sales")
+            fact, changes = fact_step(fact, ctx["state"], f"{folder}/fct_sales")
         dimensions = {"dim_product": m.dim_product, "dim_customer": m.dim_customer}
         self.store.write_tables(f"{folder}/dimensions", dimensions)
+        ctx["changes"] = changes if self._current().get("checked") else None
         # Raw tables, histories and models become current in one write.
-        self.store.write_text(self.store.path("CURRENT"), json.dumps(
-            {"raw": ctx["tables"].record(), "history": ctx["history"], "months": fact.months, "dimensions": f"{folder}/dimensions"}))
+        ctx["current"] = {"raw": ctx["tables"].record(), "history": ctx["history"], "months": fact.months, "dimensions": f"{folder}/dimensions"}
+        self.store.write_text(self.store.path("CURRENT"), json.dumps(ctx["current"]))
         ctx["models"] = with_stored(m, {"fct_sales": fact.read(), **self.store.read_tables(f"{folder}/dimensions", dimensions)})
 
+    def _test(self, ctx) -> None:
+        m: Models = ctx["models"]
+        if ctx["changes"] is None:
+            run_checks(m)
+        else:
+            run_checks(changed_models(m, ctx["loaded"], ctx["changes"]), parents=m)
+        self.store.write_text(self.store.path("CURRENT"), json.dumps({**ctx["current"], "checked": True}))
+
+
+def check_changed_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """The check suite over the rows that loading the first loadable day changes, on top of the stored tables."""
+    feeds = read_feeds(spark, root)
+    day = next((d for d, loads in loadable_days(feeds) if loads), landing_days(feeds)[0])
+    folder = f"{work_root(spark, 'changed-rows')}/run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    before = RawTables.initial(spark, root)
+    tables, _ = daily_load(before, feeds, day, run_time_of(day), f"{folder}/raw")
+    state = tables.state()
+    _, sales = fact_step(MonthlyFact.write(fact_of(before.state()), f"{folder}/first"), state, f"{folder}/fct_sales")
+    whole = build_models(state)
+    return check_suite(changed_models(whole, tables.last_load(), sales), parents=whole)
+
 
 def daily_run(spark: SparkSession, raw_root: str, feeds: dict[str, DataFrame], day: dt.date,
               run_ts: dt.datetime, warehouse: str, landing_root: str, export_root: str) -> DataFrame:

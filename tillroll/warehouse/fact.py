@@ -36,6 +36,12 @@ def step_changes(fact: DataFrame, written: DataFrame) -> DataFrame:
             .select(*FACT_COLUMNS, action.alias("action"), (~F.struct(*VALUES).eqNullSafe(F.col("old"))).alias("changed"), "old"))
 
 
+def all_new(fact: DataFrame) -> DataFrame:
+    """A whole fact as the changes of a first step: nothing stood there before."""
+    return fact.select(*FACT_COLUMNS, F.lit("inserted").alias("action"), F.lit(True).alias("changed"),
+                       F.lit(None).cast(CHANGES_SCHEMA.partition("old ")[2].replace(": ", ":")).alias("old"))
+
+
 @dataclass(frozen=True)
 class MonthlyFact:
     """``months`` names the folder of every order month."""

@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tillroll.functions.dates import moment
 from tillroll.operators.upsert import upsert
@@ -52,7 +53,7 @@ class Layers:
             base = base.distinct()
         if not self.days:
             return base
-        changes = spark.read.parquet(*self.days)
+        changes = spark.read.schema(StructType([*schema.fields, StructField("_new", BooleanType()), StructField("_load", StringType())])).parquet(*self.days)
         return upsert(base, last_rows(changes.drop("_new"), keys), keys)
 
 
@@ -86,6 +87,10 @@ class RawTables:
     def state(self) -> RawState:
         return RawState.of({name: layer.read(self.spark) for name, layer in self.layers.items()}, lines_unique=True)
 
+    def last_load(self) -> RawState:
+        """The rows that the latest load wrote, as it wrote them: a key that it repeats stands here twice."""
+        return RawState.of({name: conform(self.spark.read.parquet(layer.days[-1]), RAW_TABLES[name][0]) for name, layer in self.layers.items()})
+
     def rows(self) -> dict[str, int]:
         return {name: layer.rows for name, layer in self.layers.items()}
 
