@@ -148,3 +148,21 @@ def test_held_out_documents_are_judged_right(spark, sf01, query, label):
     right, of = (query(spark, sf01).filter("held_out").join(known, "doc_id")
                  .agg(F.sum((F.col("predicted") == F.col(label)).cast("int")), F.count("*")).first())
     assert of > 50 and right >= 0.95 * of
+
+
+def test_limits_follow_the_spread_of_each_source(spark):
+    def text(letters: int, k: int) -> str:
+        return " ".join(f"{k}-{i}".ljust(letters, "x") for i in range(400))
+    even = [("even", text(8, k)) for k in range(60)]
+    mixed = [("mixed", text(6 + k % 5, k)) for k in range(60)]
+    same_fault = [("even", text(10, 99)), ("mixed", text(10, 99))]
+    docs = spark.createDataFrame([(i, t, "en", s) for i, (s, t) in enumerate([*even, *mixed, *same_fault])], "doc_id bigint, text string, lang string, source string")
+    got = {r.doc_id: r.kept for r in quality_rules.rule_verdicts(docs).collect()}
+    assert [i for i, kept in got.items() if not kept] == [120]
+
+
+def test_small_sources_share_their_limits(spark):
+    texts = [" ".join(f"{k}-{i}".ljust(8, "x") for i in range(400)) for k in range(60)]
+    rows = [(i, t, "en", f"site {i}") for i, t in enumerate(texts)] + [(60, " ".join(f"{i}".ljust(12, "x") for i in range(400)), "en", "site 60")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    assert [r.doc_id for r in quality_rules.rule_verdicts(docs).collect() if not r.kept] == [60]

@@ -3,9 +3,11 @@
 Four statistics of each document are transformed to even scales: mean word
 length, symbols per word, repeated lines and repeated words. For every language
 and source, a minimum covariance determinant estimate finds the centre and
-spread of the most concentrated three quarters of the documents, so junk doesn't
-widen the limits. Documents far from the centre by Mahalanobis distance are
-rejected. Everything is a DataFrame expression or aggregate.
+covariance of the most concentrated three quarters of the documents, so junk
+doesn't widen the limits: concentration steps run from two starts, and the result
+with the smaller determinant counts. Documents far from the centre by Mahalanobis
+distance are rejected. Sources with few documents in a language are estimated
+together. Everything is a DataFrame expression or aggregate.
 """
 
 from __future__ import annotations
@@ -19,15 +21,20 @@ from tillroll.llm.scratch import stored
 SPACE = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
 STATISTICS = ["word_length", "symbols", "repeated_lines", "repeated_words"]
-#: Least standard deviation of each statistic. Where nearly all documents agree, small differences aren't outliers.
-#: Where lines are seldom repeated, 0.14 rejects a text with more than 56 percent of repeated lines for these alone. Repeated words
-#: have a base rule for that.
-LEAST_SPREAD = [0.15, 0.05, 0.14, 0.2]
+#: Words of usual length that each document gets in addition, since the mean of a few words varies by chance.
+USUAL_WORDS = 400
+#: Documents of a source from which on it is estimated alone.
+LEAST_ROWS = 50
+#: Least standard deviation of each statistic, for groups where nearly all documents agree: small differences aren't outliers there.
+#: 0.12 rejects a text with more than 58 percent of repeated lines for these alone. Repeated words have a base rule for that.
+LEAST_SPREAD = [0.004, 0.03, 0.12, 0.2]
 SUBSET = 0.75
 #: Turns the covariance of the inner three quarters of a four-dimensional normal distribution into that of the whole.
 CONSISTENCY = 1.49
-#: The squared distance that one in 100,000 documents of a four-dimensional normal distribution exceeds.
-MOST_DISTANCE = 28.5
+#: Largest squared distance of a usual document. A four-dimensional normal distribution exceeds 28.5 once in 100,000; texts have longer tails.
+MOST_DISTANCE = 40.0
+#: Standard deviations of a normal distribution between its quartiles.
+QUARTILES = 1.35
 STEPS = 3
 
 
@@ -92,29 +99,54 @@ def _squared_distance(n: int) -> Column:
     return sum((p * p for p in parts), F.lit(0.0))
 
 
+def _with_root(moments: DataFrame, group: list[str], widen: float) -> DataFrame:
+    """Centre, root of the covariance (times ``widen``, with the least spreads) from columns m0.. and c00.."""
+    n = len(STATISTICS)
+
+    def entry(i: int, j: int) -> Column:
+        value = F.col(f"c{i}{j}") * widen
+        return F.greatest(value, F.lit(LEAST_SPREAD[i] ** 2)) if i == j else value
+    root = _triangle([[entry(i, j) for j in range(i + 1)] for i in range(n)])
+    return moments.select(*group, *(f"m{i}" for i in range(n)), *(root[i][j].alias(f"l{i}{j}") for i in range(n) for j in range(i + 1)))
+
+
+def _matched(rows: DataFrame, limits: DataFrame, group: list[str], how: str = "inner") -> DataFrame:
+    """Each row with the columns of its group; null is a value like any other."""
+    other = limits.select(*(F.col(c).alias(f"_{c}") for c in group), *(c for c in limits.columns if c not in group))
+    return rows.join(other, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group], how).drop(*(f"_{c}" for c in group))
+
+
 def robust_limits(rows: DataFrame, group: list[str]) -> DataFrame:
-    """Centre and covariance root of each group by concentration steps from its medians.
+    """Centre and covariance root of each group with the smallest determinant found.
 
-    Each step keeps the share SUBSET of a group nearest to its centre and
-    estimates anew from these rows, which never increases the determinant.
+    One start is the medians with the ranges between the quartiles, the other
+    the means with the whole covariance. A step keeps the share SUBSET of a
+    group nearest to its centre and estimates anew from these rows, which never
+    increases the determinant.
     """
     n = len(STATISTICS)
-    limits = (rows.groupBy(*group).agg(*(F.percentile_approx(c, 0.5).alias(f"m{i}") for i, c in enumerate(STATISTICS)))
-              .select(*group, *(f"m{i}" for i in range(n)),
-                      *(F.lit(LEAST_SPREAD[i] if i == j else 0.0).alias(f"l{i}{j}") for i in range(n) for j in range(i + 1))))
+    pairs = [(i, j) for i in range(n) for j in range(i + 1)]
+    rows = rows.select(*group, *STATISTICS)
+    whole = rows.groupBy(*group).agg(
+        *(F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, c in enumerate(STATISTICS)),
+        *(F.avg(c).alias(f"m{i}") for i, c in enumerate(STATISTICS)),
+        *(F.covar_pop(STATISTICS[i], STATISTICS[j]).alias(f"c{i}{j}") for i, j in pairs))
+    middle = whole.select(*group, F.lit(0).alias("start"), *(F.col(f"q{i}")[1].alias(f"m{i}") for i in range(n)),
+                          *((F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / QUARTILES, F.lit(2.0)) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in pairs))
+    means = whole.select(*group, F.lit(1).alias("start"), *(f"m{i}" for i in range(n)), *(f"c{i}{j}" for i, j in pairs))
+    rows, group = rows.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1)))), [*group, "start"]
+    limits = stored(_with_root(middle.unionByName(means), group, 1.0))
     for _ in range(STEPS):
-        near = rows.join(limits.select(*(F.col(c).alias(f"_{c}") for c in group), *(c for c in limits.columns if c not in group)),
-                         [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]).select(*group, *STATISTICS, _squared_distance(n).alias("d"))
-        cut = near.groupBy(*(F.col(c).alias(f"_{c}") for c in group)).agg(F.percentile_approx("d", SUBSET).alias("most"))
-        inner = near.join(cut, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]).filter("d <= most")
-        moments = inner.groupBy(*group).agg(
+        near = _matched(rows, limits, group).select(*group, *STATISTICS, _squared_distance(n).alias("d"))
+        cut = near.groupBy(*group).agg(F.percentile_approx("d", SUBSET).alias("most"))
+        moments = _matched(near, cut, group).filter("d <= most").groupBy(*group).agg(
             *(F.avg(c).alias(f"m{i}") for i, c in enumerate(STATISTICS)),
-            *(F.covar_pop(STATISTICS[i], STATISTICS[j]).alias(f"c{i}{j}") for i in range(n) for j in range(i + 1)))
-        covariance = [[F.col(f"c{i}{j}") * CONSISTENCY + (LEAST_SPREAD[i] ** 2 if i == j else 0.0) for j in range(i + 1)] for i in range(n)]
-        root = _triangle(covariance)
-        limits = stored(moments.select(*group, *(f"m{i}" for i in range(n)),
-                                       *(root[i][j].alias(f"l{i}{j}") for i in range(n) for j in range(i + 1))))
-    return limits
+            *(F.covar_pop(STATISTICS[i], STATISTICS[j]).alias(f"c{i}{j}") for i, j in pairs))
+        limits = stored(_with_root(moments, group, CONSISTENCY))
+    found = [c for c in limits.columns if c not in group]
+    determinant = sum((F.log(F.col(f"l{i}{i}")) for i in range(n)), F.lit(0.0))
+    return (limits.groupBy(*group[:-1]).agg(F.min_by(F.struct(*found), F.struct(determinant, "start")).alias("best"))
+            .select(*group[:-1], "best.*"))
 
 
 def rule_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_distance: float = MOST_DISTANCE) -> DataFrame:
@@ -130,14 +162,16 @@ def rule_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
     rows = stored(text_statistics(docs, id_col, text_col)
                   .withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
-                  .withColumn("word_length", F.log(1 + F.col("word_chars") / words))
                   .withColumn("symbols", F.log1p(F.col("n_symbols") / words))
                   .withColumn("repeated_lines", F.sqrt(F.col("n_dup_lines") / lines))
                   .withColumn("repeated_words", F.sqrt(F.col("n_repeat_words") / words)))
-    group = ["lang", "source"]
-    limits = robust_limits(rows.filter("not base_failed"), group)
-    limits = limits.select(*(F.col(c).alias(f"_{c}") for c in group), *(c for c in limits.columns if c not in group))
-    return (rows.join(limits, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group], "left")
+    usual = (rows.filter("not base_failed").groupBy("lang", "source")
+             .agg(F.percentile_approx(F.col("word_chars") / F.col("n_words"), 0.5).alias("usual"), F.count("*").alias("n"))
+             .select("lang", "source", "usual", F.when(F.col("n") >= LEAST_ROWS, F.struct("source")).alias("own")))  # null: with the other small ones
+    judged = _matched(rows, usual, ["lang", "source"], "left").withColumn(
+        "word_length", F.log(1 + (F.col("word_chars") + USUAL_WORDS * F.col("usual")) / (F.col("n_words") + USUAL_WORDS)))
+    limits = robust_limits(judged.filter("not base_failed"), ["lang", "own"])
+    return (_matched(judged, limits, ["lang", "own"], "left")
             .withColumn("distance", F.when(~F.col("base_failed"), _squared_distance(len(STATISTICS))))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
                     (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= most_distance)).alias("kept")))
