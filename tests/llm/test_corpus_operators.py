@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tillroll.llm import exact_dedup, near_dedup, packing, sharding, warc
-from tillroll.llm.licenses import FAMILIES, LicenseModel
+from tillroll.llm.licenses import FAMILIES, LicenseModel, license_notices
 from tillroll.llm.pieces import PieceModel
 from tillroll.llm.quality_rules import rule_verdicts
 from tillroll.llm.toxicity import non_negative_fit
@@ -113,6 +113,30 @@ def test_short_notices_are_found():
     assert found_notices([*notices, "MIT", "the license", "License", "under the", "", "The Apache"]) == notices
 
 
+def test_more_families_are_told_apart():
+    notices = {
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "CC-BY-NC-SA",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND", "This work is licensed under CC BY-NC-ND 3.0": "CC-BY-NC-ND", "License: CC0 1.0 Universal": "CC0",
+        "Licensed under the GNU Lesser General Public License v2.1": "LGPL", "SPDX-License-Identifier: AGPL-3.0-only": "AGPL",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "ISC",
+        "ISC License": "ISC", "Licensed under the Eclipse Public License 2.0": "EPL", "Licensed under the EUPL, Version 1.2": "EUPL",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0", "This work is licensed under the GNU General Public License, version 3.": "GPL"}
+    denied = ["This is not licensed under the Apache License, Version 2.0.", "It is no longer available under the MIT License."]
+    assert found_notices([*notices, *denied]) == notices
+
+
+def test_wrapped_notices_are_one_paragraph(spark):
+    wrapped = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+               "of this software and associated documentation files (the \"Software\"), to deal\n"
+               "in the Software without restriction, including without limitation the rights\n"
+               "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+               "copies of the Software, subject to the following conditions:")
+    docs = spark.createDataFrame([(1, f"A title\n\n{wrapped}\n\nThe end"), (2, "A line that is as long as a wrapped one, without an end\nReleased under the MIT License.\nMore text")],
+                                 "doc_id bigint, text string")
+    got = sorted((r.doc_id, r.paragraph, r.family, r.text) for r in license_notices(docs).collect())
+    assert got == [(1, 2, "MIT", wrapped), (2, 1, "MIT", "Released under the MIT License.")]
+
+
 def test_pieces_decode_to_the_text():
     model = PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = pa.array(["", " ", "a  b ", "x▁y", "日本語 \U0001f600", "\n\t a", "hello world"])

@@ -1,13 +1,14 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed by templates.
 
-A paragraph is one line of a text. Its features are the words and word pairs
-that licence templates use, each as a share of the paragraph, and the share that
-no template uses. Multinomial logistic regression learns the families from
-damaged copies of the templates, and the class "unknown" from paragraphs of the
-corpus. A temperature and a threshold fitted on held-out paragraphs calibrate how
-sure a family has to be. A prediction only counts if the paragraph and a template of that
-family also share enough word pairs. A short paragraph also counts, however sure the model is,
-if it is the name of a licence with usual words around it.
+A paragraph is one line of a text, or several where the text is wrapped. Its
+features are the words and word pairs that licence templates use, each as a share
+of the paragraph, and the share that no template uses. Multinomial logistic
+regression learns the families from damaged copies of the templates and from short
+notices, and the class "unknown" from paragraphs of the corpus. A temperature and a
+threshold fitted on held-out paragraphs calibrate how sure a family has to be. A
+prediction only counts if it is confirmed: the paragraph shares enough word pairs with a
+template of that family, or is the name of such a licence with usual words around it,
+and doesn't say that the licence does not apply.
 """
 
 from __future__ import annotations
@@ -20,8 +21,18 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.words import hashes, mixed, slices, split_words
 
+#: What the short names of Creative Commons licences stand for.
+CREATIVE = {
+    "CC-BY": "Attribution", "CC-BY-NC": "Attribution-NonCommercial", "CC-BY-SA": "Attribution-ShareAlike", "CC-BY-ND": "Attribution-NoDerivatives",
+    "CC-BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "CC-BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 #: Notices by which works name their licence.
 TEMPLATES = {
+    "AGPL": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
     "All-rights-reserved": [
         "All rights reserved.",
         "Copyright (c) All rights reserved.",
@@ -38,27 +49,42 @@ TEMPLATES = {
         "following conditions are met",
         "Released under the BSD 3-Clause License.",
     ],
-    "CC-BY": [
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Licensed under CC BY 4.0.",
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
     ],
-    "CC-BY-NC": [
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "Licensed under CC BY-NC 4.0.",
+    **{name: [f"This work is licensed under a Creative Commons {words} 4.0 International License.", f"Licensed under {name.replace('-', ' ', 1)} 4.0."]
+       for name, words in CREATIVE.items()},
+    "CC0": [
+        "This work is dedicated to the public domain under CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
     ],
-    "CC-BY-SA": [
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-        "Licensed under CC BY-SA 4.0.",
+    "EPL": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ],
+    "EUPL": [
+        "Licensed under the European Union Public Licence, version 1.2.",
+        "Licensed under the EUPL, Version 1.2.",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "LGPL": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files, to deal in the Software without restriction",
+        "documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to "
+        "use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom "
+        "the Software is furnished to do so, subject to the following conditions",
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -68,12 +94,20 @@ TEMPLATES = {
 NAMES = {
     "Apache-2.0": ["Apache", "Apache 2.0", "Apache-2.0", "Apache License 2.0", "Apache License, Version 2.0", "Apache License v2.0"],
     "BSD": ["BSD", "New BSD", "Simplified BSD", *(f"BSD{a}{n}-Clause" for a in " -" for n in (2, 3))],
+    "BSL-1.0": ["Boost", "BSL-1.0", "Boost Software License", "Boost Software License 1.0", "Boost Software License, Version 1.0"],
     **{family: [f"{name}{version}" for name in (family.replace("-", " ", 1), family, f"Creative Commons {words}") for version in
                 ("", " 2.0", " 2.5", " 3.0", " 4.0", "-2.0", "-2.5", "-3.0", "-4.0", " 4.0 International")]
-       for family, words in (("CC-BY", "Attribution"), ("CC-BY-NC", "Attribution-NonCommercial"), ("CC-BY-SA", "Attribution-ShareAlike"))},
-    "GPL": [f"{name}{version}" for name in ("GPL", "GNU GPL", "GNU General Public License") for version in
-            ("", "v2", "v3", " v2", " v3", " v2.0", " v3.0", " 2.0", " 3.0", ", version 2", ", version 3", "-2.0", "-3.0",
-             "-2.0-only", "-3.0-only", "-2.0-or-later", "-3.0-or-later")],
+       for family, words in CREATIVE.items()},
+    "CC0": ["CC0", "CC0 1.0", "CC0-1.0", "CC0 1.0 Universal", "Creative Commons Zero", "Creative Commons CC0"],
+    "EPL": ["EPL", "EPL 2.0", "EPL-2.0", "EPL-1.0", "Eclipse Public License", "Eclipse Public License 2.0", "Eclipse Public License, Version 2.0"],
+    "EUPL": ["EUPL", "EUPL 1.2", "EUPL-1.2", "EUPL, Version 1.2", "European Union Public Licence", "European Union Public Licence 1.2"],
+    **{family: [f"{name}{version}" for name in names for version in
+                ("", "v2", "v3", " v2", " v3", " v2.0", " v2.1", " v3.0", " 2.0", " 2.1", " 3.0", ", version 2", ", version 2.1", ", version 3",
+                 "-2.0", "-2.1", "-3.0", "-2.0-only", "-2.1-only", "-3.0-only", "-2.0-or-later", "-2.1-or-later", "-3.0-or-later")]
+       for family, names in (("AGPL", ("AGPL", "GNU AGPL", "GNU Affero General Public License")),
+                             ("GPL", ("GPL", "GNU GPL", "GNU General Public License")),
+                             ("LGPL", ("LGPL", "GNU LGPL", "GNU Lesser General Public License")))},
+    "ISC": ["ISC"],
     "MIT": ["MIT"],
     "MPL-2.0": ["MPL", "MPL 2.0", "MPL-2.0", "Mozilla Public License", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0",
                 "Mozilla Public License, version 2.0"],
@@ -81,6 +115,11 @@ NAMES = {
 BEFORE = ["", "the", "license:", "licence:", "SPDX-License-Identifier:",
           *(f"{verb}under{the}" for verb in ("", "licensed ", "released ", "distributed ", "available ") for the in ("", " the"))]
 AFTER = ["", "license", "licence"]
+#: Word pairs by which a paragraph says that a licence does not apply.
+DENIALS = [f"{no} {verb}" for no in ("not", "never", "isn't", "aren't", "longer") for verb in
+           ("licensed", "released", "distributed", "available", "under", "covered", "subject")]
+#: Lengths of wrapped lines, and the marks that end a paragraph whatever its length.
+WRAPPED, ENDS = (40, 120), r"[.!?:;]\s*$"
 FAMILIES = [*TEMPLATES, "unknown"]
 UNKNOWN = len(TEMPLATES)
 #: Shorter paragraphs can't reach a full overlap.
@@ -116,6 +155,7 @@ class LicenseModel:
         self.pairs = [np.unique(two[a:b - 1]) for a, b in zip(starts[:len(templates)], starts[1:])]
         #: Family of each short notice by the hashes of its words.
         self.short = {one[a:b].tobytes(): FAMILIES.index(f) for a, b, f in zip(starts[len(templates):-1], starts[len(templates) + 1:], short.values())}
+        self.denials = _grams(pa.array(DENIALS))[1][::2]
         self.families = np.array(families)
         self.known = np.unique(np.concatenate((one, two[inside[:-1]])))
         draw = np.random.default_rng(seed)
@@ -131,10 +171,11 @@ class LicenseModel:
             owner = " ".join(f"owner{draw.integers(1000)}" for _ in range(draw.integers(1, 4)))
             texts.append(f"{draw.choice(['Copyright (c)', 'Copyright ©', 'Copyright', '©'])} {draw.integers(1980, 2030)} {owner}. All rights reserved.")
             labels.append(FAMILIES.index("All-rights-reserved"))
-        for family in NAMES:
+        for family, names in NAMES.items():
             own = [text for text, of in short.items() if of == family]
-            texts += [own[i] for i in draw.permutation(len(own))[:2 * copies]]
-            labels += [FAMILIES.index(family)] * min(len(own), 2 * copies)
+            own = [own[i] for i in draw.permutation(len(own))[:2 * copies]] + [f"{before} {name}" for name in names for before in BEFORE[2:6]]
+            texts += own
+            labels += [FAMILIES.index(family)] * len(own)
         plain = (unlicensed.filter(pa.array((self._overlap(unlicensed) < 0.3) & (self._named(unlicensed) == UNKNOWN)))
                  if len(unlicensed) else unlicensed)
         texts += plain.to_pylist() + ["", "license", "the terms of the agreement", "this work is new"]
@@ -145,9 +186,11 @@ class LicenseModel:
         self.weights = np.zeros((x.shape[1], len(FAMILIES)))
         target = np.eye(len(FAMILIES))[y]
         share = 1 / np.bincount(y[used], minlength=len(FAMILIES)).clip(1)[y[used]] / len(FAMILIES)
-        for _ in range(200):
-            error = (_softmax(x[used] @ self.weights) - target[used]) * share[:, None]
-            self.weights -= 20 * (x[used].T @ error + 1e-5 * self.weights)
+        inputs, speed = x[used], np.zeros_like(self.weights)
+        for _ in range(300):
+            error = (_softmax(inputs @ self.weights) - target[used]) * share[:, None]
+            speed = 0.9 * speed - 20 * (inputs.T @ error + 1e-6 * self.weights)
+            self.weights += speed
         logits = x[held] @ self.weights
         self.temperature = min(np.geomspace(0.1, 10, 50), key=lambda t: -np.log(_softmax(logits / t)[np.arange(len(held)), y[held]] + 1e-12).mean())
         sure = _softmax(logits / self.temperature)[:, :UNKNOWN].max(axis=1)
@@ -202,33 +245,53 @@ class LicenseModel:
         sure = _softmax(logits / self.temperature)
         family = sure.argmax(axis=1)
         likely = (family != UNKNOWN) & (sure.max(axis=1) >= self.threshold)
-        whole = np.flatnonzero(known == total)  # only these can be short notices
-        named = np.full(len(texts), UNKNOWN)
-        named[whole] = self._named(texts.take(pa.array(whole)))
-        family = np.where(named != UNKNOWN, named, family)
-        maybe = np.flatnonzero(likely | (named != UNKNOWN))
-        overlap = np.where(named[maybe] != UNKNOWN, 1.0, self._overlap(texts.take(pa.array(maybe)), family[maybe]))
+        maybe = np.flatnonzero(likely)
+        overlap = self._confirmed(texts.take(pa.array(maybe)), family[maybe])
         maybe, overlap = maybe[overlap >= 0.6], overlap[overlap >= 0.6]
         return maybe, family[maybe], sure[maybe, family[maybe]], overlap
 
+    def _confirmed(self, texts: pa.Array, family: np.ndarray) -> np.ndarray:
+        """How much each text agrees with its family: fully for a short notice, not at all where the licence is denied."""
+        _, two, starts = _grams(texts)
+        denied = np.array([np.isin(two[a:max(a, b - 1)], self.denials).any() for a, b in zip(starts[:-1], starts[1:])], bool)
+        return np.where(denied, 0.0, np.where(self._named(texts) == family, 1.0, self._overlap(texts, family)))
+
 
 def _softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
 
 
-def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampled: int = 300) -> DataFrame:
-    """One row per licence notice: doc_id, paragraph (its line, from 0), family, probability, overlap and text.
+def paragraphs(lines: pa.Array, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """``lines`` with wrapped ones joined, and the place of each paragraph's first line; texts begin at ``starts``.
+
+    A line goes on in the next one if it has the length of a wrapped line and no
+    mark at its end, and the next one isn't blank.
+    """
+    sizes = pc.utf8_length(lines).to_numpy(zero_copy_only=False)
+    open_end = (sizes >= WRAPPED[0]) & (sizes <= WRAPPED[1]) & ~pc.match_substring_regex(lines, ENDS).to_numpy(zero_copy_only=False)
+    filled = pc.match_substring_regex(lines, r"\S").to_numpy(zero_copy_only=False)
+    begins = np.ones(len(lines), bool)
+    begins[1:] = ~(open_end[:-1] & filled[1:])
+    begins[starts[:-1]] = True
+    first = np.flatnonzero(begins)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(first, len(lines)).astype(np.int32)), lines), "\n"), first
+
+
+def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampled: int = 300, sampled_lines: int = 3000,
+                    longest: int = 2000) -> DataFrame:
+    """One row per licence notice: doc_id, paragraph (its first line, from 0), family, probability, overlap and text.
 
-    Every line of every text is classified. The class "unknown" learns from
-    the paragraphs of ``sampled`` documents, chosen by a hash of their ids.
-    Null, empty and blank texts have no notices; repeated rows have theirs
-    each. An empty table gives an empty result. Other columns are not read.
+    Every paragraph of every text is classified. The class "unknown" learns from
+    ``sampled_lines`` lines of less than ``longest`` characters, out of
+    ``sampled`` documents, all chosen by hashes. Null, empty and blank texts have
+    no notices; repeated rows have theirs each. An empty table gives an empty
+    result. Other columns are not read.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     chosen = rows.select("doc_id").filter("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sampled)
     sample = (rows.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.explode(F.split("text", "\n")).alias("line"))
-              .filter("length(line) < 2000").orderBy(F.xxhash64("line")).limit(10 * sampled).toArrow())
+              .filter(F.length("line") < longest).orderBy(F.xxhash64("line")).limit(sampled_lines).toArrow())
     model = LicenseModel(sample["line"].combine_chunks() if sample.num_rows else pa.array([], pa.string()))
     names = pa.array(FAMILIES)
 
@@ -238,13 +301,21 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for texts in slices(batch.column("text")):
                 lists = pc.split_pattern(texts, "\n")
                 starts = lists.offsets.to_numpy().astype(np.int64)
-                lines = lists.values.slice(starts[0], starts[-1] - starts[0])
-                starts = starts - starts[0]
-                at, family, sure, overlap = model.predict(lines)
-                doc = np.searchsorted(starts, at, side="right") - 1
+                lines, starts = lists.values.slice(starts[0], starts[-1] - starts[0]), starts - starts[0]
+                joined, first = paragraphs(lines, starts)
+                at, *found = model.predict(joined)
+                # Where several lines together are no notice, one of them may be.
+                several = np.diff(np.append(first, len(lines))) > 1
+                several[at] = False
+                single = np.flatnonzero(np.repeat(several, np.diff(np.append(first, len(lines)))))
+                more, *others = model.predict(lines.take(pa.array(single)))
+                line = np.concatenate((first[at], single[more]))
+                family, sure, overlap = (np.concatenate(x) for x in zip(found, others))
+                text = pa.concat_arrays([joined.take(pa.array(at)), lines.take(pa.array(single[more]))])
+                doc = np.searchsorted(starts, line, side="right") - 1
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").take(pa.array(done + doc)), pa.array((at - starts[doc]).astype(np.int32)),
-                    names.take(pa.array(family)), pa.array(sure), pa.array(overlap), lines.take(pa.array(at)),
+                    batch.column("doc_id").take(pa.array(done + doc)), pa.array((line - starts[doc]).astype(np.int32)),
+                    names.take(pa.array(family)), pa.array(sure), pa.array(overlap), text,
                 ], ["doc_id", "paragraph", "family", "probability", "overlap", "text"])
                 done += len(texts)
 
