@@ -80,7 +80,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000, date:
     rows = rows.withColumn("sha", F.when(F.octet_length("payload") >= least_bytes, F.sha2("payload", 256)))
     first = (rows.filter("sha is not null").groupBy("sha").agg(F.count("*").alias("n"), F.max("page_id").alias("first_id"))
              .filter("n > 1").drop("n"))
-    planned = (rows.join(first, "sha", "left")
+    # A page too small to be referred to gets a key of its own, so these pages don't meet in one task.
+    planned = (rows.withColumn("sha", F.coalesce("sha", F.hex(F.xxhash64("page_id", "url", "payload")))).join(first, "sha", "left")
                .select("page_id", "url", F.col("payload").cast("binary").alias("payload"), "first_id",
                        (F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))).alias("revisit")))
 
