@@ -156,11 +156,37 @@ def duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "text_sha256", *KEY)
 
 
+def without_rows(rows: DataFrame, gone: DataFrame, key: list[str], filter_bits: int = 24) -> DataFrame:
+    """``rows`` whose ``key`` (null being a value) isn't in ``gone``.
+
+    A bit map of fixed size tells most rows that stay; only the others are
+    joined, so texts that stay aren't shuffled.
+    """
+    slots = _repeated_slots(gone.select(F.xxhash64(*key).alias("print_a")), filter_bits)
+
+    @arrow_udf("boolean")
+    def may_go(hashes: pa.Array) -> pa.Array:
+        at = hashes.to_numpy(zero_copy_only=False) & ((1 << filter_bits) - 1)
+        return pa.array((slots[at >> 6] >> (at & 63)) & 1 == 1)
+    marked = rows.withColumn("_may_go", may_go(F.xxhash64(*key)))
+    looked_up = gone.select(*(F.col(c).alias(f"_{c}") for c in key))
+    stays = marked.filter("_may_go").join(looked_up, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key], "left_anti")
+    return marked.filter("not _may_go").union(stays).drop("_may_go")
+
+
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row for each different text, all columns as they were."""
-    kept = (duplicate_texts(docs, id_col, text_col).filter("kept")
-            .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")))
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"),
-                       F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("sha"))
-    return (rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("sha") == F.col("_sha")), "left_semi")
-            .dropDuplicates(["doc_id", "sha"]).select("row.*"))
+    """``docs`` with one row for each different text, all columns as they were.
+
+    Null counts as empty. Of equal texts the row with the largest id stays (null
+    ids are the smallest), and any one of those that share it. An empty table
+    gives an empty result.
+    """
+    key = ["doc_id", "sha"]
+    copies = stored(duplicate_texts(docs, id_col, text_col).filter("group_size > 1")
+                    .groupBy("doc_id", F.col("text_sha256").alias("sha")).agg(F.max("kept").alias("stays"), F.count("*").alias("n")))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("sha"))
+    kept = without_rows(rows, copies.filter("not stays or n > 1"), key)
+    repeated = copies.filter("stays and n > 1").select(*(F.col(c).alias(f"_{c}") for c in key))
+    if not repeated.isEmpty():  # rows that share id and text: one of them stays
+        kept = kept.union(rows.join(repeated, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key], "left_semi").dropDuplicates(key))
+    return kept.select("row.*")
