@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tillroll.llm.components import components
+from tillroll.llm.components import components, joined_spread
+from tillroll.llm.exact_dedup import without_rows
 from tillroll.llm.scratch import stored
 from tillroll.llm.words import mixed, shingle_sets, slices
 
@@ -43,7 +44,6 @@ LANES = SIGNATURE_WORDS * 64 // LOW_BITS
 MARGIN = 0.25
 BLOCK = 256
 SKETCH = "struct<n_shingles: bigint, set_a: bigint, set_b: bigint, bands: array<bigint>, signature: binary>"
-FULL_SET = "struct<set_a: bigint, set_b: bigint, shingles: binary>"
 
 
 def _factors(count: int, seed: int) -> np.ndarray:
@@ -121,14 +121,15 @@ def sketcher(bands: int) -> Callable[[pa.Array], pa.Array]:
     return sketch
 
 
-def full_set(texts: pa.Array) -> pa.Array:
-    parts = []
-    for part in slices(texts):
-        sets = shingle_sets(part)
-        a, b = set_digest(sets)
-        parts.append(pa.StructArray.from_arrays(
-            [pa.array(a), pa.array(b), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_a", "set_b", "shingles"]))
-    return pa.concat_arrays(parts)
+def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle sets of ``text``, handed on in small batches, since a set takes more room than its text."""
+    for batch in batches:
+        done = 0
+        for texts in slices(batch.column("text")):
+            own = batch.slice(done, len(texts))
+            yield pa.RecordBatch.from_arrays([own.column("node"), own.column("signature"), pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())],
+                                             ["node", "signature", "shingles"])
+            done += len(texts)
 
 
 def linked_in_block(nodes: np.ndarray, sides: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray],
@@ -229,19 +230,20 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, percent: int, block: i
               .select("node", "block", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("unit")))
     placed = stored(placed)
 
+    # Candidates are found by id and text hash, so only their sets are made a second time.
     wanted = (placed.select("node").distinct().join(classes, "node")
-              .select("node", "signature", F.col("first.doc_id").alias("_id"), F.col("set_a").alias("_a"), F.col("set_b").alias("_b")))
-    sets = (rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .select("node", "signature", "_a", "_b", arrow_udf(full_set, FULL_SET)("text").alias("s"))
-            .filter("s.set_a = _a and s.set_b = _b").select("node", "signature", "s.shingles"))
+              .select("node", "signature", F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash")))
+    sets = (rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
+            .select("node", "signature", "text").mapInArrow(full_sets, "node bigint, signature binary, shingles binary")
+            .dropDuplicates(["node"]))
     links = (placed.join(sets, "node").repartition("unit").sortWithinPartitions("unit")
              .mapInArrow(_forests(percent), "a bigint, b bigint"))
     roots = components(links)
 
     labelled = (classes.select("node", "first", *key).join(roots, "node", "left")
                 .withColumn("root", F.coalesce("root", "node")))
-    leads = labelled.groupBy("root").agg(F.min("first").alias("lead"))
-    found = labelled.join(leads, "root").select(*key, "lead")
+    leads = labelled.groupBy("root").agg(F.min("first").alias("lead"), F.count("*").alias("n"))
+    found = joined_spread(labelled, leads, "root", classes.count()).select(*key, "lead")
     return sketches.select("doc_id", "text_hash", *key).join(found, key, "left").select("doc_id", "text_hash", "n_shingles", "lead")
 
 
@@ -271,6 +273,6 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     """
     gone = (_grouped(docs, id_col, text_col, percent, BLOCK)
             .filter("lead IS NOT NULL AND NOT (doc_id <=> lead.doc_id AND text_hash = lead.text_hash)")
-            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
+            .select("doc_id", "text_hash").distinct())
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))
-    return rows.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left_anti").select("row.*")
+    return without_rows(rows, stored(gone), ["doc_id", "text_hash"]).select("row.*")
