@@ -14,7 +14,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -58,18 +58,24 @@ class Encoder:
         merges = {bytes(letters[c] for c in token): i
                   for token, i in json.loads(definition)["model"]["vocab"].items() if token not in SPECIAL}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=SPECIAL)
-        self.slow = tokenizers.Tokenizer.from_buffer(definition)
-        self.slow.encode_special_tokens = self.plain = plain
+        self.definition, self.plain = definition, plain
         self.spelled = [b""] * (max(SPECIAL.values()) + 1)
         for token, i in [*merges.items(), *((k.encode(), v) for k, v in SPECIAL.items())]:
             self.spelled[i] = token
         self.sizes = np.array([len(token) for token in self.spelled], np.int64)
 
+    @cached_property
+    def exact(self) -> tokenizers.Tokenizer:
+        """The slower tokenizer that takes every text, made only when one needs it."""
+        tokenizer = tokenizers.Tokenizer.from_buffer(self.definition)
+        tokenizer.encode_special_tokens = self.plain
+        return tokenizer
+
     def encode(self, text: str) -> np.ndarray:
         try:
             ids = self.encoding.encode_ordinary(text) if self.plain else self.encoding.encode(text, allowed_special="all")
         except ValueError:  # the fast splitter gives up on very long runs of white space
-            ids = self.slow.encode(text, add_special_tokens=False).ids
+            ids = self.exact.encode(text, add_special_tokens=False).ids
         return np.array(ids, np.uint32)
 
     def _parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,6 +15,14 @@ import pyarrow.compute as pc
 SLICE_BYTES = 3 << 20
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the C library of most Linux systems has it
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of ``texts`` (null becomes empty) of about ``max_bytes``, at least one row each."""
     texts = pc.fill_null(texts, "")
@@ -24,7 +33,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield texts.slice(start, stop - start)
         start = stop
-    pa.default_memory_pool().release_unused()  # workers live on between tasks
+    release_memory()
 
 
 class Words(NamedTuple):
