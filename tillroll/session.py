@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     # Split a hot key's partition also where an aggregate on the same key follows the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Long texts: a batch sent to a Python worker stays small on both sides.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.ui.enabled": "false",
 }
 
