@@ -15,7 +15,6 @@ a task nor the driver holds the counts of the whole corpus.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
