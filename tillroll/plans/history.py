@@ -3,8 +3,8 @@
 The sales fact is maintained the way the daily job does it: after a day is
 loaded, the fact rows of carts dated on or after the previous high-water mark
 are replaced by key, and older rows are left alone.  A full refresh rebuilds
-from scratch.  The fact is stored by order month, and each step writes only the
-months that it changes; a restart resumes after the last completed day.
+from scratch.  The fact is stored by order month, and a step writes only the
+months that it changes.  A replay finds what all days' steps write in one pass.
 
 The product and user histories (type-2 snapshots) are derived in one pass.
 Between two runs the cleaned state of a key changes only if the key is in
@@ -19,7 +19,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +34,7 @@ from tillroll.sources.statestore import StateStore, work_root
 from tillroll.sources.tables import RawState, read_feeds
 from tillroll.warehouse.fact import CHANGES_SCHEMA, FACT_COLUMNS, FACT_KEY, MonthlyFact, step_changes
 from tillroll.warehouse.raw import RawTables
+from tillroll.warehouse.steps import all_step_changes, net_changes, versions
 
 NO_MARK = dt.date(1900, 1, 1)
 
@@ -88,8 +88,9 @@ def fact_step(fact: MonthlyFact, state: RawState, folder: str) -> tuple[MonthlyF
 class FactReplay:
     """The incremental fact over every day of a :class:`Replay`.
 
-    Each loaded day has one folder with the rows that its step wrote and the
-    months that hold them. A restart resumes after the last recorded day.
+    The rows that the days' steps write are found and stored in one pass, then
+    the months that hold them are written. A restart goes on after the last
+    recorded stage.
     """
 
     def __init__(self, spark: SparkSession, loads: Replay, work: str):
@@ -104,31 +105,37 @@ class FactReplay:
             first = fact_of(read_initial_state(self.spark, self.loads.raw_root))
             done["first"] = {"months": MonthlyFact.write(first, folder).months}
             self.store.record("first", done["first"])
-        fact = MonthlyFact(self.spark, done["first"]["months"])
-        for day, status, tables in self.loads.tables_by_day():
-            key = f"day={day}"
-            if status != "loaded":
-                continue
-            if key not in done:
-                folder = self.store.new_folder("steps", key)
-                done[key] = {"months": fact_step(fact, tables.state(), folder)[0].months, "changes": f"{folder}/changes", "day": day.isoformat()}
-                self.store.record(key, done[key])
-            fact = MonthlyFact(self.spark, done[key]["months"])
-        return fact.read()
+        if "changes" not in done:
+            folder = self.store.new_folder("steps", "changes")
+            self._changes().write.parquet(folder)
+            done["changes"] = {"folder": folder}
+            self.store.record("changes", done["changes"])
+        if "last" not in done:
+            folder = self.store.new_folder("steps", "last")
+            net_changes(self.changes_with_old()).write.parquet(f"{folder}/net")
+            net = self.spark.read.parquet(f"{folder}/net")
+            done["last"] = {"months": self.first().replaced(net, f"{folder}/months").months}
+            self.store.record("last", done["last"])
+        return MonthlyFact(self.spark, done["last"]["months"]).read()
+
+    def _changes(self) -> DataFrame:
+        days, loaded = self.loads.loaded_rows()
+        start = read_initial_state(self.spark, self.loads.raw_root).tables()
+        columns = {"raw_carts": ["cart_id", "user_id", "date"], "raw_cart_items": ["cart_id", "product_id", "quantity"], "raw_products": ["product_id", "price"]}
+        return all_step_changes(*(versions(start[name], loaded[name], columns[name]) for name in columns),
+                                high_water_mark_value(self.first().read()), days)
 
     def first(self) -> MonthlyFact:
         """The fact before any landing day, after :meth:`run`."""
         return MonthlyFact(self.spark, self.store.records()["first"]["months"])
 
-    def steps(self) -> list[tuple[dt.date, MonthlyFact, DataFrame]]:
-        """Each loaded day with the fact after it and the changes of its step, after :meth:`run`."""
-        return [(dt.date.fromisoformat(r["day"]), MonthlyFact(self.spark, r["months"]), self.spark.read.schema(CHANGES_SCHEMA).parquet(r["changes"]))
-                for _, r in sorted(self.store.records().items()) if "day" in r]
+    def changes_with_old(self) -> DataFrame:
+        """:meth:`changes` with the values that each row replaced."""
+        return self.spark.read.schema(f"land_date date, {CHANGES_SCHEMA}").parquet(self.store.records()["changes"]["folder"])
 
     def changes(self) -> DataFrame:
         """The rows that each loaded day's step inserted or replaced, after :meth:`run`."""
-        parts = [rows.select(F.lit(day).alias("land_date"), *FACT_COLUMNS, "action", "changed") for day, _, rows in self.steps()]
-        return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], f"land_date date, {CHANGES_SCHEMA}").drop("old")
+        return self.changes_with_old().drop("old")
 
 
 def fact_inputs(root: str) -> list[str]:
@@ -136,7 +143,7 @@ def fact_inputs(root: str) -> list[str]:
 
 
 def fact_replay(spark: SparkSession, root: str) -> FactReplay:
-    return FactReplay(spark, replay(spark, root), work_root(spark, "fact-steps", *fact_inputs(root)))
+    return FactReplay(spark, replay(spark, root), work_root(spark, "fact-replay", *fact_inputs(root)))
 
 
 def fct_sales_replay(spark: SparkSession, root: str) -> DataFrame:

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tillroll.operators.flatten import (explode_cart_items, flatten_carts,
                                         flatten_products, flatten_users)
@@ -28,11 +31,20 @@ from tillroll.warehouse.raw import RawTables
 TABLES = ["raw_products", "raw_users", "raw_carts", "raw_cart_items"]
 
 
+#: Days that a replay loads in one pass; a stop loses at most the work on these.
+DAYS_AT_ONCE = 10
+
+
 def run_time_of(day: dt.date) -> dt.datetime:
     """The load time used for a landing day: 06:00 UTC of that day."""
     return dt.datetime(day.year, day.month, day.day, 6, 0, 0)
 
 
+def run_time_column(day: str) -> Column:
+    """:func:`run_time_of` for a column of landing days."""
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.lit(6), F.lit(0), F.lit(0))
+
+
 def read_initial_state(spark: SparkSession, root: str) -> RawState:
     """Stored raw tables, or typed empty tables where none exist yet."""
     tables = {}
@@ -70,6 +82,15 @@ def flatten_day(feeds: dict[str, DataFrame], day) -> DayBatch:
     )
 
 
+def flatten_days(feeds: dict[str, DataFrame], days: Sequence[dt.date]) -> dict[str, DataFrame]:
+    """Flattened rows of several landing days, per raw table, with their ``land_date``."""
+    # The latest landing of each day, found among these days alone.
+    batches = {entity: all_batches(feed.where(F.col("land_date").isin(list(days)))) for entity, feed in feeds.items()}
+    keep = ["land_date"]
+    return {"raw_products": flatten_products(batches["products"], keep), "raw_users": flatten_users(batches["users"], keep),
+            "raw_carts": flatten_carts(batches["carts"], keep), "raw_cart_items": explode_cart_items(batches["carts"], keep)}
+
+
 def day_problems(feeds: dict[str, DataFrame], day) -> DataFrame:
     """Invalid records of one day's batches, all entities."""
     out = None
@@ -207,10 +228,10 @@ REPLAY_SCHEMA = "land_date date, status string, products bigint, users bigint, c
 class Replay:
     """Catch-up loader over every landing day, resumable after a stop.
 
-    Each loaded day's rows are written to a new folder under ``<work>/days`` and committed;
-    each completed day (loaded or rejected) is recorded under ``<work>/progress``, with the
-    folders that make up the tables after it.  A restart skips recorded days and continues
-    from the tables that the last one left.
+    Days are loaded in order, up to ``DAYS_AT_ONCE`` in one pass. Their rows are written to a new folder
+    under ``<work>/days``, apart for each day, and committed; each completed day (loaded or rejected) is
+    recorded under ``<work>/progress``, with the folders that make up the tables after it.  A restart
+    skips recorded days and continues from the tables that the last one left.
     """
 
     def __init__(self, spark: SparkSession, raw_root: str, feeds: dict[str, DataFrame], work: str):
@@ -219,22 +240,42 @@ class Replay:
         self.feeds = feeds
         self.store = StateStore(spark, work)
 
+    @cached_property
+    def plan(self) -> list[tuple[dt.date, bool]]:
+        """Every landing day and whether it loads, found in one pass over the feeds."""
+        return loadable_days(self.feeds)
+
     def run(self, stop_after: int | None = None) -> list[dict]:
         done = self.store.records()
-        # Validation of all days at once: one pass over the feeds.
-        plan = loadable_days(self.feeds)
         tables = self.final_tables()
-        todo = [(day, loads) for day, loads in plan if f"day={day}" not in done]
-        for day, loads in todo[:stop_after]:
-            key = f"day={day}"
-            if loads:
-                folder = self.store.new_folder("days", key)
-                tables, _ = tables.load(flatten_day(self.feeds, day).tables(), run_time_of(day), folder)
-                tables = tables.compacted(f"{folder}/whole")
-            rows = {name.removeprefix("raw_"): n for name, n in tables.rows().items()}
-            self.store.record(key, dict(rows, land_date=str(day), status="loaded" if loads else "rejected", tables=tables.record()))
+        todo = [(day, loads) for day, loads in self.plan if f"day={day}" not in done][:stop_after]
+        for part in (todo[k:k + DAYS_AT_ONCE] for k in range(0, len(todo), DAYS_AT_ONCE)):
+            days, after, folder = [day for day, loads in part if loads], {}, None
+            if days:
+                folder = self.store.new_folder("days", f"day={days[0]}")
+                after = dict(zip(days, tables.load_days(flatten_days(self.feeds, days), days, run_time_column("land_date"), folder)))
+                after[days[-1]] = after[days[-1]].compacted(f"{folder}/whole")
+            for day, loads in part:
+                tables = after.get(day, tables)
+                rows = {name.removeprefix("raw_"): n for name, n in tables.rows().items()}
+                self.store.record(f"day={day}", dict(rows, land_date=str(day), status="loaded" if loads else "rejected",
+                                                     tables=tables.record(), folder=folder if loads else None))
         done = self.store.records()
-        return [done[f"day={day}"] for day, _ in plan if f"day={day}" in done]
+        return [done[f"day={day}"] for day, _ in self.plan if f"day={day}" in done]
+
+    def loaded_rows(self) -> tuple[list[dt.date], dict[str, DataFrame]]:
+        """The recorded days that were loaded, and the rows that they brought for each table, with their ``land_date``."""
+        folders = {}
+        for _, r in sorted(self.store.records().items()):
+            if r["folder"]:
+                folders.setdefault(r["folder"], []).append(dt.date.fromisoformat(r["land_date"]))
+        rows = {}
+        for name, (schema, _) in RAW_TABLES.items():
+            read = self.spark.read.schema(StructType([*schema.fields, StructField("land_date", DateType())]))
+            # A stop may leave days in a folder that were not recorded and so were loaded again.
+            parts = [read.parquet(f"{folder}/{name}").where(F.col("land_date").isin(days)) for folder, days in folders.items()]
+            rows[name] = reduce(DataFrame.union, parts or [empty_table(self.spark, name).withColumn("land_date", F.lit(None).cast("date"))])
+        return sorted(sum(folders.values(), [])), rows
 
     def final_tables(self) -> RawTables:
         """The tables after the last recorded day, or the initial ones."""
@@ -244,11 +285,6 @@ class Replay:
     def final_state(self) -> RawState:
         return self.final_tables().state()
 
-    def tables_by_day(self) -> list[tuple[dt.date, str, RawTables]]:
-        """(day, status, tables after the day) for every recorded day, in order."""
-        return [(dt.date.fromisoformat(r["land_date"]), r["status"], RawTables.from_record(self.spark, r["tables"]))
-                for _, r in sorted(self.store.records().items())]
-
 
 def latest_per_key(initial: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``initial`` and ``changes`` (ordered by ``_order``), the last one per key.
@@ -281,12 +317,8 @@ def state_after(initial: RawState, batches: dict[str, DataFrame]) -> RawState:
     its row in the last day that carries it, stamped with that day's load time,
     or its initial row.
     """
-    d = F.col("land_date")
-    stamp = F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.lit(6), F.lit(0), F.lit(0)) \
-        .cast("timestamp")
-
     def stamped(df: DataFrame) -> DataFrame:
-        return df.withColumn("_ingested_at", stamp).withColumnRenamed("land_date", "_order")
+        return df.withColumn("_ingested_at", run_time_column("land_date").cast("timestamp")).withColumnRenamed("land_date", "_order")
 
     keep = ["land_date"]
     return RawState(
@@ -318,7 +350,7 @@ def caught_up_state(spark: SparkSession, root: str) -> RawState:
 def replay(spark: SparkSession, root: str) -> Replay:
     """The replay of the feeds at ``root`` over the raw tables at ``root``, run to the end."""
     feeds = read_feeds(spark, root)
-    r = Replay(spark, root, feeds, work_root(spark, "replay", *(f"{root}/{n}.parquet" for n in
+    r = Replay(spark, root, feeds, work_root(spark, "catch-up", *(f"{root}/{n}.parquet" for n in
                                                                   TABLES + ["feed_products", "feed_users", "feed_carts"])))
     r.run()
     return r

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.plans.history import FactReplay, fact_inputs, fact_replay
 from tillroll.plans.models import build_models
@@ -13,7 +14,7 @@ from tillroll.warehouse.totals import Totals
 
 
 class TotalsReplay:
-    """The totals after the first fact and after every step of a :class:`FactReplay`; resumable."""
+    """The totals of the first fact, brought up to date with what the steps of a :class:`FactReplay` changed; resumable."""
 
     def __init__(self, spark: SparkSession, steps: FactReplay, work: str):
         self.spark = spark
@@ -22,23 +23,28 @@ class TotalsReplay:
 
     def run(self) -> Totals:
         self.steps.run()
-        done, totals = self.store.records(), Totals()
-        days = [(f"day={day}", changes) for day, _, changes in self.steps.steps()]
-        for key, changes in [("first", all_new(self.steps.first().read())), *days]:
-            if key not in done:
-                folder = self.store.new_folder("totals", key)
-                done[key] = totals.after(changes, folder).compacted(self.spark, f"{folder}/whole").record()
-                self.store.record(key, done[key])
-            totals = Totals.from_record(done[key])
-        return totals
+        return self._updated("last", self.steps.changes_with_old())
 
     def after(self, day) -> Totals:
         """The totals as they were after a loaded day, after :meth:`run`."""
-        return Totals.from_record(self.store.records()[f"day={day}"])
+        return self._updated(f"day={day}", self.steps.changes_with_old().where(F.col("land_date") <= F.lit(day).cast("date")))
+
+    def _updated(self, key: str, changes: DataFrame) -> Totals:
+        """The first totals with ``changes`` on top. Old and new values of a sale cancel out, so many steps count like one."""
+        first = self._stored("first", Totals(), all_new(self.steps.first().read()))
+        return self._stored(key, first, changes)
+
+    def _stored(self, key: str, before: Totals, changes: DataFrame) -> Totals:
+        done = self.store.records()
+        if key not in done:
+            folder = self.store.new_folder("totals", key)
+            done[key] = before.after(changes, folder).compacted(self.spark, f"{folder}/whole").record()
+            self.store.record(key, done[key])
+        return Totals.from_record(done[key])
 
 
 def totals_replay(spark: SparkSession, root: str) -> TotalsReplay:
-    return TotalsReplay(spark, fact_replay(spark, root), work_root(spark, "totals", *fact_inputs(root)))
+    return TotalsReplay(spark, fact_replay(spark, root), work_root(spark, "kept-totals", *fact_inputs(root)))
 
 
 def current_revenue_by_title_job(spark: SparkSession, root: str) -> DataFrame:

@@ -9,11 +9,13 @@ the cost of rewriting stays in proportion to the rows that were loaded.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
 from tillroll.functions.dates import moment
 from tillroll.operators.upsert import upsert
@@ -56,6 +58,13 @@ class Layers:
         changes = spark.read.schema(StructType([*schema.fields, StructField("_new", BooleanType()), StructField("_load", StringType())])).parquet(*self.days)
         return upsert(base, last_rows(changes.drop("_new"), keys), keys)
 
+    def keys(self, spark: SparkSession) -> DataFrame:
+        """The keys of the table; one that was loaded again stands here more than once."""
+        schema, keys = RAW_TABLES[self.name]
+        parts = [conform(spark.read.parquet(self.base), schema).select(*keys)] if self.base else []
+        parts += [spark.read.schema(schema).parquet(*self.days).select(*keys)] if self.days else []
+        return reduce(DataFrame.union, parts) if parts else empty_table(spark, self.name).select(*keys)
+
 
 class RawTables:
     """The four raw tables, as they are after some load."""
@@ -107,7 +116,7 @@ class RawTables:
             rows = batch[name]
             if "_ingested_at" in schema.names:
                 rows = rows.withColumn("_ingested_at", moment(run_ts).cast("timestamp"))
-            known = (layer.read(self.spark).select(*keys).join(rows.select(*keys), keys, "left_semi").distinct()
+            known = (layer.keys(self.spark).join(rows.select(*keys), keys, "left_semi").distinct()
                      .withColumn("_known", F.lit(True)))
             seen = Observation(f"load_{name}")
             (rows.join(known, keys, "left")
@@ -121,6 +130,35 @@ class RawTables:
         store.commit(folder)
         return RawTables(self.spark, layers), report
 
+    def load_days(self, batches: dict[str, DataFrame], days: Sequence[dt.date], run_time: Column, folder: str) -> list[RawTables]:
+        """The tables after each of ``days``, as if one had been loaded after the other.
+
+        ``batches`` hold the rows of all these days, with their ``land_date``; ``run_time``
+        is the time of a row's load. Every table is written in one pass, with one folder
+        for each day, and its new keys are counted on the first day that brings them.
+        """
+        store = StateStore(self.spark, folder)
+        after = [{} for _ in days]
+        for name, layer in self.layers.items():
+            schema, keys = RAW_TABLES[name]
+            rows = batches[name]
+            if "_ingested_at" in schema.names:
+                rows = rows.withColumn("_ingested_at", run_time.cast("timestamp"))
+            (rows.select(*schema.names, F.date_format(run_time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("_load"), "land_date")
+             .hint("rebalance", "land_date")  # a day's rows in few files, a large day in several tasks
+             .write.partitionBy("land_date").parquet(f"{folder}/{name}"))
+            written = self.spark.read.schema(StructType([*schema.fields, StructField("land_date", DateType())])).parquet(f"{folder}/{name}")
+            total = dict(written.groupBy("land_date").count().collect())  # one row per day, here and below
+            new = dict(written.groupBy(*keys).agg(F.min("land_date").alias("land_date")).join(layer.keys(self.spark), keys, "left_anti")
+                       .groupBy("land_date").count().collect())
+            for k, day in enumerate(days):
+                if day in total:
+                    layer = replace(layer, days=(*layer.days, f"{folder}/{name}/land_date={day}"), rows=layer.rows + new.get(day, 0),
+                                    changed=layer.changed + total[day])
+                after[k][name] = layer
+        store.commit(folder)
+        return [RawTables(self.spark, layers) for layers in after]
+
     def compacted(self, folder: str) -> RawTables:
         """The same tables, with those written in full below ``folder`` whose changed rows are many."""
         layers = {}
