@@ -28,6 +28,12 @@ def test_recommendations_equal_sql(spark, request, tables):
     assert_same(recommend.product_recommendations_job(spark, root), root, recommend.PRODUCT_RECOMMENDATIONS_SQL)
 
 
+def test_recommendations_do_not_depend_on_how_partners_are_found(spark, sf001):
+    fact = history.fact_of(read_initial_state(spark, sf001)).cache()
+    by_list, mixed, by_join = (rows_of(recommend.product_recommendations(fact, many=many).collect()) for many in (1000, 8, 0))
+    assert by_list and by_list == mixed == by_join
+
+
 def test_sales_take_the_price_of_their_day(spark):
     at = lambda day, hour=6: dt.datetime(2024, 3, day, hour)
     versions = spark.createDataFrame([(1, at(1, 0), Decimal("1.00")), (1, at(3), Decimal("2.00")), (1, at(5), None)],

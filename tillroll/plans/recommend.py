@@ -24,22 +24,34 @@ def similar_products(fact: DataFrame, min_carts: int = 3) -> DataFrame:
     return pairs.select(ways.alias("way"), "similarity").select("way.*", "similarity")
 
 
-def product_recommendations(fact: DataFrame, most: int = 5) -> DataFrame:
+def product_recommendations(fact: DataFrame, most: int = 5, many: int = 100) -> DataFrame:
     """Up to ``most`` products per customer that they haven't bought, most similar to a bought one first.
 
-    A customer who bought n products needs only the n + ``most`` best partners
-    of each: at least ``most`` of these aren't bought yet and come before any
-    later partner. This bounds the candidates of a best-seller's many buyers.
+    Of each bought product's partners, only the best ``most`` that aren't bought yet
+    can count. A customer who bought n products finds them among the first n + ``most``.
+    They are picked at once where a customer bought up to ``many`` products, whose
+    list is then short; for others, such as guest accounts, bought ones are joined away.
     """
     bought = fact.where(F.col("customer_id").isNotNull()).select("customer_id", "product_id").distinct()
     sizes = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_bought"))
     best_first = Window.partitionBy("product_id").orderBy(F.desc("similarity"), "other_id")
-    partners = similar_products(fact).withColumn("place", F.row_number().over(best_first))
-    candidates = (bought.join(sizes, "customer_id").join(partners, "product_id")
-                  .where(F.col("place") <= F.col("n_bought") + most)
-                  .groupBy("customer_id", F.col("other_id").alias("candidate"))
-                  .agg(F.max(F.struct("similarity", (-F.col("product_id")).alias("minus_id"))).alias("best")))
-    new = candidates.join(bought.withColumnRenamed("product_id", "candidate"), ["customer_id", "candidate"], "left_anti")
+    partners = similar_products(fact).withColumn("place", F.row_number().over(best_first)).checkpoint()
+
+    owned = (bought.join(sizes.where(F.col("n_bought") <= many), "customer_id").groupBy("customer_id")
+             .agg(F.collect_list("product_id").alias("owned")))
+    first = (partners.where(F.col("place") <= many + most).groupBy("product_id")
+             .agg(F.sort_array(F.collect_list(F.struct("place", "other_id", "similarity"))).alias("first")))
+    unknown = F.filter(F.slice("first", 1, F.size("owned") + most), lambda x: ~F.array_contains("owned", x.other_id))
+    few = (owned.select("customer_id", "owned", F.explode("owned").alias("product_id")).join(first, "product_id")
+           .select("customer_id", "product_id", F.explode(F.slice(unknown, 1, most)).alias("partner"))
+           .select("customer_id", "product_id", F.col("partner.other_id").alias("candidate"), "partner.similarity"))
+    lots = (bought.join(sizes.where(F.col("n_bought") > many), "customer_id").join(partners, "product_id")
+            .where(F.col("place") <= F.col("n_bought") + most)
+            .select("customer_id", "product_id", F.col("other_id").alias("candidate"), "similarity")
+            .join(bought.withColumnRenamed("product_id", "candidate"), ["customer_id", "candidate"], "left_anti"))
+
+    new = (few.unionByName(lots).groupBy("customer_id", "candidate")
+           .agg(F.max(F.struct("similarity", (-F.col("product_id")).alias("minus_id"))).alias("best")))
     order = Window.partitionBy("customer_id").orderBy(F.desc("best.similarity"), "candidate")
     return (new.withColumn("position", F.row_number().over(order)).where(F.col("position") <= most)
             .select("customer_id", "position", F.col("candidate").alias("product_id"),
