@@ -15,8 +15,13 @@ from tillroll.plans.models import build_models, fct_sales, stg_products
 from tillroll.sources.statestore import StateStore, work_root
 from tillroll.sources.tables import read_raw_state, read_table
 
-#: Rows of the larger table in one bucket, some 500 MB.
-BUCKET_ROWS = 50_000_000
+#: Rows of the larger table in one bucket, which one task holds in memory to sort and join them.
+BUCKET_ROWS = 4_000_000
+
+
+def bucket_count(rows: int) -> int:
+    """Buckets for tables of which the larger has ``rows`` rows."""
+    return max(1, -(-rows // BUCKET_ROWS))
 
 
 def store_buckets(df: DataFrame, folder: str, key: str, buckets: int) -> None:
@@ -47,7 +52,7 @@ def store_orders(spark: SparkSession, root: str, store: StateStore) -> dict:
     m = build_models(read_raw_state(spark, root))
     rows = read_table(spark, root, "raw_cart_items").count()
     folder = store.new_folder("orders", "buckets")
-    record = {"folder": store.qualified(folder), "buckets": max(1, -(-rows // BUCKET_ROWS))}
+    record = {"folder": store.qualified(folder), "buckets": bucket_count(rows)}
     store_buckets(m.stg_carts, f"{record['folder']}/carts", "cart_id", record["buckets"])
     store_buckets(m.stg_cart_items, f"{record['folder']}/lines", "cart_id", record["buckets"])
     return record
