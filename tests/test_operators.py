@@ -145,6 +145,21 @@ def test_classify_reports_first_reason(spark):
     assert got[bodies[11]] is None
 
 
+def test_carts_in_plain_writing_skip_the_detailed_tests(spark):
+    from tillroll.functions.json import parsed_body
+    from tillroll.operators.validate import _line_texts, _sound_cart
+    # Made-up carts: the first three are sound in plain writing, the others need the detailed tests.
+    bodies = ['{"id": 1, "userId": 5, "date": "2024-03-01", "products": [{"productId": 3, "quantity": 2}]}',
+              '{"id": 2, "userId": "5", "products": []}', '{"id": 3, "userId": 5}',
+              '{"id": 4, "userId": 5, "products": [{"productId": 3, "quantity": 1.5}]}',
+              '{"id": 5, "userId": true}', '{"id": 6, "userId": null}', '{"id": 7, "userId": 5, "date": "2024-02-30"}',
+              '{"id": 8, "userId": 5, "products": [{"productId": 3, "quantity": 1}, {"productId": "3", "quantity": 1}]}',
+              '{"id": 9, "userId": 5, "products": [{"productId": 3}]}', '{"id": 10, "userId": 5, "products": [4]}']
+    v = parsed_body(F.col("body"))
+    got = {r.body: r.sound for r in _feed(spark, bodies).select("body", _sound_cart(v, _line_texts(v)).alias("sound")).collect()}
+    assert [got[b] for b in bodies] == [True] * 3 + [False] * 7
+
+
 def test_classify_products_price(spark):
     bodies = [
         '{"id": 1, "title": "t", "price": 1.005, "category": "c"}',

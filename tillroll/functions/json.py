@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EXACT = "decimal(38,10)"
+#: Text of a whole number that fits BIGINT, as nearly every number is written.
+PLAIN_NUMBER = r"\A(?:0|-?[1-9][0-9]{0,17})\z"
 
 
 def parsed_body(body: Column) -> Column:
@@ -46,11 +48,14 @@ def integral_field(v: Column, path: str, type_: str = "bigint") -> Column:
     """Integral value of a number or numeric string; NULL when not integral.
 
     A fractional value would be truncated by a plain cast, so the exact
-    decimal reading must equal the integer reading.
+    decimal reading must equal the integer reading. Plain whole numbers need
+    neither: their text is read at once.
     """
+    text = F.try_variant_get(v, path, "string")
     as_int = F.try_variant_get(v, path, type_)
     exact = F.try_variant_get(v, path, _EXACT)
-    return F.when((exact == as_int.cast(_EXACT)) & ~_is_boolean(v, path), as_int)
+    return (F.when(text.rlike(PLAIN_NUMBER), text.try_cast(type_))
+            .when((exact == as_int.cast(_EXACT)) & ~_is_boolean(v, path), as_int))
 
 
 def price_field(v: Column, path: str) -> Column:

@@ -5,7 +5,8 @@ Each record gets the first reason that applies, in this order:
 ``repeated_line``, ``repeated_key``.  All checks but the last are row-local
 expressions (the cart lines are tested with higher-order array functions, so
 no explode or regroup is needed); the repeated-key check is one count per
-(day, id).
+(day, id).  Carts that hold plain whole numbers only, as nearly all do, are
+passed by a short test and skip the detailed ones.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.json import (field_absent, field_is_json_null,
+from tillroll.functions.json import (PLAIN_NUMBER, field, field_absent, field_is_json_null,
                                      integral_field, is_object, parsed_body, price_field)
 from tillroll.sources.feeds import all_batches
 from tillroll.sources.tables import read_feeds
@@ -33,6 +34,12 @@ def _lines(v: Column) -> Column:
     return F.coalesce(F.try_variant_get(v, "$.products", "array<variant>"), F.array().cast("array<variant>"))
 
 
+def _line_texts(v: Column) -> Column:
+    """Product id and quantity of every line as text, read in one go."""
+    kind = "array<struct<productId string, quantity string>>"
+    return F.coalesce(field(v, "$.products", kind), F.array().cast(kind))
+
+
 def _exists(arr: Column, pred) -> Column:
     return F.exists(arr, pred)
 
@@ -57,13 +64,23 @@ def _bad_date(v: Column) -> Column:
     head = F.substring(text, 1, 10)
     real = (F.length(head) == 10) & F.try_to_date(head, "yyyy-MM-dd").isNotNull() \
         & F.regexp_like(head, F.lit(r"^\d{4}-\d{2}-\d{2}$"))
-    return is_text & (F.length(text) > 0) & ~F.coalesce(real, F.lit(False))
+    return (F.length(text) > 0) & ~F.coalesce(real, F.lit(False)) & is_text
+
+
+def _sound_cart(v: Column, lines: Column) -> Column:
+    """True for a cart that has none of the row-local faults for certain; ``lines`` is :func:`_line_texts`."""
+    ids = lines.productId.try_cast("array<bigint>")
+    plain = F.forall(lines, lambda x: F.coalesce(x.productId.rlike(PLAIN_NUMBER) & x.quantity.rlike(PLAIN_NUMBER), F.lit(False)))
+    return F.coalesce(field(v, "$.id", "string").rlike(PLAIN_NUMBER) & field(v, "$.userId", "string").rlike(PLAIN_NUMBER)
+                      & plain & (F.size(F.array_distinct(ids)) == F.size(ids)) & ~_bad_date(v), F.lit(False))
 
 
 def classify(records: DataFrame, entity: str) -> DataFrame:
     """Add ``v`` (parsed record), ``record_id`` and ``reason`` (NULL when valid)."""
     v = F.col("v")
     df = records.withColumn("v", parsed_body(F.col("body")))
+    if entity == "carts":
+        df = df.withColumn("_lines", _line_texts(v))
     missing = F.lit(False)
     for key in REQUIRED_KEYS[entity]:
         missing = missing | field_absent(v, f"$.{key}")
@@ -84,13 +101,15 @@ def classify(records: DataFrame, entity: str) -> DataFrame:
         bad_date = _bad_date(v)
         ids = F.transform(lines, lambda x: integral_field(x, "$.productId"))
         repeated_line = F.size(F.array_distinct(ids)) < F.size(ids)
-    reason = (F.when(~is_object(v), "malformed")
+    df = df.withColumn("_sound", _sound_cart(v, F.col("_lines")) if entity == "carts" else F.lit(False))
+    reason = (F.when(F.col("_sound"), None)
+              .when(~is_object(v), "malformed")
               .when(missing, "missing_key")
               .when(null_key, "null_key")
               .when(bad_type, "bad_type")
               .when(bad_date, "bad_date")
               .when(repeated_line, "repeated_line"))
-    df = df.withColumn("record_id", F.when(is_object(v), integral_field(v, "$.id"))) \
+    df = df.withColumn("record_id", F.when(F.col("_sound") | is_object(v), integral_field(v, "$.id"))) \
            .withColumn("_early", reason)
     # Every record of a day sharing an id is reported (exact copies included).
     # Records without a readable id repeat no key; their text spreads them over tasks.
@@ -98,7 +117,7 @@ def classify(records: DataFrame, entity: str) -> DataFrame:
     copies = F.when(F.col("record_id").isNotNull(), F.count(F.lit(1)).over(w)).otherwise(F.lit(1))
     return (df.withColumn("reason", F.coalesce(F.col("_early"),
                                                F.when(copies > 1, F.lit("repeated_key"))))
-            .drop("_early"))
+            .drop("_early", "_sound", "_lines"))
 
 
 def validate_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
