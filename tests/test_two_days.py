@@ -143,6 +143,19 @@ def test_process_exit_code(tables):
     assert daily.main(args("2024-03-05")) == 1
 
 
+def test_a_month_of_days_is_loaded_in_one_pass(spark):
+    from tillroll.plans.load import Replay
+    days = [D1 + dt.timedelta(days=k) for k in range(12)]
+    # Made-up records: each day brings one cart and the same product and user.
+    records = {"products": lambda k: {"id": 1, "title": "Tent", "price": k, "category": "camp"}, "users": lambda k: {"id": 1},
+               "carts": lambda k: _cart(k, 1, "2024-02-01", (1, 1))}
+    feeds = {entity: spark.createDataFrame([(day, dt.datetime(day.year, day.month, day.day), json.dumps(record(k))) for k, day in enumerate(days)], FEED)
+             for entity, record in records.items()}
+    replay = Replay(spark, tempfile.mkdtemp(prefix="month-"), feeds, tempfile.mkdtemp(prefix="month-"))
+    assert [r["carts"] for r in replay.run()] == list(range(1, 13))
+    assert len({r["folder"] for r in replay.store.records().values()}) == 1
+
+
 def test_replay_resumes_from_an_empty_start(spark, tables):
     from tillroll.plans.load import Replay
     from tillroll.sources.tables import read_feeds

@@ -32,7 +32,7 @@ TABLES = ["raw_products", "raw_users", "raw_carts", "raw_cart_items"]
 
 
 #: Days that a replay loads in one pass; a stop loses at most the work on these.
-DAYS_AT_ONCE = 10
+DAYS_AT_ONCE = 31
 
 
 def run_time_of(day: dt.date) -> dt.datetime:
