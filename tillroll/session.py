@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, ANSI arithmetic (overflow
@@ -22,6 +24,15 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Keys and amounts take 30 to 50 times their compressed size in a task's memory, so
+# tasks read small parts, and a hot key's part is split long before Spark's 256 MB.
+MOST_BYTES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 32 << 20,
+}
+#: Parts that a shuffle starts with; adaptive execution puts small ones together.
+LEAST_PARTITIONS = 240
+
 
 def build_session(app_name: str = "tillroll", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -42,6 +53,17 @@ def apply_defaults(spark: SparkSession) -> None:
         if key == "spark.ui.enabled":
             continue
         spark.conf.set(key, value)
+    for key, most in MOST_BYTES.items():
+        if _bytes(spark.conf.get(key)) > most:
+            spark.conf.set(key, f"{most}b")
+    partitions = max(LEAST_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
+
+
+def _bytes(size: str) -> int:
+    """A size setting such as 64MB, 16m or 1048576b in bytes."""
+    number, unit = re.match(r"(\d+)\s*([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit or " ")
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
