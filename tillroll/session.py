@@ -25,10 +25,12 @@ DEFAULT_CONF = {
 }
 
 # Keys and amounts take 30 to 50 times their compressed size in a task's memory, so
-# tasks read small parts, and a hot key's part is split long before Spark's 256 MB.
+# tasks read small parts of files and shuffles, however large the input is, and a hot
+# key's part is split long before Spark's 256 MB.
 MOST_BYTES = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 32 << 20,
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 8 << 20,
 }
 #: Parts that a shuffle starts with; adaptive execution puts small ones together.
 LEAST_PARTITIONS = 240
