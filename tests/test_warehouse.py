@@ -147,3 +147,13 @@ def test_times_do_not_depend_on_the_zone_of_the_process(spark, monkeypatch, zone
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_lines_are_dealt_out_by_key_before_repeats_are_removed(spark):
+    folder = tempfile.mkdtemp(prefix="lines-")
+    spark.createDataFrame([(1, 1, 2), (1, 1, 2), (1, 2, 2)], "cart_id bigint, product_id bigint, quantity int").write.parquet(f"{folder}/raw_cart_items.parquet")
+    lines = RawTables.initial(spark, folder).layers["raw_cart_items"].read(spark)
+    assert lines.count() == 2
+    plan = lines._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    below = [plan[k + 1] for k, line in enumerate(plan) if "Aggregate [" in line]
+    assert len(below) == 1 and "RepartitionByExpression [cart_id" in below[0]

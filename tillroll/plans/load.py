@@ -291,9 +291,9 @@ def latest_per_key(initial: DataFrame, changes: DataFrame, keys: list[str]) -> D
 
     Equals upserting the changes in ``_order`` one batch at a time, provided
     no batch repeats a key: an upsert replaces a key's whole row, so only the
-    last row of each key survives.  ``max_by`` over one struct combines
-    map-side, so a key carried by many rows ships one row per task.  Rows
-    with a NULL key never match in an upsert and are all kept.
+    last row of each key survives.  A key has at most one row per
+    day, so the rows are dealt out by key first, without sorting them in the
+    reading tasks.  Rows with a NULL key never match in an upsert and are all kept.
     """
     columns = initial.columns
     rows = (initial.select(*columns, F.lit(None).cast("date").alias("_order"))
@@ -304,7 +304,7 @@ def latest_per_key(initial: DataFrame, changes: DataFrame, keys: list[str]) -> D
     # NULL orders (the initial rows) sort below every day.
     order = F.coalesce(F.col("_order"), F.lit("0001-01-01").cast("date"))
     values = [c for c in columns if c not in keys]
-    last = (rows.where(has_key).groupBy(*keys)
+    last = (rows.where(has_key).repartition(*keys).groupBy(*keys)
             .agg(F.max_by(F.struct(*values), order).alias("_row"))
             .select(*keys, *(F.col(f"_row.{c}").alias(c) for c in values)))
     return last.select(*columns).unionByName(rows.where(~has_key).select(*columns))
@@ -325,7 +325,7 @@ def state_after(initial: RawState, batches: dict[str, DataFrame]) -> RawState:
         latest_per_key(initial.products, stamped(flatten_products(batches["products"], keep)), ["product_id"]),
         latest_per_key(initial.users, stamped(flatten_users(batches["users"], keep)), ["user_id"]),
         latest_per_key(initial.carts, stamped(flatten_carts(batches["carts"], keep)), ["cart_id"]),
-        latest_per_key(initial.cart_items.distinct(),
+        latest_per_key(initial.cart_items.repartition("cart_id", "product_id").distinct(),
                        explode_cart_items(batches["carts"], keep).withColumnRenamed("land_date", "_order"),
                        ["cart_id", "product_id"]),
     )

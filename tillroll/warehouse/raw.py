@@ -28,9 +28,12 @@ MOST_CHANGED = 0.2
 
 
 def last_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the latest load (``_load``) for each key; one load holds a key at most once."""
+    """The row of the latest load (``_load``) for each key; one load holds a key at most once.
+
+    Rows are dealt out by key first: nearly all keys differ, so sorting them beforehand in each reading task saves nothing.
+    """
     values = [c for c in changes.columns if c not in (*keys, "_load")]
-    last = changes.groupBy(*keys).agg(F.max_by(F.struct(F.lit(True), *values), "_load").alias("_row"))
+    last = changes.repartition(*keys).groupBy(*keys).agg(F.max_by(F.struct(F.lit(True), *values), "_load").alias("_row"))
     return last.select(*keys, *(F.col(f"_row.{c}").alias(c) for c in values))
 
 
@@ -52,7 +55,7 @@ class Layers:
         schema, keys = RAW_TABLES[self.name]
         base = conform(spark.read.parquet(self.base), schema) if self.base else empty_table(spark, self.name)
         if self.copies:
-            base = base.distinct()
+            base = base.repartition(*keys).distinct()  # few rows repeat; the upsert needs the same partitions
         if not self.days:
             return base
         changes = spark.read.schema(StructType([*schema.fields, StructField("_new", BooleanType()), StructField("_load", StringType())])).parquet(*self.days)
