@@ -18,6 +18,7 @@ from tillroll.operators.scd import open_versions, scd2_step
 from tillroll.operators.upsert import upsert
 from tillroll.operators.validate import classify
 from tillroll.plans.history import customer_changes, price_as_of, price_changes, type2_history, users_as_of
+from tillroll.plans.load import latest_lines, latest_per_key
 
 FEED = "land_date date, landed_at timestamp, body string"
 DAY = dt.date(2024, 3, 1)
@@ -266,3 +267,25 @@ def test_co_occurring_pairs_matches_brute_force_with_big_groups(spark):
             got = {(r.item_a, r.item_b): r.groups
                    for r in co_occurring_pairs(members, "g", "i", min_groups, big_group).collect()}
             assert got == want, (min_groups, big_group)
+
+
+def test_last_rows_are_found_without_moving_texts_that_nobody_reads(spark):
+    schema = "cart_id bigint, user_id bigint, _src string"
+    old = spark.createDataFrame([(1, 5, "a"), (2, 6, "b"), (None, 7, "c"), (None, 7, "c")], schema)
+    new = spark.createDataFrame([(1, None, "d", dt.date(2024, 3, 2)), (1, 8, None, dt.date(2024, 3, 1))], schema + ", _order date")
+    last = latest_per_key(old, new, ["cart_id"])
+    assert sorted(map(tuple, last.collect()), key=str) == sorted([(1, None, "d"), (2, 6, "b"), (None, 7, "c"), (None, 7, "c")], key=str)
+    plan = last.where("cart_id is not null").select("cart_id", "user_id")._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+
+
+def test_latest_lines_are_dealt_out_once_for_the_join_with_carts(spark):
+    schema = "cart_id bigint, product_id bigint, quantity int"
+    old = spark.createDataFrame([(1, 1, 2), (1, 1, 2), (1, 2, None), (2, 1, 4), (2, None, 5), (2, None, 5), (2, None, 6)], schema)
+    new = spark.createDataFrame([(1, 1, 9, dt.date(2024, 3, 2)), (1, 1, 8, dt.date(2024, 3, 1)), (3, 1, 1, dt.date(2024, 3, 1))], schema + ", _order date")
+    lines = latest_lines(old, new)
+    want = [(1, 1, 9), (1, 2, None), (2, 1, 4), (2, None, 5), (2, None, 6), (3, 1, 1)]
+    assert sorted(map(tuple, lines.collect()), key=str) == sorted(want, key=str)
+    carts = spark.createDataFrame([(1,), (2,)], "cart_id bigint")
+    plan = lines.join(carts.hint("merge"), "cart_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the lines and the carts

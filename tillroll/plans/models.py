@@ -134,7 +134,7 @@ def build_models(raw: RawState) -> Models:
     sp = stg_products(raw.products)
     su = stg_users(raw.users)
     sc = stg_carts(raw.carts)
-    si = stg_cart_items(raw.cart_items)
+    si = raw.cart_items.select("cart_id", "product_id", "quantity") if raw.lines_unique else stg_cart_items(raw.cart_items)
     ic = int_customers(su)
     oi = int_order_items(si, sp)
     return Models(sp, su, sc, si, ic, oi, dim_product(sp), dim_customer(ic), fct_sales(sc, si, sp))

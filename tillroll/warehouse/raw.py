@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
 from tillroll.functions.dates import moment
-from tillroll.operators.upsert import upsert
+from tillroll.operators.upsert import last_per_key, upsert
 from tillroll.schemas import RAW_TABLES, conform, empty_table
 from tillroll.sources.statestore import StateStore
 from tillroll.sources.tables import RawState
@@ -27,16 +27,6 @@ from tillroll.sources.tables import RawState
 MOST_CHANGED = 0.2
 
 
-def last_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the latest load (``_load``) for each key; one load holds a key at most once.
-
-    Rows are dealt out by key first: nearly all keys differ, so sorting them beforehand in each reading task saves nothing.
-    """
-    values = [c for c in changes.columns if c not in (*keys, "_load")]
-    last = changes.repartition(*keys).groupBy(*keys).agg(F.max_by(F.struct(F.lit(True), *values), "_load").alias("_row"))
-    return last.select(*keys, *(F.col(f"_row.{c}").alias(c) for c in values))
-
-
 @dataclass(frozen=True)
 class Layers:
     """One raw table: the folder of its base, one folder per later load, and its numbers of rows.
@@ -55,11 +45,12 @@ class Layers:
         schema, keys = RAW_TABLES[self.name]
         base = conform(spark.read.parquet(self.base), schema) if self.base else empty_table(spark, self.name)
         if self.copies:
-            base = base.repartition(*keys).distinct()  # few rows repeat; the upsert needs the same partitions
+            # Few rows repeat. The upsert needs the same partitions; without one, those of the join with the carts serve.
+            base = base.repartition(*(keys if self.days else keys[:1])).distinct()
         if not self.days:
             return base
         changes = spark.read.schema(StructType([*schema.fields, StructField("_new", BooleanType()), StructField("_load", StringType())])).parquet(*self.days)
-        return upsert(base, last_rows(changes.drop("_new"), keys), keys)
+        return upsert(base, last_per_key(changes.drop("_new"), keys, "_load"), keys)
 
     def keys(self, spark: SparkSession) -> DataFrame:
         """The keys of the table; one that was loaded again stands here more than once."""
