@@ -157,9 +157,9 @@ def fct_sales_by_landing_day_job(spark: SparkSession, root: str) -> DataFrame:
     return steps.changes()
 
 
-def fct_sales_full_refresh(spark: SparkSession, root: str) -> DataFrame:
+def fct_sales_full_refresh(spark: SparkSession, root: str, plan: list[tuple[dt.date, bool]] | None = None) -> DataFrame:
     """The fact rebuilt from the raw tables after every loadable day, caught up in one pass."""
-    return fact_of(caught_up_state(spark, root)).select(*FACT_COLUMNS)
+    return fact_of(caught_up_state(spark, root, plan)).select(*FACT_COLUMNS)
 
 
 def late_carts_skipped(refreshed: DataFrame, replayed: DataFrame) -> DataFrame:
@@ -185,7 +185,8 @@ def fct_sales_full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_carts_skipped_job(spark: SparkSession, root: str) -> DataFrame:
-    return late_carts_skipped(fct_sales_full_refresh(spark, root), fct_sales_replay(spark, root))
+    steps = fact_replay(spark, root)
+    return late_carts_skipped(fct_sales_full_refresh(spark, root, steps.loads.plan), steps.run())
 
 
 # ---- type-2 history ---------------------------------------------------------
@@ -221,7 +222,7 @@ def initial_run_time(days: list[dt.date]) -> dt.datetime:
 
 
 def _observations(spark: SparkSession, root: str, entity: str, clean, flatten, key: str,
-                  tracked: Sequence[str]) -> DataFrame:
+                  tracked: Sequence[str], plan: list[tuple[dt.date, bool]] | None = None) -> DataFrame:
     """Initial cleaned rows at the first run, then each loaded day's cleaned batch at its run time.
 
     All loaded days are read in one pass over the feed: the latest landing of
@@ -229,7 +230,7 @@ def _observations(spark: SparkSession, root: str, entity: str, clean, flatten, k
     stamped with the day's run time.
     """
     feeds = read_feeds(spark, root)
-    plan = loadable_days(feeds)
+    plan = plan or loadable_days(feeds)
     initial = read_initial_state(spark, root).tables()[f"raw_{entity}"]
     start = initial_run_time([d for d, _ in plan])
     obs = clean(initial).select(key, *tracked, moment(start).cast("timestamp").alias("run_ts"))
@@ -248,8 +249,8 @@ PRODUCT_TRACKED = ["title", "category", "price"]
 USER_TRACKED = ["username", "full_name", "email", "city"]
 
 
-def products_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    obs = _observations(spark, root, "products", stg_products, flatten_products, "product_id", PRODUCT_TRACKED)
+def products_snapshot(spark: SparkSession, root: str, plan: list[tuple[dt.date, bool]] | None = None) -> DataFrame:
+    obs = _observations(spark, root, "products", stg_products, flatten_products, "product_id", PRODUCT_TRACKED, plan)
     return type2_history(obs, "product_id", PRODUCT_TRACKED)
 
 

@@ -60,7 +60,8 @@ def all_step_changes(carts: DataFrame, lines: DataFrame, products: DataFrame, fi
              .withColumn("until", F.lead("since").over(of_cart.orderBy("since")))
              .withColumn("recent", recent).withColumn("_ever", F.max(recent).over(of_cart)).where("_ever").drop("_ever")
              .checkpoint())
-    lines = _histories(lines.join(carts.select("cart_id").distinct(), "cart_id", "left_semi").repartition("cart_id"),
+    # Dealt out by cart once, for the join and the groups.
+    lines = _histories(lines.repartition("cart_id").join(carts.select("cart_id").distinct(), "cart_id", "left_semi"),
                        FACT_KEY, "quantity", "quantities").checkpoint()
     prices = _histories(products, ["product_id"], "price", "prices")
 
