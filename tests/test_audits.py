@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, rows_of
 from tillroll.operators.upsert import upsert
 from tillroll.operators.validate import validate_feeds
-from tillroll.plans import audits, history, recommend
+from tillroll.plans import audits, history, load, recommend
 from tillroll.plans.load import loadable_days, read_initial_state
 from tillroll.sources.tables import read_feeds
 
@@ -64,3 +64,17 @@ def test_rejected_days_are_recovered_but_for_their_invalid_records(spark, sf001)
     bad = validate_feeds(feeds).select("land_date", "entity", "record_id")
     assert rows_of(quarantined.collect()) == rows_of(bad.collect())
     assert rows_of(audits.recover_rejected_days(spark, sf001).collect()) == rows_of(report.collect())
+
+
+@pytest.mark.parametrize("job", [audits.sales_at_order_price_job, history.late_carts_skipped_job])
+def test_feeds_are_validated_once_for_all_parts_of_a_job(spark, sf001, monkeypatch, job):
+    asked, found = [], load.loadable_days
+
+    def counted(feeds):
+        asked.append(1)
+        return found(feeds)
+
+    for module in (load, history, audits):
+        monkeypatch.setattr(module, "loadable_days", counted)
+    job(spark, sf001)
+    assert len(asked) == 1

@@ -104,7 +104,8 @@ def removed_cart_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_at_order_price_job(spark: SparkSession, root: str) -> DataFrame:
-    return sales_at_order_price(fct_sales_full_refresh(spark, root), products_snapshot(spark, root))
+    plan = loadable_days(read_feeds(spark, root))
+    return sales_at_order_price(fct_sales_full_refresh(spark, root, plan), products_snapshot(spark, root, plan))
 
 
 # Reference SQL (DuckDB).
